@@ -16,7 +16,9 @@ than one code point:
    P, N, Z over P + N + Z, rounded to 3 places; all 0 without tokens.
 
 Everything is an array expression evaluated within the row, so a document
-is scored in one pass with no shuffle, and the sum order is fixed.
+is scored in one pass with no shuffle, and the sum order is fixed.  Lambdas
+only read their own element, so the work stays linear in document length
+however Catalyst inlines the staged columns.
 """
 
 from __future__ import annotations
@@ -48,33 +50,46 @@ def sentiment_label(compound: Column | str) -> Column:
     )
 
 
-def _valences(toks: Column, lists: WordLists) -> Column:
+def _valences(zipped: Column, lists: WordLists) -> Column:
+    """Per-token valence after boosters, dampeners and negators.
+
+    ``zipped`` holds, per token, the token ``t`` and its three predecessors
+    ``p1, p2, p3`` (NULL before the start), so the lambda below reads only its
+    own element: Catalyst may inline staged columns into lambda bodies, and a
+    lambda that indexed an outer array would re-evaluate it per token.
+    """
     lex_words = list(lists.lexicon)
     if not lex_words:
-        return F.transform(toks, lambda x: F.lit(0.0))
+        return F.transform(zipped, lambda x: F.lit(0.0))
     lex_map = _map_literal(lists.lexicon)
     mod_map = _map_literal(lists.modifiers) if lists.modifiers else None
 
-    def base(x):
-        return F.when(x.isin(lex_words), F.try_element_at(lex_map, x)).otherwise(F.lit(0.0))
-
-    def modified(x, i):
+    def modified(x):
+        base = F.when(x["t"].isin(lex_words), F.try_element_at(lex_map, x["t"])).otherwise(F.lit(0.0))
         if mod_map is None:
-            return base(x)
-        scale = F.array(*[F.lit(c) for c in DISTANCE_SCALE])
+            return base
+        predecessors = F.array(x["p1"], x["p2"], x["p3"])
+        scales = F.array(*[F.lit(c) for c in DISTANCE_SCALE])
 
         def step(v, k):
-            prev = F.get(toks, i - k)
+            prev = F.element_at(predecessors, k)
             kind = F.try_element_at(mod_map, prev)
-            shift = F.lit(BOOST) * F.element_at(scale, k) * F.signum(v)
+            shift = F.lit(BOOST) * F.element_at(scales, k) * F.signum(v)
             adjusted = v + F.when(kind == "booster", shift).when(kind == "dampener", -shift).otherwise(F.lit(0.0))
             negated = F.when(kind == "negator", adjusted * F.lit(NEGATION)).otherwise(adjusted)
             applies = (v != 0) & prev.isNotNull() & ~prev.isin(lex_words)
             return F.when(applies, negated).otherwise(v)
 
-        return F.aggregate(F.array(F.lit(1), F.lit(2), F.lit(3)), base(x), step)
+        return F.aggregate(F.array(F.lit(1), F.lit(2), F.lit(3)), base, step)
 
-    return F.transform(toks, modified)
+    return F.transform(zipped, modified)
+
+
+def _shifted(toks: Column, k: int) -> Column:
+    """``toks`` moved right by k places, padded with NULL, same length."""
+    n = F.size(toks)
+    pad = F.array_repeat(F.lit(None).cast("string"), F.least(F.lit(k), n))
+    return F.concat(pad, F.slice(toks, 1, F.greatest(n - F.lit(k), F.lit(0))))
 
 
 def score_text(df: DataFrame, text_col: str, lists: WordLists, prefix: str = "sentiment_") -> DataFrame:
@@ -84,22 +99,30 @@ def score_text(df: DataFrame, text_col: str, lists: WordLists, prefix: str = "se
     0, 0, 0, 0 and ``neutral``.
     """
     toks = F.filter(F.split(F.col(text_col), " "), lambda x: F.length(x) > 1)
-    staged = df.withColumn("_tok", toks).withColumn("_val", _valences(F.col("_tok"), lists))
-    but = F.array_position(F.col("_tok"), "but")
-    scaled = F.transform(
-        F.col("_val"),
-        lambda v, i: v * F.when(but == 0, F.lit(1.0))
-        .when(i + 1 < but, F.lit(BUT_BEFORE))
-        .when(i + 1 > but, F.lit(BUT_AFTER))
-        .otherwise(F.lit(1.0)),
+    staged = df.withColumn("_tok", toks)
+    tok = F.col("_tok")
+    staged = staged.withColumn(
+        "_zip",
+        F.arrays_zip(tok.alias("t"), _shifted(tok, 1).alias("p1"), _shifted(tok, 2).alias("p2"),
+                     _shifted(tok, 3).alias("p3")),
+    )
+    staged = staged.withColumn("_val", _valences(F.col("_zip"), lists))
+    n = F.size(tok)
+    but = F.array_position(tok, "but").cast("int")
+    mult = F.when(but == 0, F.array_repeat(F.lit(1.0), n)).otherwise(
+        F.concat(
+            F.array_repeat(F.lit(BUT_BEFORE), but - F.lit(1)),
+            F.array(F.lit(1.0)),
+            F.array_repeat(F.lit(BUT_AFTER), n - but),
+        )
     )
-    staged = staged.withColumn("_sv", scaled)
+    staged = staged.withColumn("_sv", F.zip_with(F.col("_val"), mult, lambda v, m: v * m))
     sv = F.col("_sv")
     total = F.aggregate(sv, F.lit(0.0), lambda a, v: a + v)
     p = F.aggregate(F.filter(sv, lambda v: v > 0), F.lit(0.0), lambda a, v: a + v + 1)
-    n = F.aggregate(F.filter(sv, lambda v: v < 0), F.lit(0.0), lambda a, v: a + 1 - v)
+    neg = F.aggregate(F.filter(sv, lambda v: v < 0), F.lit(0.0), lambda a, v: a + 1 - v)
     z = F.size(F.filter(sv, lambda v: v == 0)).cast("double")
-    staged = staged.withColumns({"_s": total, "_p": p, "_n": n, "_z": z})
+    staged = staged.withColumns({"_s": total, "_p": p, "_n": neg, "_z": z})
     denom = F.col("_p") + F.col("_n") + F.col("_z")
 
     def share(c):
@@ -112,7 +135,7 @@ def score_text(df: DataFrame, text_col: str, lists: WordLists, prefix: str = "se
         .withColumn(f"{prefix}neg", share("_n"))
         .withColumn(f"{prefix}neu", share("_z"))
         .withColumn(f"{prefix}category", sentiment_label(f"{prefix}compound"))
-        .drop("_tok", "_val", "_sv", "_s", "_p", "_n", "_z")
+        .drop("_tok", "_zip", "_val", "_sv", "_s", "_p", "_n", "_z")
     )
 
 

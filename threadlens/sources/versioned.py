@@ -1,0 +1,80 @@
+"""A keyed table on shared storage that merges batches idempotently.
+
+Each merge writes a complete new version of the table into its own folder
+and then commits it by writing a one-row commit record; Spark's output
+committer makes that record appear atomically.  A stop before the commit
+leaves an orphan folder that readers never see, so a restart simply redoes
+the merge.  One job writes a table at a time.  Commit records name the batch they
+applied, so a batch merged twice is skipped.
+
+Merging keeps one row per key under a total preference order, which is
+associative and commutative: the result does not depend on batch order.
+Every merge rewrites the table; on a table format with file-level MERGE
+(Delta, Iceberg) only touched files would be rewritten.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+COMMIT_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("batch", T.StringType()),
+    T.StructField("data", T.StringType()),
+])
+
+
+class VersionedTable:
+    """Versions of one keyed table under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
+                 merge: Callable[[DataFrame], DataFrame]):
+        self.spark = spark
+        self.root = root
+        self.schema = schema
+        self.merge = merge
+
+    def _commits(self) -> list:
+        path = os.path.join(self.root, "_commits", "*")
+        try:
+            rows = self.spark.read.schema(COMMIT_SCHEMA).json(path).collect()
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return []
+            raise
+        return sorted(rows, key=lambda r: r.version)
+
+    def applied_batches(self) -> set[str]:
+        return {r.batch for r in self._commits()}
+
+    def current(self) -> DataFrame | None:
+        commits = self._commits()
+        if not commits:
+            return None
+        return self.spark.read.schema(self.schema).parquet(commits[-1].data)
+
+    def read(self) -> DataFrame:
+        df = self.current()
+        return df if df is not None else self.spark.createDataFrame([], self.schema)
+
+    def merge_batch(self, batch: DataFrame, batch_id: str) -> bool:
+        """Merge ``batch`` unless ``batch_id`` was already committed; True if merged."""
+        commits = self._commits()
+        if any(r.batch == batch_id for r in commits):
+            return False
+        version = (commits[-1].version if commits else 0) + 1
+        incoming = batch.select(*self.schema.fieldNames())
+        if commits:
+            incoming = self.read().unionByName(incoming)
+        data_path = os.path.join(self.root, "data", f"v{version:08d}-{uuid.uuid4().hex[:8]}")
+        self.merge(incoming).select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(data_path)
+        record = self.spark.createDataFrame([(version, batch_id, data_path)], COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("errorifexists").json(
+            os.path.join(self.root, "_commits", f"{version:08d}-{uuid.uuid4().hex[:8]}")
+        )
+        return True
