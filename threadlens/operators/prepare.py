@@ -40,8 +40,14 @@ def keep_first(df: DataFrame, key: str, order: list) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-POST_PREFERENCE = [F.col("listing").asc(), F.col("collection_time").asc()]
-COMMENT_PREFERENCE = [F.col("listing").asc(), F.col("score").desc_nulls_last()]
+def post_preference() -> list:
+    """Preferred post snapshot first: smallest listing, then earliest collection."""
+    return [F.col("listing").asc(), F.col("collection_time").asc()]
+
+
+def comment_preference() -> list:
+    """Preferred comment snapshot first: smallest listing, then highest score."""
+    return [F.col("listing").asc(), F.col("score").desc_nulls_last()]
 
 
 def dedup_posts(posts: DataFrame) -> DataFrame:
@@ -49,12 +55,12 @@ def dedup_posts(posts: DataFrame) -> DataFrame:
 
     Idempotent: running it on its own output changes nothing.
     """
-    return keep_first(coerce_timestamps(posts), "id", POST_PREFERENCE)
+    return keep_first(coerce_timestamps(posts), "id", post_preference())
 
 
 def dedup_comments(comments: DataFrame) -> DataFrame:
     """One comment per id after dropping unusable times; adds ``created_datetime``."""
-    return keep_first(coerce_timestamps(comments), "id", COMMENT_PREFERENCE)
+    return keep_first(coerce_timestamps(comments), "id", comment_preference())
 
 
 def load_audit(sources: dict[str, DataFrame], col: str = "created_utc") -> DataFrame:

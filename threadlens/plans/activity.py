@@ -12,6 +12,16 @@ from pyspark.sql import functions as F
 
 from threadlens.operators import prepare, stats, taxonomy
 from threadlens.plans.inputs import Inputs
+from threadlens.plans.reference_views import (
+    POSTS_COMMENTS_WITH,
+    POSTS_WITH,
+    TIMESTAMP_SQL,
+    USABLE_TIME_SQL,
+    UTC_DATE_SQL,
+    UTC_HOUR_SQL,
+    WEEKDAY_NAME_SQL,
+    WEEKDAY_POS_SQL,
+)
 
 
 def daily_activity_by_subreddit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,3 +149,113 @@ def attach_post_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each comment with the community and category of the post it answers."""
     inp = Inputs(spark, data_dir)
     return taxonomy.attach_post_context(inp.comments, inp.categorized_posts).select("id", "post_id", "subreddit", "category")
+
+
+# DuckDB reference SQL for the jobs above, over the input tables as views.
+OVERALL_STATS_SQL = POSTS_COMMENTS_WITH + f"""
+SELECT (SELECT count(*) FROM dedup_posts) AS total_posts,
+       (SELECT count(*) FROM dedup_comments) AS total_comments,
+       (SELECT list_sort(list(DISTINCT subreddit)) FROM dedup_posts) AS subreddits,
+       (SELECT min({UTC_DATE_SQL}) FROM dedup_posts) AS first_date,
+       (SELECT max({UTC_DATE_SQL}) FROM dedup_posts) AS last_date
+"""
+
+CATEGORY_STATS_SQL = POSTS_WITH + """
+SELECT c.category, t.category_pos, count(*) AS posts, avg(c.score) AS avg_score, avg(c.num_comments) AS avg_comments
+FROM categorized c JOIN tax_categories t ON c.category = t.category
+GROUP BY c.category, t.category_pos
+"""
+
+SUBREDDIT_STATS_SQL = POSTS_WITH + """
+SELECT subreddit, tax_category AS category, count(*) AS posts, avg(score) AS avg_score,
+       avg(num_comments) AS avg_comments
+FROM configured GROUP BY subreddit, tax_category
+"""
+
+CATEGORY_SUBREDDIT_STATS_SQL = POSTS_WITH + """
+SELECT tax_category AS category, subreddit, count(*) AS posts, avg(score) AS avg_score,
+       avg(num_comments) AS avg_comments
+FROM configured WHERE category = tax_category GROUP BY tax_category, subreddit
+"""
+
+HOURLY_VOLUME_SQL = POSTS_WITH + f"""
+SELECT category, {UTC_HOUR_SQL} AS hour_of_day, count(*) AS posts FROM categorized GROUP BY ALL
+"""
+
+WEEKDAY_VOLUME_SQL = POSTS_WITH + f"""
+SELECT {WEEKDAY_NAME_SQL} AS day_of_week, {WEEKDAY_POS_SQL} AS weekday_pos, count(*) AS posts
+FROM dedup_posts GROUP BY ALL
+"""
+
+CATEGORY_WEEKDAY_VOLUME_SQL = POSTS_WITH + f"""
+SELECT category, {WEEKDAY_NAME_SQL} AS day_of_week, {WEEKDAY_POS_SQL} AS weekday_pos, count(*) AS posts
+FROM categorized WHERE category IN (SELECT category FROM taxonomy) GROUP BY ALL
+"""
+
+CATEGORY_COUNTS_SQL = POSTS_WITH + """
+SELECT category, count(*) AS posts,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, category) AS INTEGER) AS rank
+FROM categorized GROUP BY category
+"""
+
+LOAD_AUDIT_SQL = f"""
+SELECT 'post_snapshots' AS source, listing, count(*) AS rows,
+       count(*) FILTER (WHERE NOT ({USABLE_TIME_SQL})) AS bad_time,
+       count(*) FILTER (WHERE {USABLE_TIME_SQL}) AS kept
+FROM post_snapshots GROUP BY listing
+UNION ALL
+SELECT 'comment_snapshots', listing, count(*),
+       count(*) FILTER (WHERE NOT ({USABLE_TIME_SQL})),
+       count(*) FILTER (WHERE {USABLE_TIME_SQL})
+FROM comment_snapshots GROUP BY listing
+"""
+
+PEAK_HOUR_SQL = POSTS_WITH + f"""
+SELECT {UTC_HOUR_SQL} AS hour_of_day, count(*) AS posts FROM dedup_posts
+GROUP BY 1 ORDER BY posts DESC, hour_of_day LIMIT 1
+"""
+
+PEAK_HOUR_BY_CATEGORY_SQL = POSTS_WITH + f"""
+, hours AS (
+  SELECT category, {UTC_HOUR_SQL} AS hour_of_day, count(*) AS posts FROM categorized GROUP BY ALL
+), best AS (
+  SELECT * FROM hours QUALIFY row_number() OVER (PARTITION BY category ORDER BY posts DESC, hour_of_day) = 1
+)
+SELECT t.category, coalesce(b.hour_of_day, 0) AS hour_of_day, coalesce(b.posts, 0) AS posts
+FROM tax_categories t LEFT JOIN best b ON t.category = b.category
+"""
+
+MOST_ACTIVE_DAY_SQL = POSTS_WITH + f"""
+, days AS (
+  SELECT category, {WEEKDAY_POS_SQL} AS weekday_pos, {WEEKDAY_NAME_SQL} AS day_of_week, count(*) AS posts
+  FROM categorized GROUP BY ALL
+), best AS (
+  SELECT * FROM days QUALIFY row_number() OVER (PARTITION BY category ORDER BY posts DESC, weekday_pos) = 1
+)
+SELECT t.category, coalesce(b.day_of_week, 'N/A') AS day_of_week, coalesce(b.posts, 0) AS posts
+FROM tax_categories t LEFT JOIN best b ON t.category = b.category
+"""
+
+SUBREDDIT_SCORE_RANKING_SQL = POSTS_WITH + """
+SELECT subreddit, avg(score) AS avg_score,
+       CAST(row_number() OVER (ORDER BY avg(score) DESC NULLS LAST, subreddit) AS INTEGER) AS rank
+FROM dedup_posts GROUP BY subreddit
+"""
+
+COERCE_TIMESTAMPS_SQL = f"""
+SELECT id, listing, created_utc, {TIMESTAMP_SQL} AS created_datetime FROM post_snapshots WHERE {USABLE_TIME_SQL}
+"""
+
+DEDUP_POSTS_SQL = POSTS_WITH + "SELECT * FROM dedup_posts"
+
+DEDUP_COMMENTS_SQL = POSTS_COMMENTS_WITH + "SELECT * FROM dedup_comments"
+
+ASSIGN_CATEGORY_SQL = POSTS_WITH + "SELECT id, subreddit, category FROM categorized"
+
+CONFIGURED_POSTS_SQL = POSTS_WITH + """
+SELECT id, subreddit, tax_category AS category, category_pos, subreddit_pos FROM configured
+"""
+
+ATTACH_POST_CONTEXT_SQL = POSTS_COMMENTS_WITH + """
+SELECT c.id, c.post_id, p.subreddit, p.category FROM dedup_comments c JOIN categorized p ON c.post_id = p.id
+"""

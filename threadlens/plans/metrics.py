@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadlens.operators import metrics, prepare
+from threadlens.operators import features, metrics, prepare
 from threadlens.plans.inputs import Inputs
 from threadlens.plans.sentiment import comment_features_of
-from threadlens.plans.text import word_counts_of
 
 
 def _scored_counted_posts(inp: Inputs, categorized: bool = False) -> DataFrame:
-    return word_counts_of(inp.scored_posts(categorized))
+    return features.with_word_counts(inp.scored_posts(categorized))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions import text as T
-from threadlens.operators import keywords, stats, words
+from threadlens.operators import features, stats
 from threadlens.operators.sentiment import SENTIMENT_COLUMNS
 from threadlens.plans.inputs import Inputs
-from threadlens.plans.text import time_features_of, word_counts_of
 
 
 def score_comment_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,15 +38,7 @@ def comment_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_features_of(inp: Inputs) -> DataFrame:
     """Posts with every derived feature of the collection step."""
-    scored = inp.scored_posts()
-    prepared = (
-        scored.withColumn("clean_title", T.clean_text("title"))
-        .withColumn("clean_selftext", T.clean_text("selftext"))
-        .withColumn("combined_text", F.col("full_clean_text"))
-        .withColumn("processed_tokens", words.process_tokens(T.clean_text("full_clean_text"), inp.token_lists))
-    )
-    featured = time_features_of(word_counts_of(prepared))
-    return keywords.with_top_keywords(featured)
+    return features.enrich_posts(inp.posts, inp.taxonomy, inp.all_lists)
 
 
 def post_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,9 +15,8 @@ from pyspark.sql import types as T
 
 from threadlens import schemas
 from threadlens.functions.text import category_slug, combine_text
-from threadlens.operators import prepare, stats
+from threadlens.operators import features, prepare, stats
 from threadlens.operators.joins import broadcast_if_small
-from threadlens.operators.words import preprocess_comments
 from threadlens.plans import sentiment as sentiment_plans
 from threadlens.plans.inputs import Inputs
 from threadlens.session import new_work_dir
@@ -78,8 +77,7 @@ def enriched_posts(inp: Inputs) -> DataFrame:
 
 def enriched_comments(inp: Inputs) -> DataFrame:
     """Deduplicated comments with features, sentiment and processed tokens."""
-    featured = sentiment_plans.comment_features_of(inp)
-    return preprocess_comments(featured.drop("clean_body"), inp.token_lists)
+    return features.enrich_comments(inp.comments, inp.all_lists)
 
 
 CLEAN_POST_COLUMNS = ["id", "subreddit", "created_datetime", "full_clean_text", "category"]
@@ -176,13 +174,13 @@ COMMENTS_TABLE_SCHEMA = T.StructType(
 def combined_posts_table(spark: SparkSession, root: str) -> VersionedTable:
     """The stored combined post table: one preferred snapshot per id."""
     return VersionedTable(spark, root, POSTS_TABLE_SCHEMA,
-                          lambda df: prepare.keep_first(df, "id", prepare.POST_PREFERENCE))
+                          lambda df: prepare.keep_first(df, "id", prepare.post_preference()))
 
 
 def combined_comments_table(spark: SparkSession, root: str) -> VersionedTable:
     """The stored combined comment table: one preferred snapshot per id."""
     return VersionedTable(spark, root, COMMENTS_TABLE_SCHEMA,
-                          lambda df: prepare.keep_first(df, "id", prepare.COMMENT_PREFERENCE))
+                          lambda df: prepare.keep_first(df, "id", prepare.comment_preference()))
 
 
 def merge_listing_batches(table: VersionedTable, snapshots: DataFrame, listings: list[str]) -> DataFrame:

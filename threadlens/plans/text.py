@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions import text as T
-from threadlens.functions import time as TM
-from threadlens.operators import keywords, words
+from threadlens.operators import features, keywords, words
 from threadlens.plans.inputs import Inputs
 
 
@@ -54,33 +53,14 @@ def preprocess_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def word_counts_of(posts: DataFrame) -> DataFrame:
-    """Raw title and body word counts, and the combined cleaned text's count."""
-    return posts.withColumns({
-        "title_length": T.word_count("title"),
-        "selftext_length": T.word_count("selftext"),
-        "total_length": T.word_count(T.combine_text("title", "selftext")),
-    })
-
-
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per post: words in the raw title, raw body and combined cleaned text."""
-    return word_counts_of(Inputs(spark, data_dir).posts).select("id", "title_length", "selftext_length", "total_length")
-
-
-def time_features_of(df: DataFrame, col: str = "created_utc") -> DataFrame:
-    return df.withColumns({
-        "day_of_week": TM.weekday_name(col),
-        "hour_of_day": TM.utc_hour(col),
-        "month": TM.month_name(col),
-        "year": TM.utc_year(col),
-        "is_weekend": TM.is_weekend(col),
-    })
+    return features.with_word_counts(Inputs(spark, data_dir).posts).select("id", "title_length", "selftext_length", "total_length")
 
 
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per post: UTC weekday name, hour, month name, year and weekend flag."""
-    return time_features_of(Inputs(spark, data_dir).posts).select(
+    return features.with_time_features(Inputs(spark, data_dir).posts).select(
         "id", "day_of_week", "hour_of_day", "month", "year", "is_weekend"
     )
 

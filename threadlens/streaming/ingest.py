@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from threadlens.operators.prepare import POST_PREFERENCE, keep_first
+from threadlens.operators.prepare import keep_first, post_preference
 from threadlens.schemas import POST_DUMPS
 from threadlens.sources.dumps import comment_count
 from threadlens.sources.versioned import VersionedTable
@@ -35,7 +35,7 @@ def project_fetch(dumps: DataFrame) -> DataFrame:
 
 def dump_table(spark: SparkSession, root: str) -> VersionedTable:
     """The stored post table fed by the dump stream."""
-    return VersionedTable(spark, root, INGESTED_SCHEMA, lambda df: keep_first(df, "id", POST_PREFERENCE))
+    return VersionedTable(spark, root, INGESTED_SCHEMA, lambda df: keep_first(df, "id", post_preference()))
 
 
 def start_dump_ingest(spark: SparkSession, source_dir: str, table_root: str, checkpoint: str,
@@ -54,7 +54,7 @@ def start_dump_ingest(spark: SparkSession, source_dir: str, table_root: str, che
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge_batch(keep_first(project_fetch(batch), "id", POST_PREFERENCE), f"epoch={batch_id}")
+        table.merge_batch(keep_first(project_fetch(batch), "id", post_preference()), f"epoch={batch_id}")
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
