@@ -15,10 +15,10 @@ than one code point:
    over negative ones and Z the count of zero tokens, ``pos, neg, neu`` are
    P, N, Z over P + N + Z, rounded to 3 places; all 0 without tokens.
 
-Everything is an array expression evaluated within the row, so a document
-is scored in one pass with no shuffle, and the sum order is fixed.  Lambdas
-only read their own element, so the work stays linear in document length
-however Catalyst inlines the staged columns.
+Everything is one array expression evaluated within the row, so a document
+is scored in one pass with no shuffle, and the sum order is fixed.  Each
+intermediate is bound once (see ``let``), so the work stays linear in the
+document length however Catalyst inlines or pushes the expression.
 """
 
 from __future__ import annotations
@@ -50,29 +50,34 @@ def sentiment_label(compound: Column | str) -> Column:
     )
 
 
-def _valences(zipped: Column, lists: WordLists) -> Column:
-    """Per-token valence after boosters, dampeners and negators.
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
 
-    ``zipped`` holds, per token, the token ``t`` and its three predecessors
-    ``p1, p2, p3`` (NULL before the start), so the lambda below reads only its
-    own element: Catalyst may inline staged columns into lambda bodies, and a
-    lambda that indexed an outer array would re-evaluate it per token.
+    Catalyst substitutes staged columns into pushed-down filters and lambda
+    bodies, and interpreted lambdas get no common-subexpression elimination,
+    so an intermediate referenced several times would be recomputed each
+    time.  Binding it through a one-element ``transform`` keeps every input
+    of the sentiment expression referenced once.
     """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _valence_of(lists: WordLists):
+    """A function from (token, tokens, index) to the modified valence."""
     lex_words = list(lists.lexicon)
-    if not lex_words:
-        return F.transform(zipped, lambda x: F.lit(0.0))
-    lex_map = _map_literal(lists.lexicon)
+    lex_map = _map_literal(lists.lexicon) if lex_words else None
     mod_map = _map_literal(lists.modifiers) if lists.modifiers else None
+    scales = F.array(*[F.lit(c) for c in DISTANCE_SCALE])
 
-    def modified(x):
-        base = F.when(x["t"].isin(lex_words), F.try_element_at(lex_map, x["t"])).otherwise(F.lit(0.0))
+    def valence(x, toks, i):
+        if lex_map is None:
+            return F.lit(0.0)
+        base = F.when(x.isin(lex_words), F.try_element_at(lex_map, x)).otherwise(F.lit(0.0))
         if mod_map is None:
             return base
-        predecessors = F.array(x["p1"], x["p2"], x["p3"])
-        scales = F.array(*[F.lit(c) for c in DISTANCE_SCALE])
 
         def step(v, k):
-            prev = F.element_at(predecessors, k)
+            prev = F.get(toks, i - k)
             kind = F.try_element_at(mod_map, prev)
             shift = F.lit(BOOST) * F.element_at(scales, k) * F.signum(v)
             adjusted = v + F.when(kind == "booster", shift).when(kind == "dampener", -shift).otherwise(F.lit(0.0))
@@ -82,14 +87,50 @@ def _valences(zipped: Column, lists: WordLists) -> Column:
 
         return F.aggregate(F.array(F.lit(1), F.lit(2), F.lit(3)), base, step)
 
-    return F.transform(zipped, modified)
+    return valence
+
 
+def sentiment_struct(text: Column, lists: WordLists) -> Column:
+    """Struct ``compound, pos, neg, neu, label`` scoring cleaned ``text``.
+
+    A text without tokens gets 0, 0, 0, 0 and ``neutral``.
+    """
+    valence = _valence_of(lists)
+    tokens = F.filter(F.split(text, " "), lambda x: F.length(x) > 1)
+
+    def scaled(toks):
+        but = F.array_position(toks, "but")
+        return F.transform(
+            toks,
+            lambda x, i: valence(x, toks, i) * F.when(but == 0, F.lit(1.0))
+            .when(i + 1 < but, F.lit(BUT_BEFORE))
+            .when(i + 1 > but, F.lit(BUT_AFTER))
+            .otherwise(F.lit(1.0)),
+        )
+
+    zero = F.lit(0.0)
+    init = F.struct(zero.alias("s"), zero.alias("p"), zero.alias("n"), zero.alias("z"))
+
+    def add(acc, v):
+        return F.struct(
+            (acc["s"] + v).alias("s"),
+            (acc["p"] + F.when(v > 0, v + 1).otherwise(zero)).alias("p"),
+            (acc["n"] + F.when(v < 0, F.lit(1.0) - v).otherwise(zero)).alias("n"),
+            (acc["z"] + F.when(v == 0, F.lit(1.0)).otherwise(zero)).alias("z"),
+        )
 
-def _shifted(toks: Column, k: int) -> Column:
-    """``toks`` moved right by k places, padded with NULL, same length."""
-    n = F.size(toks)
-    pad = F.array_repeat(F.lit(None).cast("string"), F.least(F.lit(k), n))
-    return F.concat(pad, F.slice(toks, 1, F.greatest(n - F.lit(k), F.lit(0))))
+    def finish(t):
+        total = t["p"] + t["n"] + t["z"]
+
+        def share(c):
+            return F.when(total > 0, F.round(t[c] / total, 3)).otherwise(zero)
+
+        return let(F.round(t["s"] / F.sqrt(t["s"] * t["s"] + F.lit(ALPHA)), 4), lambda c: F.struct(
+            c.alias("compound"), share("p").alias("pos"), share("n").alias("neg"), share("z").alias("neu"),
+            sentiment_label(c).alias("label"),
+        ))
+
+    return let(tokens, lambda toks: let(F.aggregate(scaled(toks), init, add), finish))
 
 
 def score_text(df: DataFrame, text_col: str, lists: WordLists, prefix: str = "sentiment_") -> DataFrame:
@@ -98,45 +139,14 @@ def score_text(df: DataFrame, text_col: str, lists: WordLists, prefix: str = "se
     ``text_col`` must already be cleaned.  A text without tokens gets
     0, 0, 0, 0 and ``neutral``.
     """
-    toks = F.filter(F.split(F.col(text_col), " "), lambda x: F.length(x) > 1)
-    staged = df.withColumn("_tok", toks)
-    tok = F.col("_tok")
-    staged = staged.withColumn(
-        "_zip",
-        F.arrays_zip(tok.alias("t"), _shifted(tok, 1).alias("p1"), _shifted(tok, 2).alias("p2"),
-                     _shifted(tok, 3).alias("p3")),
-    )
-    staged = staged.withColumn("_val", _valences(F.col("_zip"), lists))
-    n = F.size(tok)
-    but = F.array_position(tok, "but").cast("int")
-    mult = F.when(but == 0, F.array_repeat(F.lit(1.0), n)).otherwise(
-        F.concat(
-            F.array_repeat(F.lit(BUT_BEFORE), but - F.lit(1)),
-            F.array(F.lit(1.0)),
-            F.array_repeat(F.lit(BUT_AFTER), n - but),
-        )
-    )
-    staged = staged.withColumn("_sv", F.zip_with(F.col("_val"), mult, lambda v, m: v * m))
-    sv = F.col("_sv")
-    total = F.aggregate(sv, F.lit(0.0), lambda a, v: a + v)
-    p = F.aggregate(F.filter(sv, lambda v: v > 0), F.lit(0.0), lambda a, v: a + v + 1)
-    neg = F.aggregate(F.filter(sv, lambda v: v < 0), F.lit(0.0), lambda a, v: a + 1 - v)
-    z = F.size(F.filter(sv, lambda v: v == 0)).cast("double")
-    staged = staged.withColumns({"_s": total, "_p": p, "_n": neg, "_z": z})
-    denom = F.col("_p") + F.col("_n") + F.col("_z")
-
-    def share(c):
-        return F.when(denom > 0, F.round(F.col(c) / denom, 3)).otherwise(F.lit(0.0))
-
-    compound = F.round(F.col("_s") / F.sqrt(F.col("_s") * F.col("_s") + F.lit(ALPHA)), 4)
-    return (
-        staged.withColumn(f"{prefix}compound", compound)
-        .withColumn(f"{prefix}pos", share("_p"))
-        .withColumn(f"{prefix}neg", share("_n"))
-        .withColumn(f"{prefix}neu", share("_z"))
-        .withColumn(f"{prefix}category", sentiment_label(f"{prefix}compound"))
-        .drop("_tok", "_zip", "_val", "_sv", "_s", "_p", "_n", "_z")
-    )
+    staged = df.withColumn("_sent", sentiment_struct(F.col(text_col), lists))
+    return staged.withColumns({
+        f"{prefix}compound": F.col("_sent.compound"),
+        f"{prefix}pos": F.col("_sent.pos"),
+        f"{prefix}neg": F.col("_sent.neg"),
+        f"{prefix}neu": F.col("_sent.neu"),
+        f"{prefix}category": F.col("_sent.label"),
+    }).drop("_sent")
 
 
 def score_posts(posts: DataFrame, lists: WordLists) -> DataFrame:
@@ -153,9 +163,12 @@ def score_comments(comments: DataFrame, lists: WordLists) -> DataFrame:
     """Score each comment on ``clean(body)``; an empty cleaned body gives NULLs."""
     if "clean_body" not in comments.columns:
         comments = comments.withColumn("clean_body", clean_text("body"))
-    scored = score_text(comments, "clean_body", lists)
-    empty = F.col("clean_body") == ""
-    return scored.withColumns({
-        c: F.when(empty, F.lit(None).cast("string" if c == "sentiment_category" else "double")).otherwise(F.col(c))
-        for c in SENTIMENT_COLUMNS
-    })
+    body = F.col("clean_body")
+    staged = comments.withColumn("_sent", F.when(body != "", sentiment_struct(body, lists)))
+    return staged.withColumns({
+        "sentiment_compound": F.col("_sent.compound"),
+        "sentiment_pos": F.col("_sent.pos"),
+        "sentiment_neg": F.col("_sent.neg"),
+        "sentiment_neu": F.col("_sent.neu"),
+        "sentiment_category": F.col("_sent.label"),
+    }).drop("_sent")
