@@ -2,7 +2,7 @@
 
 import pytest
 
-from threadlens.plans import activity
+from threadlens.plans import activity, labels, metrics, ranking, text
 from tests.helpers import assert_same_rows
 
 CASES = {
@@ -25,6 +25,23 @@ CASES = {
     "assign_category": (activity.assign_category, activity.ASSIGN_CATEGORY_SQL),
     "configured_posts": (activity.configured_posts, activity.CONFIGURED_POSTS_SQL),
     "attach_post_context": (activity.attach_post_context, activity.ATTACH_POST_CONTEXT_SQL),
+    "latest_listing": (ranking.latest_listing, ranking.LATEST_LISTING_SQL),
+    "top_listing": (ranking.top_listing, ranking.TOP_LISTING_SQL),
+    "build_listings": (ranking.build_listings, ranking.BUILD_LISTINGS_SQL),
+    "top_comments": (ranking.top_comments, ranking.TOP_COMMENTS_SQL),
+    "top_post_by_category": (ranking.top_post_by_category, ranking.TOP_POST_BY_CATEGORY_SQL),
+    "top_post_by_subreddit": (ranking.top_post_by_subreddit, ranking.TOP_POST_BY_SUBREDDIT_SQL),
+    "top_posts_per_subreddit": (ranking.top_posts_per_subreddit, ranking.TOP_POSTS_PER_SUBREDDIT_SQL),
+    "engagement_ratios": (metrics.engagement_ratios, metrics.ENGAGEMENT_RATIOS_SQL),
+    "post_age": (metrics.post_age, metrics.POST_AGE_SQL),
+    "snapshot_score_changes": (metrics.snapshot_score_changes, metrics.SNAPSHOT_SCORE_CHANGES_SQL),
+    "author_activity": (metrics.author_activity, metrics.AUTHOR_ACTIVITY_SQL),
+    "label_consensus": (labels.label_consensus, labels.LABEL_CONSENSUS_SQL),
+    "clean_text": (text.clean_text, text.CLEAN_TEXT_SQL),
+    "word_counts": (text.word_counts, text.WORD_COUNTS_SQL),
+    "time_features": (text.time_features, text.TIME_FEATURES_SQL),
+    "sanitize_titles": (text.sanitize_titles, text.SANITIZE_TITLES_SQL),
+    "text_complexity": (text.text_complexity, text.TEXT_COMPLEXITY_SQL),
 }
 
 

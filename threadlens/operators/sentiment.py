@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.text import clean_text, combine_text
+from threadlens.operators.wordjoin import annotated_tokens
 from threadlens.operators.words import WordLists, _map_literal
 
 BOOST = 0.293
@@ -62,47 +63,53 @@ def let(value: Column, body) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
-def _valence_of(lists: WordLists):
-    """A function from (token, tokens, index) to the modified valence."""
+def annotate(toks: Column, lists: WordLists) -> Column:
+    """Per token: ``t``, lexicon valence ``v`` (0 if none), modifier ``kind``, ``lex`` flag.
+
+    Lexicon membership is a hash-set lookup (``InSet``); values come from
+    small literal maps.
+    """
     lex_words = list(lists.lexicon)
     lex_map = _map_literal(lists.lexicon) if lex_words else None
     mod_map = _map_literal(lists.modifiers) if lists.modifiers else None
-    scales = F.array(*[F.lit(c) for c in DISTANCE_SCALE])
 
-    def valence(x, toks, i):
-        if lex_map is None:
-            return F.lit(0.0)
-        base = F.when(x.isin(lex_words), F.try_element_at(lex_map, x)).otherwise(F.lit(0.0))
-        if mod_map is None:
-            return base
+    def one(x):
+        in_lex = x.isin(lex_words) if lex_words else F.lit(False)
+        v = F.when(in_lex, F.try_element_at(lex_map, x)) if lex_map is not None else F.lit(None)
+        kind = F.try_element_at(mod_map, x) if mod_map is not None else F.lit(None).cast("string")
+        return F.struct(x.alias("t"), F.coalesce(v, F.lit(0.0)).cast("double").alias("v"),
+                        kind.cast("string").alias("kind"), in_lex.alias("lex"))
 
-        def step(v, k):
-            prev = F.get(toks, i - k)
-            kind = F.try_element_at(mod_map, prev)
-            shift = F.lit(BOOST) * F.element_at(scales, k) * F.signum(v)
-            adjusted = v + F.when(kind == "booster", shift).when(kind == "dampener", -shift).otherwise(F.lit(0.0))
-            negated = F.when(kind == "negator", adjusted * F.lit(NEGATION)).otherwise(adjusted)
-            applies = (v != 0) & prev.isNotNull() & ~prev.isin(lex_words)
-            return F.when(applies, negated).otherwise(v)
+    return F.transform(toks, one)
 
-        return F.aggregate(F.array(F.lit(1), F.lit(2), F.lit(3)), base, step)
 
-    return valence
+def text_tokens(text: Column) -> Column:
+    """Pieces of ``text`` split on spaces that are longer than one code point."""
+    return F.filter(F.split(text, " "), lambda x: F.length(x) > 1)
 
 
-def sentiment_struct(text: Column, lists: WordLists) -> Column:
-    """Struct ``compound, pos, neg, neu, label`` scoring cleaned ``text``.
+def _valence(a, anns, i):
+    scales = F.array(*[F.lit(c) for c in DISTANCE_SCALE])
+
+    def step(v, k):
+        prev = F.get(anns, i - k)
+        kind = prev["kind"]
+        shift = F.lit(BOOST) * F.element_at(scales, k) * F.signum(v)
+        adjusted = v + F.when(kind == "booster", shift).when(kind == "dampener", -shift).otherwise(F.lit(0.0))
+        negated = F.when(kind == "negator", adjusted * F.lit(NEGATION)).otherwise(adjusted)
+        applies = (v != 0) & prev.isNotNull() & ~prev["lex"]
+        return F.when(applies, negated).otherwise(v)
+
+    return F.aggregate(F.array(F.lit(1), F.lit(2), F.lit(3)), a["v"], step)
 
-    A text without tokens gets 0, 0, 0, 0 and ``neutral``.
-    """
-    valence = _valence_of(lists)
-    tokens = F.filter(F.split(text, " "), lambda x: F.length(x) > 1)
 
-    def scaled(toks):
-        but = F.array_position(toks, "but")
+def score_annotated(annotated: Column) -> Column:
+    """Struct ``compound, pos, neg, neu, label`` from an annotated token array."""
+    def scaled(anns):
+        but = F.array_position(F.transform(anns, lambda a: a["t"]), "but")
         return F.transform(
-            toks,
-            lambda x, i: valence(x, toks, i) * F.when(but == 0, F.lit(1.0))
+            anns,
+            lambda a, i: _valence(a, anns, i) * F.when(but == 0, F.lit(1.0))
             .when(i + 1 < but, F.lit(BUT_BEFORE))
             .when(i + 1 > but, F.lit(BUT_AFTER))
             .otherwise(F.lit(1.0)),
@@ -130,17 +137,36 @@ def sentiment_struct(text: Column, lists: WordLists) -> Column:
             sentiment_label(c).alias("label"),
         ))
 
-    return let(tokens, lambda toks: let(F.aggregate(scaled(toks), init, add), finish))
+    return let(annotated, lambda anns: let(F.aggregate(scaled(anns), init, add), finish))
 
 
-def score_text(df: DataFrame, text_col: str, lists: WordLists, prefix: str = "sentiment_") -> DataFrame:
-    """Add compound, pos, neg, neu and label columns scoring ``text_col``.
+def sentiment_struct(text: Column, lists: WordLists) -> Column:
+    """Struct ``compound, pos, neg, neu, label`` scoring cleaned ``text``.
 
-    ``text_col`` must already be cleaned.  A text without tokens gets
-    0, 0, 0, 0 and ``neutral``.
+    A text without tokens gets 0, 0, 0, 0 and ``neutral``.
     """
-    staged = df.withColumn("_sent", sentiment_struct(F.col(text_col), lists))
-    return staged.withColumns({
+    return let(text_tokens(text), lambda toks: score_annotated(annotate(toks, lists)))
+
+
+def with_sentiment(df: DataFrame, text_col: str, lists, keys: tuple[str, ...] = ("id",),
+                   condition: Column | None = None) -> DataFrame:
+    """Add a ``_sent`` struct scoring ``text_col`` (NULL where ``condition`` is false).
+
+    Embedded word lists score within the row; word tables too large to
+    embed annotate tokens by joins first (see ``wordjoin``).
+    """
+    if isinstance(lists, WordLists):
+        sent = sentiment_struct(F.col(text_col), lists)
+        return df.withColumn("_sent", sent if condition is None else F.when(condition, sent))
+    ann = annotated_tokens(df, keys, text_tokens(F.col(text_col)), lists)
+    joined = df.join(ann, list(keys), "left")
+    empty = F.array().cast("array<struct<t:string,v:double,kind:string,lex:boolean>>")
+    sent = score_annotated(F.coalesce(F.col("_ann"), empty))
+    return joined.withColumn("_sent", sent if condition is None else F.when(condition, sent)).drop("_ann")
+
+
+def _unpack(df: DataFrame, prefix: str = "sentiment_") -> DataFrame:
+    return df.withColumns({
         f"{prefix}compound": F.col("_sent.compound"),
         f"{prefix}pos": F.col("_sent.pos"),
         f"{prefix}neg": F.col("_sent.neg"),
@@ -149,26 +175,29 @@ def score_text(df: DataFrame, text_col: str, lists: WordLists, prefix: str = "se
     }).drop("_sent")
 
 
-def score_posts(posts: DataFrame, lists: WordLists) -> DataFrame:
+def score_text(df: DataFrame, text_col: str, lists, prefix: str = "sentiment_",
+               keys: tuple[str, ...] = ("id",)) -> DataFrame:
+    """Add compound, pos, neg, neu and label columns scoring ``text_col``.
+
+    ``text_col`` must already be cleaned.  A text without tokens gets
+    0, 0, 0, 0 and ``neutral``.  ``keys`` identify a row (used only when
+    the word lists are scored by joins).
+    """
+    return _unpack(with_sentiment(df, text_col, lists, keys), prefix)
+
+
+def score_posts(posts: DataFrame, lists, keys: tuple[str, ...] = ("id",)) -> DataFrame:
     """Score each post on ``clean(title) + ' ' + clean(selftext)``.
 
     Adds ``full_clean_text`` when absent.  No score is ever NULL.
     """
     if "full_clean_text" not in posts.columns:
         posts = posts.withColumn("full_clean_text", combine_text("title", "selftext"))
-    return score_text(posts, "full_clean_text", lists)
+    return score_text(posts, "full_clean_text", lists, keys=keys)
 
 
-def score_comments(comments: DataFrame, lists: WordLists) -> DataFrame:
+def score_comments(comments: DataFrame, lists, keys: tuple[str, ...] = ("id",)) -> DataFrame:
     """Score each comment on ``clean(body)``; an empty cleaned body gives NULLs."""
     if "clean_body" not in comments.columns:
         comments = comments.withColumn("clean_body", clean_text("body"))
-    body = F.col("clean_body")
-    staged = comments.withColumn("_sent", F.when(body != "", sentiment_struct(body, lists)))
-    return staged.withColumns({
-        "sentiment_compound": F.col("_sent.compound"),
-        "sentiment_pos": F.col("_sent.pos"),
-        "sentiment_neg": F.col("_sent.neg"),
-        "sentiment_neu": F.col("_sent.neu"),
-        "sentiment_category": F.col("_sent.label"),
-    }).drop("_sent")
+    return _unpack(with_sentiment(comments, "clean_body", lists, keys, F.col("clean_body") != ""))

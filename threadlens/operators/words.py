@@ -6,8 +6,9 @@ reads each after proving it holds at most ``max_entries`` rows, and the
 token expressions then run per row with the lists embedded as literals:
 membership tests become hash-set lookups (``InSet``), so processing a
 document is linear in its length and needs no shuffle.  A list above the
-bound raises ``WordListTooLarge``; ``threadlens.operators.wordjoin`` then
-does the same work with joins against the distinct vocabulary instead.
+bound raises ``WordListTooLarge``; ``load_word_lists`` then returns the
+tables themselves and ``threadlens.operators.wordjoin`` does the same work
+with joins against the distinct vocabulary instead.
 """
 
 from __future__ import annotations
@@ -142,21 +143,47 @@ def process_tokens(cleaned: Column, lists: WordLists) -> Column:
     return lemmatize(tokens(cleaned, lists), lists)
 
 
-def preprocess_comments(comments: DataFrame, lists: WordLists) -> DataFrame:
+def with_processed_tokens(df: DataFrame, cleaned: Column, lists, keys: tuple[str, ...] = ("id",),
+                          name: str = "processed_tokens") -> DataFrame:
+    """Add the processed word list of ``cleaned`` text as ``name`` (never NULL).
+
+    Embedded word lists work within the row; word tables too large to embed
+    go through joins on the distinct vocabulary (``wordjoin``), keyed by ``keys``.
+    """
+    if isinstance(lists, WordLists):
+        return df.withColumn(name, process_tokens(cleaned, lists))
+    from threadlens.operators.wordjoin import processed_tokens
+
+    joined = df.join(processed_tokens(df, keys, cleaned, lists, "_pt"), list(keys), "left")
+    return joined.withColumn(name, F.coalesce(F.col("_pt"), F.array().cast("array<string>"))).drop("_pt")
+
+
+def preprocess_comments(comments: DataFrame, lists, keys: tuple[str, ...] = ("id",)) -> DataFrame:
     """Add ``clean_body`` and ``processed_tokens`` (never NULL) to comments."""
-    return comments.withColumn("clean_body", clean_text("body")).withColumn(
-        "processed_tokens", process_tokens(F.col("clean_body"), lists)
-    )
+    return with_processed_tokens(comments.withColumn("clean_body", clean_text("body")), F.col("clean_body"),
+                                 lists, keys)
 
 
-def preprocess_posts(posts: DataFrame, lists: WordLists) -> DataFrame:
+def preprocess_posts(posts: DataFrame, lists, keys: tuple[str, ...] = ("id",)) -> DataFrame:
     """Add cleaned title and body, combined text and its processed tokens.
 
     The combined text is cleaned a second time before splitting.
     """
-    return (
+    staged = (
         posts.withColumn("clean_title", clean_text("title"))
         .withColumn("clean_selftext", clean_text("selftext"))
         .withColumn("full_clean_text", F.concat("clean_title", F.lit(" "), "clean_selftext"))
-        .withColumn("processed_tokens", process_tokens(clean_text("full_clean_text"), lists))
     )
+    return with_processed_tokens(staged, clean_text("full_clean_text"), lists, keys)
+
+
+def load_word_lists(stopwords: DataFrame | None = None, nouns: DataFrame | None = None,
+                    exceptions: DataFrame | None = None, lexicon: DataFrame | None = None,
+                    modifiers: DataFrame | None = None, max_entries: int = MAX_LIST_ENTRIES):
+    """``WordLists`` when every list fits the bound, else the tables as ``WordTables``."""
+    try:
+        return WordLists.from_tables(stopwords, nouns, exceptions, lexicon, modifiers, max_entries)
+    except WordListTooLarge:
+        from threadlens.operators.wordjoin import WordTables
+
+        return WordTables(stopwords, nouns, exceptions, lexicon, modifiers)

@@ -16,7 +16,8 @@ from threadlens.functions.text import clean_text, combine_text
 from threadlens.operators.prepare import dedup_comments, dedup_posts
 from threadlens.operators.sentiment import score_comments, score_posts
 from threadlens.operators.taxonomy import assign_category
-from threadlens.operators.words import WordLists
+from threadlens.operators.wordjoin import WordTables
+from threadlens.operators.words import WordLists, load_word_lists
 from threadlens.sources.tables import read_table
 
 
@@ -38,21 +39,24 @@ class Inputs:
         return self.table("taxonomy")
 
     @cached_property
-    def sentiment_lists(self) -> WordLists:
-        """Lexicon and modifiers only."""
-        return WordLists.from_tables(lexicon=self.table("lexicon"), modifiers=self.table("modifiers"))
+    def sentiment_lists(self):
+        """Lexicon and modifiers, embedded when small enough, else as tables."""
+        return load_word_lists(lexicon=self.table("lexicon"), modifiers=self.table("modifiers"))
 
     @cached_property
-    def token_lists(self) -> WordLists:
-        """Stop words, nouns and irregular plurals only."""
-        return WordLists.from_tables(
+    def token_lists(self):
+        """Stop words, nouns and irregular plurals, embedded when small enough, else as tables."""
+        return load_word_lists(
             stopwords=self.table("stopwords"), nouns=self.table("nouns"), exceptions=self.table("noun_exceptions")
         )
 
     @cached_property
-    def all_lists(self) -> WordLists:
+    def all_lists(self):
         t, s = self.token_lists, self.sentiment_lists
-        return WordLists(t.stopwords, t.nouns, t.exceptions, s.lexicon, s.modifiers)
+        if isinstance(t, WordLists) and isinstance(s, WordLists):
+            return WordLists(t.stopwords, t.nouns, t.exceptions, s.lexicon, s.modifiers)
+        return WordTables(self.table("stopwords"), self.table("nouns"), self.table("noun_exceptions"),
+                          self.table("lexicon"), self.table("modifiers"))
 
     @cached_property
     def posts(self) -> DataFrame:

@@ -47,3 +47,23 @@ def labelled_texts(inp: Inputs) -> DataFrame:
 def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a text classifier on consensus labels; predict train and held-out items."""
     return classifier.train_and_predict(labelled_texts(Inputs(spark, data_dir)))
+
+
+# DuckDB reference SQL for label consensus, over the input tables as views.
+LABEL_CONSENSUS_SQL = r"""
+WITH v AS (
+  SELECT * FROM hand_labels QUALIFY row_number() OVER (PARTITION BY label_id) = 1
+), n AS (
+  SELECT item_id, lower(regexp_replace(label, '^[\t-\r\x1c-\x20\x85\p{Z}]+|[\t-\r\x1c-\x20\x85\p{Z}]+$', '', 'g'))
+         AS lab FROM v
+), c AS (
+  SELECT item_id, lab, count(*) AS k FROM n WHERE lab IN ('positive', 'negative', 'neutral') GROUP BY ALL
+), r AS (
+  SELECT item_id, lab, k, row_number() OVER (PARTITION BY item_id ORDER BY k DESC, lab) AS rn,
+         count(*) OVER (PARTITION BY item_id, k) AS ties, sum(k) OVER (PARTITION BY item_id) AS votes
+  FROM c
+)
+SELECT i.item_id, CAST(coalesce(t.votes, 0) AS BIGINT) AS votes,
+       CASE WHEN t.ties = 1 THEN t.lab END AS consensus, t.k / t.votes AS agreement
+FROM (SELECT DISTINCT item_id FROM hand_labels) i LEFT JOIN (SELECT * FROM r WHERE rn = 1) t USING (item_id)
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.operators import features, metrics, prepare
 from threadlens.plans.inputs import Inputs
+from threadlens.plans.reference_views import POSTS_COMMENTS_WITH, POSTS_WITH, USABLE_TIME_SQL
 from threadlens.plans.sentiment import comment_features_of
 
 
@@ -56,3 +57,51 @@ def rolling_category_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.rolling_sentiment(Inputs(spark, data_dir).scored_posts(), "category", 7).select(
         "category", "date", "posts_7d", "rolling_sentiment"
     )
+
+
+# DuckDB reference SQL for the jobs above, over the input tables as views.
+ENGAGEMENT_RATIOS_SQL = POSTS_WITH + """
+SELECT subreddit, count(*) AS posts, coalesce(sum(num_comments), 0) AS total_comments,
+       CAST(sum(num_comments) AS DOUBLE) / nullif(count(num_comments), 0) AS comments_per_post,
+       CAST(sum(num_comments) FILTER (WHERE num_comments IS NOT NULL AND score > 0) AS DOUBLE)
+         / nullif(sum(score) FILTER (WHERE num_comments IS NOT NULL AND score > 0), 0) AS comments_per_upvote
+FROM dedup_posts GROUP BY subreddit
+"""
+
+POST_AGE_SQL = POSTS_WITH + """
+SELECT id, subreddit, age_seconds,
+       CASE WHEN hi > lo THEN (age_seconds - lo) / (hi - lo) END AS age_scaled
+FROM (
+  SELECT id, subreddit, collection_time - created_utc AS age_seconds,
+         min(collection_time - created_utc) OVER (PARTITION BY subreddit) AS lo,
+         max(collection_time - created_utc) OVER (PARTITION BY subreddit) AS hi
+  FROM dedup_posts)
+"""
+
+SNAPSHOT_SCORE_CHANGES_SQL = f"""
+WITH s AS (
+  SELECT * FROM post_snapshots WHERE {USABLE_TIME_SQL}
+  QUALIFY row_number() OVER (PARTITION BY id, listing) = 1
+), ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY id) AS n,
+         row_number() OVER (PARTITION BY id ORDER BY collection_time, listing) AS f,
+         row_number() OVER (PARTITION BY id ORDER BY collection_time DESC, listing) AS l
+  FROM s
+)
+SELECT a.id, a.n AS snapshots, a.score AS first_score, b.score AS last_score,
+       b.score - a.score AS score_change, b.num_comments - a.num_comments AS comments_change,
+       (b.collection_time - a.collection_time) / 3600 AS hours_elapsed
+FROM ranked a JOIN ranked b ON a.id = b.id AND a.f = 1 AND b.l = 1
+WHERE a.n >= 2
+"""
+
+AUTHOR_ACTIVITY_SQL = POSTS_COMMENTS_WITH + """
+, rows AS (
+  SELECT author, subreddit, score, true AS is_post FROM dedup_posts
+  UNION ALL SELECT author, subreddit, score, false FROM dedup_comments
+)
+SELECT author, count(*) FILTER (WHERE is_post) AS posts, count(*) FILTER (WHERE NOT is_post) AS comments,
+       avg(score) FILTER (WHERE is_post) AS avg_post_score, avg(score) FILTER (WHERE NOT is_post) AS avg_comment_score,
+       count(DISTINCT subreddit) AS subreddits
+FROM rows WHERE author IS NOT NULL AND author <> '[deleted]' GROUP BY author
+"""

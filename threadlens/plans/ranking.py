@@ -10,6 +10,7 @@ from threadlens.operators import keywords, listings, stats, taxonomy, words
 from threadlens.operators.joins import broadcast_if_small
 from threadlens.operators.ranking import top_k
 from threadlens.plans.inputs import Inputs
+from threadlens.plans.reference_views import POSTS_COMMENTS_WITH, POSTS_WITH, ascii_sql
 from threadlens.session import new_work_dir
 from threadlens.sources.datasets import read_dataset, write_dataset
 
@@ -84,3 +85,61 @@ def top_keywords_by_subreddit(spark: SparkSession, data_dir: str) -> DataFrame:
     ranked = keywords.keyword_post_counts(configured.withColumnRenamed("tax_category", "category"),
                                           ["category", "subreddit"], 10)
     return ranked.select("category", "subreddit", "keyword", "posts", "rank")
+
+
+# DuckDB reference SQL for the jobs above, over the input tables as views.
+LATEST_LISTING_SQL = POSTS_WITH + """
+SELECT subreddit, id, created_utc, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT subreddit, id, created_utc,
+         row_number() OVER (PARTITION BY subreddit ORDER BY created_utc DESC, id) AS rank
+  FROM dedup_posts) WHERE rank <= 500
+"""
+
+TOP_LISTING_SQL = POSTS_WITH + """
+SELECT subreddit, id, score, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT subreddit, id, score, row_number() OVER (PARTITION BY subreddit ORDER BY score DESC, id) AS rank
+  FROM dedup_posts
+  WHERE score IS NOT NULL AND created_utc > 1711929600 - 7 * 86400 AND created_utc <= 1711929600
+) WHERE rank <= 166
+"""
+
+BUILD_LISTINGS_SQL = POSTS_WITH + """
+, ranked AS (
+  SELECT 'latest' AS listing, subreddit, id,
+         row_number() OVER (PARTITION BY subreddit ORDER BY created_utc DESC, id) AS rank, 500 AS quota
+  FROM configured
+  UNION ALL
+  SELECT l.listing, c.subreddit, c.id,
+         row_number() OVER (PARTITION BY l.listing, c.subreddit ORDER BY c.score DESC, c.id), 166
+  FROM configured c JOIN (VALUES ('this_week', 7), ('this_month', 30), ('all_time', NULL)) l(listing, days)
+    ON c.score IS NOT NULL AND c.created_utc <= 1711929600
+   AND (l.days IS NULL OR c.created_utc > 1711929600 - l.days * 86400)
+)
+SELECT listing, subreddit, id, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank <= quota
+"""
+
+TOP_COMMENTS_SQL = POSTS_COMMENTS_WITH + """
+SELECT post_id, id, score, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT post_id, id, score,
+         row_number() OVER (PARTITION BY post_id ORDER BY score DESC NULLS LAST, id) AS rank
+  FROM dedup_comments) WHERE rank <= 10
+"""
+
+TOP_POST_BY_CATEGORY_SQL = POSTS_WITH + f"""
+SELECT category, id, {ascii_sql('title')} AS title_ascii, subreddit, score FROM categorized
+WHERE score IS NOT NULL AND category IN (SELECT category FROM taxonomy)
+QUALIFY row_number() OVER (PARTITION BY category ORDER BY score DESC, id) = 1
+"""
+
+TOP_POST_BY_SUBREDDIT_SQL = POSTS_WITH + f"""
+SELECT subreddit, id, {ascii_sql('title')} AS title_ascii, score FROM configured
+WHERE score IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY subreddit ORDER BY score DESC, id) = 1
+"""
+
+TOP_POSTS_PER_SUBREDDIT_SQL = POSTS_WITH + f"""
+SELECT tax_category AS category, subreddit, id, {ascii_sql('title')} AS title_ascii, score, num_comments,
+       CAST(rank AS INTEGER) AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY subreddit ORDER BY score DESC NULLS LAST, id) AS rank
+  FROM configured) WHERE rank <= 3
+"""

@@ -55,3 +55,26 @@ configured AS (
 
 POSTS_WITH = f"WITH {DEDUP_POSTS_CTE},{TAXONOMY_KEYS_CTE},{CATEGORIZED_POSTS_CTE}\n"
 POSTS_COMMENTS_WITH = f"WITH {DEDUP_POSTS_CTE},{DEDUP_COMMENTS_CTE},{TAXONOMY_KEYS_CTE},{CATEGORIZED_POSTS_CTE}\n"
+
+WS_CLASS_SQL = r"[\t-\r\x1c-\x20\x85\p{Z}]"
+NON_WS_CLASS_SQL = r"[^\t-\r\x1c-\x20\x85\p{Z}]"
+
+
+def clean_sql(expr: str) -> str:
+    """DuckDB expression cleaning ``expr`` by the library's cleaning rules."""
+    t = f"lower(coalesce({expr}, ''))"
+    t = f"regexp_replace({t}, 'http{NON_WS_CLASS_SQL}+', '', 'g')"
+    t = rf"regexp_replace({t}, '[^\p{{L}}\p{{N}}_\t-\r\x1c-\x20\x85\p{{Z}}]', '', 'g')"
+    t = rf"regexp_replace({t}, '\p{{Nd}}+', '', 'g')"
+    t = f"regexp_replace({t}, '{WS_CLASS_SQL}+', ' ', 'g')"
+    return f"trim({t}, ' ')"
+
+
+def word_count_sql(expr: str) -> str:
+    """DuckDB expression counting maximal runs of non-white-space characters."""
+    return f"CAST(len(regexp_extract_all(coalesce({expr}, ''), '{NON_WS_CLASS_SQL}+')) AS INTEGER)"
+
+
+def ascii_sql(expr: str) -> str:
+    """DuckDB expression replacing each code point above U+007F by '?'."""
+    return rf"regexp_replace({expr}, '[^\x00-\x7F]', '?', 'g')"

@@ -6,8 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.functions import text as T
-from threadlens.operators import features, keywords, words
+from threadlens.operators import features, keywords, wordjoin, words
+from threadlens.operators.wordjoin import WordTables
 from threadlens.plans.inputs import Inputs
+from threadlens.plans.reference_views import (
+    POSTS_WITH,
+    UTC_DATE_SQL,
+    UTC_HOUR_SQL,
+    WEEKDAY_NAME_SQL,
+    WEEKDAY_POS_SQL,
+    ascii_sql,
+    clean_sql,
+    word_count_sql,
+)
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +31,13 @@ def tokenize_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of each cleaned comment snapshot without stop words and short words."""
     inp = Inputs(spark, data_dir)
     snaps = inp.table("comment_snapshots").dropDuplicates(["id", "listing"])
-    return snaps.select("id", "listing", words.tokens(T.clean_text("body"), inp.token_lists).alias("tokens"))
+    lists = inp.token_lists
+    if isinstance(lists, WordTables):
+        keys = ("id", "listing")
+        toks = wordjoin.processed_tokens(snaps, keys, T.clean_text("body"), lists, "_t", lemmatize=False)
+        joined = snaps.select(*keys).join(toks, list(keys), "left")
+        return joined.select(*keys, F.coalesce("_t", F.array().cast("array<string>")).alias("tokens"))
+    return snaps.select("id", "listing", words.tokens(T.clean_text("body"), lists).alias("tokens"))
 
 
 def lemmatize_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,11 +48,11 @@ def lemmatize_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inp = Inputs(spark, data_dir)
     lists = inp.token_lists
-    vocab = (
-        inp.table("comment_snapshots")
-        .select(F.explode(words.tokens(T.clean_text("body"), lists)).alias("word"))
-        .distinct()
-    )
+    comments = inp.table("comment_snapshots")
+    if isinstance(lists, WordTables):
+        pieces = comments.select(F.explode(T.split_words(T.clean_text("body"))).alias("word"))
+        return wordjoin.lemma_table(wordjoin.kept_vocabulary(pieces, lists), lists)
+    vocab = comments.select(F.explode(words.tokens(T.clean_text("body"), lists)).alias("word")).distinct()
     return vocab.select("word", words.lemma(F.col("word"), lists).alias("lemma"))
 
 
@@ -102,3 +119,38 @@ def text_complexity(spark: SparkSession, data_dir: str) -> DataFrame:
             - F.lit(21.43),
         ).alias("ari"),
     )
+
+
+# DuckDB reference SQL for the jobs above, over the input tables as views.
+CLEAN_TEXT_SQL = f"""
+SELECT id, listing, {clean_sql('body')} AS clean_body FROM comment_snapshots
+QUALIFY row_number() OVER (PARTITION BY id, listing) = 1
+"""
+
+WORD_COUNTS_SQL = POSTS_WITH + f"""
+SELECT id, {word_count_sql('title')} AS title_length, {word_count_sql('selftext')} AS selftext_length,
+       {word_count_sql(clean_sql('title') + " || ' ' || " + clean_sql('selftext'))} AS total_length
+FROM dedup_posts
+"""
+
+TIME_FEATURES_SQL = POSTS_WITH + f"""
+SELECT id, {WEEKDAY_NAME_SQL} AS day_of_week, {UTC_HOUR_SQL} AS hour_of_day, monthname({UTC_DATE_SQL}) AS month,
+       CAST(year({UTC_DATE_SQL}) AS INTEGER) AS year, {WEEKDAY_POS_SQL} >= 6 AS is_weekend
+FROM dedup_posts
+"""
+
+SANITIZE_TITLES_SQL = POSTS_WITH + f"SELECT id, {ascii_sql('title')} AS title_ascii FROM dedup_posts"
+
+TEXT_COMPLEXITY_SQL = POSTS_WITH + r"""
+, m AS (
+  SELECT id, """ + word_count_sql("selftext") + r""" AS words,
+         CAST(len(regexp_extract_all(coalesce(selftext, ''), '[\p{L}\p{Nd}]')) AS INTEGER) AS chars,
+         CAST(len(regexp_extract_all(coalesce(selftext, ''), '[.!?]+')) AS INTEGER) AS runs
+  FROM dedup_posts
+)
+SELECT id, words, CASE WHEN words > 0 THEN chars ELSE 0 END AS chars,
+       CAST(CASE WHEN words > 0 THEN greatest(runs, 1) ELSE 0 END AS INTEGER) AS sentences,
+       CASE WHEN words > 0 THEN words / greatest(runs, 1) END AS avg_sentence_length,
+       CASE WHEN words > 0 THEN 4.71 * chars / words + 0.5 * words / greatest(runs, 1) - 21.43 END AS ari
+FROM m
+"""
