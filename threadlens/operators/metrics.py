@@ -8,8 +8,6 @@ single final aggregate, so nothing is cross-joined.
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,27 +33,28 @@ def pearson(x: Column, y: Column) -> Column:
 def correlation_matrix(df: DataFrame, features=CORRELATION_FEATURES) -> DataFrame:
     """Every ordered pair of ``features``: pairwise-complete ``n`` and Pearson ``r``.
 
-    One aggregate computes all pairs; NaN counts as missing.  ``r`` is NULL
-    when fewer than two rows remain or either side has zero variance.
+    Each row is unpivoted into one ``(col_x, col_y, x, y)`` row per unordered
+    pair and reduced per pair with partial aggregation, so the aggregate stays
+    small whatever the number of features.  NaN counts as missing.  ``r`` is
+    NULL when fewer than two rows remain or either side has zero variance.
     """
     nums = df.select(*[_number(c).alias(c) for c in features])
-    aggs = []
-    for i, a in enumerate(features):
-        for b in features[i:]:
-            x, y = F.col(a), F.col(b)
-            aggs.append(F.regr_count(y, x).alias(f"n__{a}__{b}"))
-            aggs.append(pearson(x, y).alias(f"r__{a}__{b}"))
-    wide = nums.agg(*aggs)
-
-    def cell(a, b):
-        lo, hi = sorted((a, b), key=features.index)
-        n, r = F.col(f"n__{lo}__{hi}"), F.col(f"r__{lo}__{hi}")
-        r = F.when(n < 2, F.lit(None).cast("double")).otherwise(r)
-        if a == b:
-            r = F.when(r.isNotNull(), F.lit(1.0))
-        return F.struct(F.lit(a).alias("col_x"), F.lit(b).alias("col_y"), n.alias("n"), r.alias("r"))
-
-    return wide.select(F.inline(F.array(*[cell(a, b) for a, b in product(features, features)])))
+    pairs = [(a, b) for i, a in enumerate(features) for b in features[i:]]
+    long = nums.select(F.inline(F.array(*[
+        F.struct(F.lit(a).alias("col_x"), F.lit(b).alias("col_y"), F.col(a).alias("x"), F.col(b).alias("y"))
+        for a, b in pairs
+    ]))).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = long.groupBy("col_x", "col_y").agg(
+        F.count(F.lit(1)).alias("n"), pearson(F.col("x"), F.col("y")).alias("r"))
+    upper = [F.struct(F.lit(a).alias("col_x"), F.lit(b).alias("col_y")) for a, b in pairs]
+    grid = nums.sparkSession.range(1).select(F.inline(F.array(*upper)))
+    full = grid.join(stats, ["col_x", "col_y"], "left").select(
+        "col_x", "col_y", F.coalesce("n", F.lit(0).cast("bigint")).alias("n"),
+        F.when(F.col("n") >= 2, F.when(F.col("col_x") == F.col("col_y"), F.when(F.col("r").isNotNull(), F.lit(1.0)))
+               .otherwise(F.col("r"))).alias("r"))
+    mirrored = full.where(F.col("col_x") != F.col("col_y")).select(
+        F.col("col_y").alias("col_x"), F.col("col_x").alias("col_y"), "n", "r")
+    return full.unionByName(mirrored)
 
 
 def headline_metrics(posts: DataFrame) -> DataFrame:

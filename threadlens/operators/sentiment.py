@@ -106,14 +106,16 @@ def _valence(a, anns, i):
 def score_annotated(annotated: Column) -> Column:
     """Struct ``compound, pos, neg, neu, label`` from an annotated token array."""
     def scaled(anns):
-        but = F.array_position(F.transform(anns, lambda a: a["t"]), "but")
-        return F.transform(
-            anns,
-            lambda a, i: _valence(a, anns, i) * F.when(but == 0, F.lit(1.0))
-            .when(i + 1 < but, F.lit(BUT_BEFORE))
-            .when(i + 1 > but, F.lit(BUT_AFTER))
-            .otherwise(F.lit(1.0)),
-        )
+        def with_but(but):
+            return F.transform(
+                anns,
+                lambda a, i: _valence(a, anns, i) * F.when(but == 0, F.lit(1.0))
+                .when(i + 1 < but, F.lit(BUT_BEFORE))
+                .when(i + 1 > but, F.lit(BUT_AFTER))
+                .otherwise(F.lit(1.0)),
+            )
+
+        return let(F.array_position(F.transform(anns, lambda a: a["t"]), "but"), with_but)
 
     zero = F.lit(0.0)
     init = F.struct(zero.alias("s"), zero.alias("p"), zero.alias("n"), zero.alias("z"))

@@ -18,7 +18,12 @@ from pyspark.sql import SparkSession
 
 def create_session(master: str = "local[*]", app_name: str = "threadlens", shuffle_partitions: int = 8,
                    **conf: str) -> SparkSession:
-    """A session with UTC time, adaptive execution and no web UI."""
+    """A session with UTC time, adaptive execution and no web UI.
+
+    Text cleaning and scoring cost CPU per byte, so adaptive execution may
+    coalesce shuffle partitions only down to 256 KB; larger minimums would
+    leave cores idle on text stages of modest size.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -27,6 +32,7 @@ def create_session(master: str = "local[*]", app_name: str = "threadlens", shuff
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "256k")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
