@@ -119,3 +119,25 @@ def test_lemma_examples(spark):
     df = spark.createDataFrame([("boxes",), ("leaves",), ("started",), ("data",)], "w string")
     got = [r.l for r in df.select(lemma(F.col("w"), lists).alias("l")).collect()]
     assert got == ["box", "leaf", "started", "data"]
+
+
+def _keywords_model(tokens):
+    if not tokens:
+        return None
+    counts, first = {}, {}
+    for i, w in enumerate(tokens):
+        counts[w] = counts.get(w, 0) + 1
+        first.setdefault(w, i)
+    return ", ".join(sorted(counts, key=lambda w: (-counts[w], first[w]))[:5])
+
+
+def test_top_keywords_match_model(spark):
+    from threadlens.operators.keywords import top_keywords_expr
+
+    rng = random.Random(5)
+    docs = [[rng.choice("abcdefg") * rng.randint(1, 2) for _ in range(rng.randint(0, 30))] for _ in range(300)]
+    docs.append(["z", "b", "a", "b", "z", "c", "d", "e"])
+    df = spark.createDataFrame(list(enumerate(docs)), "i int, t array<string>")
+    got = {r.i: r.k for r in df.select("i", top_keywords_expr(F.col("t")).alias("k")).collect()}
+    assert got[len(docs) - 1] == "z, b, a, c, d"
+    assert all(got[i] == _keywords_model(d) for i, d in enumerate(docs))

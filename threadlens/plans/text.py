@@ -85,8 +85,8 @@ def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per post: its five most frequent processed words, joined by ', '."""
     inp = Inputs(spark, data_dir)
-    prepared = words.preprocess_posts(inp.posts, inp.token_lists).select("id", "processed_tokens")
-    return prepared.select("id").join(keywords.top_keywords(prepared), "id", "left")
+    prepared = words.preprocess_posts(inp.posts, inp.token_lists)
+    return keywords.with_top_keywords(prepared).select("id", "top_keywords")
 
 
 def sanitize_titles(spark: SparkSession, data_dir: str) -> DataFrame:
