@@ -2,7 +2,7 @@
 
 import pytest
 
-from threadlens.plans import activity, labels, metrics, ranking, text
+from threadlens.plans import activity, labels, metrics, ranking, sentiment, text
 from tests.helpers import assert_same_rows
 
 CASES = {
@@ -42,6 +42,7 @@ CASES = {
     "time_features": (text.time_features, text.TIME_FEATURES_SQL),
     "sanitize_titles": (text.sanitize_titles, text.SANITIZE_TITLES_SQL),
     "text_complexity": (text.text_complexity, text.TEXT_COMPLEXITY_SQL),
+    "lexicon_coverage": (sentiment.lexicon_coverage, sentiment.LEXICON_COVERAGE_SQL),
 }
 
 

@@ -57,3 +57,14 @@ def test_embedded_lists_are_hash_lookups(spark, odd_inputs):
     plan = preprocess_comments(comments, _lists(tables, 100_000)).select(
         F.col("processed_tokens"))._jdf.queryExecution().optimizedPlan().toString()
     assert "INSET" in plan.upper()
+
+
+def test_join_path_lexicon_hits_equal_embedded(odd_inputs):
+    from threadlens.operators.sentiment import with_lexicon_hits
+
+    tables, comments, _ = odd_inputs
+    df = comments.withColumn("clean_body", clean_text("body"))
+    cols = ["id", "scored_tokens", "lexicon_tokens"]
+    a = with_lexicon_hits(df, "clean_body", _lists(tables, 100_000)).select(*cols)
+    b = with_lexicon_hits(df, "clean_body", _lists(tables, 5)).select(*cols)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -167,6 +167,22 @@ def with_sentiment(df: DataFrame, text_col: str, lists, keys: tuple[str, ...] =
     return joined.withColumn("_sent", sent if condition is None else F.when(condition, sent)).drop("_ann")
 
 
+def with_lexicon_hits(df: DataFrame, text_col: str, lists, keys: tuple[str, ...] = ("id",)) -> DataFrame:
+    """Add ``scored_tokens`` and ``lexicon_tokens``: scored tokens and those in the lexicon."""
+    def counts(anns):
+        return F.struct(F.size(anns).alias("n"), F.size(F.filter(anns, lambda a: a["lex"])).alias("hits"))
+
+    if isinstance(lists, WordLists):
+        c = let(text_tokens(F.col(text_col)), lambda toks: counts(annotate(toks, lists)))
+        staged = df.withColumn("_c", c)
+    else:
+        ann = annotated_tokens(df, keys, text_tokens(F.col(text_col)), lists)
+        empty = F.array().cast("array<struct<t:string,v:double,kind:string,lex:boolean>>")
+        staged = df.join(ann, list(keys), "left").withColumn("_c", counts(F.coalesce(F.col("_ann"), empty)))
+        staged = staged.drop("_ann")
+    return staged.withColumns({"scored_tokens": F.col("_c.n"), "lexicon_tokens": F.col("_c.hits")}).drop("_c")
+
+
 def _unpack(df: DataFrame, prefix: str = "sentiment_") -> DataFrame:
     return df.withColumns({
         f"{prefix}compound": F.col("_sent.compound"),

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from threadlens.functions import text as T
 from threadlens.operators import features, stats
-from threadlens.operators.sentiment import SENTIMENT_COLUMNS
+from threadlens.operators.sentiment import SENTIMENT_COLUMNS, with_lexicon_hits
+from threadlens.plans.reference_views import DEDUP_COMMENTS_CTE, clean_sql
 from threadlens.plans.inputs import Inputs
 
 
@@ -74,6 +75,23 @@ def comment_sentiment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.comment_sentiment_rollup(inp.posts, comment_features_of(inp))
 
 
+def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored community: comments, scored tokens and the share found in the lexicon.
+
+    A low share means the lexicon misses much of a community's vocabulary, so
+    its sentiment labels lean neutral and deserve less trust.  Comments are
+    reduced to two counts within the row, then summed per community.
+    """
+    inp = Inputs(spark, data_dir)
+    counted = with_lexicon_hits(inp.comments.withColumn("clean_body", T.clean_text("body")), "clean_body",
+                                inp.sentiment_lists)
+    return counted.groupBy("subreddit").agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.sum("scored_tokens").alias("tokens"),
+        F.sum("lexicon_tokens").alias("lexicon_tokens"),
+    ).withColumn("coverage", F.try_divide(F.col("lexicon_tokens").cast("double"), F.col("tokens").cast("double")))
+
+
 def sentiment_dataset_of(inp: Inputs) -> DataFrame:
     scored = inp.scored_posts()
     return scored.select(
@@ -92,3 +110,18 @@ def clean_posts_of(inp: Inputs) -> DataFrame:
 
 def clean_comments_of(inp: Inputs) -> DataFrame:
     return inp.comments.select("id", "subreddit", "created_datetime", T.clean_text("body").alias("clean_body"))
+
+
+# DuckDB reference SQL for lexicon coverage, over the input tables as views.
+LEXICON_COVERAGE_SQL = f"""
+WITH {DEDUP_COMMENTS_CTE.strip()},
+c AS (SELECT id, subreddit, {clean_sql('body')} AS clean_body FROM dedup_comments),
+t AS (SELECT id, subreddit, unnest(string_split(clean_body, ' ')) AS tok FROM c),
+scored AS (SELECT t.subreddit, count(*) AS tokens, count(l.word) AS lexicon_tokens
+           FROM t LEFT JOIN lexicon l ON t.tok = l.word WHERE length(t.tok) > 1 GROUP BY t.subreddit),
+per AS (SELECT subreddit, count(*) AS comments FROM c GROUP BY subreddit)
+SELECT per.subreddit, per.comments, coalesce(scored.tokens, 0) AS tokens,
+       coalesce(scored.lexicon_tokens, 0) AS lexicon_tokens,
+       CAST(scored.lexicon_tokens AS DOUBLE) / nullif(scored.tokens, 0) AS coverage
+FROM per LEFT JOIN scored ON per.subreddit = scored.subreddit
+"""
