@@ -92,3 +92,16 @@ def test_comment_activity_stream_counts_every_late_row_once(spark, data_root):
         F.countDistinct(F.when(F.col("kind") == "author", F.col("value"))).alias("authors"),
     )
     _same(got, expected.select(*got.columns))
+
+
+def test_written_datasets_equal_their_source(spark, data_root):
+    from threadlens.plans import sentiment as sentiment_plans
+    from threadlens.plans.inputs import Inputs
+
+    inp = Inputs(spark, f"{data_root}/odd")
+    for build in (sentiment_plans.clean_posts_of, sentiment_plans.clean_comments_of,
+                  sentiment_plans.sentiment_dataset_of):
+        df = build(inp)
+        path = os.path.join(_scratch(), "d")
+        write_dataset(df, path, "csv")
+        _same(df, read_dataset(spark, path, df.schema, "csv"))

@@ -14,29 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadlens.functions.time import (
-    WEEKDAYS,
-    usable_epoch,
-    utc_date,
-    utc_hour,
-    weekday_name,
-    weekday_pos,
-)
+from threadlens.functions.time import WEEKDAYS, utc_date, utc_hour, weekday_pos
 from threadlens.operators.joins import broadcast_if_small
 from threadlens.operators.ranking import rank_small, top_k
 from threadlens.operators.taxonomy import taxonomy_keys
 
 
-def with_time_parts(df: DataFrame, col: str = "created_utc") -> DataFrame:
-    """Add UTC ``date``, ``hour_of_day``, ``weekday_pos`` and ``day_of_week``."""
-    return df.withColumns({
-        "date": utc_date(col),
-        "hour_of_day": utc_hour(col),
-        "weekday_pos": weekday_pos(col),
-        "day_of_week": weekday_name(col),
-    })
-
-
 def taxonomy_categories(taxonomy: DataFrame) -> DataFrame:
     """One row per configured category with its position."""
     return taxonomy.groupBy("category").agg(F.min("category_pos").alias("category_pos"))
@@ -249,7 +232,3 @@ def comment_sentiment_rollup(posts: DataFrame, comments: DataFrame) -> DataFrame
             "neu_percentage"
         ),
     )
-
-
-def usable_rows(df: DataFrame, col: str = "created_utc") -> DataFrame:
-    return df.where(usable_epoch(col))

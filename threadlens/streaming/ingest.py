@@ -11,7 +11,6 @@ total order, so arrival order does not change the result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from threadlens.operators.prepare import keep_first, post_preference
