@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.text import clean_text, combine_text
 from threadlens.operators.wordjoin import annotated_tokens
-from threadlens.operators.words import WordLists, _map_literal
+from threadlens.operators.words import WordLists, _map_literal, cached_expression
 
 BOOST = 0.293
 NEGATION = -0.74
@@ -147,7 +147,10 @@ def sentiment_struct(text: Column, lists: WordLists) -> Column:
 
     A text without tokens gets 0, 0, 0, 0 and ``neutral``.
     """
-    return let(text_tokens(text), lambda toks: score_annotated(annotate(toks, lists)))
+    return cached_expression(
+        "sentiment", text, lists,
+        lambda t, wl: let(text_tokens(t), lambda toks: score_annotated(annotate(toks, wl))),
+    )
 
 
 def with_sentiment(df: DataFrame, text_col: str, lists, keys: tuple[str, ...] = ("id",),

@@ -51,6 +51,11 @@ class WordLists:
     lexicon: dict[str, float] = field(default_factory=dict)
     modifiers: dict[str, str] = field(default_factory=dict)
 
+    def key(self) -> tuple:
+        """A hashable fingerprint of the lists' content."""
+        return (self.stopwords, self.nouns, tuple(sorted(self.exceptions.items())),
+                tuple(sorted(self.lexicon.items())), tuple(sorted(self.modifiers.items())))
+
     @classmethod
     def from_tables(
         cls,
@@ -81,6 +86,24 @@ class WordLists:
         )
 
 
+_EXPRESSIONS: dict = {}
+
+
+def cached_expression(kind: str, source: Column, lists: "WordLists", build) -> Column:
+    """Build ``build(source, lists)`` once per source expression, list content and session.
+
+    The text expressions are large lambda trees; building one costs thousands
+    of calls into the JVM, while the built Column can be reused by every
+    DataFrame of the same session.
+    """
+    from pyspark import SparkContext
+
+    key = (kind, str(source), lists.key(), id(SparkContext._active_spark_context))
+    if key not in _EXPRESSIONS:
+        _EXPRESSIONS[key] = build(source, lists)
+    return _EXPRESSIONS[key]
+
+
 def _map_literal(d: dict) -> Column:
     keys = list(d)
     return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), F.array(*[F.lit(d[k]) for k in keys]))
@@ -140,7 +163,7 @@ def lemmatize(tokens_col: Column, lists: WordLists) -> Column:
 
 def process_tokens(cleaned: Column, lists: WordLists) -> Column:
     """Processed word list of cleaned text: split, drop stop words, lemmatise."""
-    return lemmatize(tokens(cleaned, lists), lists)
+    return cached_expression("process_tokens", cleaned, lists, lambda c, wl: lemmatize(tokens(c, wl), wl))
 
 
 def with_processed_tokens(df: DataFrame, cleaned: Column, lists, keys: tuple[str, ...] = ("id",),
