@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.text import clean_text, combine_text
 from threadlens.operators.wordjoin import annotated_tokens
-from threadlens.operators.words import WordLists, _map_literal, cached_expression
+from threadlens.operators.words import WordLists, cached_expression, lookup
 
 BOOST = 0.293
 NEGATION = -0.74
@@ -66,18 +66,16 @@ def let(value: Column, body) -> Column:
 def annotate(toks: Column, lists: WordLists) -> Column:
     """Per token: ``t``, lexicon valence ``v`` (0 if none), modifier ``kind``, ``lex`` flag.
 
-    Lexicon membership is a hash-set lookup (``InSet``); values come from
-    small literal maps.
+    Lexicon membership is a hash-set lookup (``InSet``); valences and kinds
+    come from ``lookup``, which probes one hash set per distinct value.
     """
     lex_words = list(lists.lexicon)
-    lex_map = _map_literal(lists.lexicon) if lex_words else None
-    mod_map = _map_literal(lists.modifiers) if lists.modifiers else None
 
     def one(x):
         in_lex = x.isin(lex_words) if lex_words else F.lit(False)
-        v = F.when(in_lex, F.try_element_at(lex_map, x)) if lex_map is not None else F.lit(None)
-        kind = F.try_element_at(mod_map, x) if mod_map is not None else F.lit(None).cast("string")
-        return F.struct(x.alias("t"), F.coalesce(v, F.lit(0.0)).cast("double").alias("v"),
+        v = F.when(in_lex, lookup(x, lists.lexicon)) if lex_words else F.lit(None)
+        kind = lookup(x, lists.modifiers) if lists.modifiers else F.lit(None)
+        return F.struct(x.alias("t"), F.coalesce(v.cast("double"), F.lit(0.0)).alias("v"),
                         kind.cast("string").alias("kind"), in_lex.alias("lex"))
 
     return F.transform(toks, one)
