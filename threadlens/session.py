@@ -43,11 +43,16 @@ def create_session(master: str = "local[*]", app_name: str = "threadlens", shuff
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder; set a temporary one only in local mode."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    current = sc.getCheckpointDir() if sc is not None else None
+    current = current or spark.conf.get("spark.checkpoint.dir", None)
     if current:
         return current
-    if not sc.master.startswith("local"):
+    master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+    if not master.startswith("local") or sc is None:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="threadlens-ckpt-"))
     return sc.getCheckpointDir()
