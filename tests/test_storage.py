@@ -105,3 +105,18 @@ def test_written_datasets_equal_their_source(spark, data_root):
         path = os.path.join(_scratch(), "d")
         write_dataset(df, path, "csv")
         _same(df, read_dataset(spark, path, df.schema, "csv"))
+
+
+def test_reports_land_as_named_markdown_files(spark):
+    from threadlens.operators.reports import write_reports
+
+    lines = spark.createDataFrame(
+        [("alpha_report", 2, "second"), ("alpha_report", 1, "# Alpha"), ("beta", 1, "only line"),
+         ("alpha_report", 3, "")],
+        "report string, line_no int, line string",
+    )
+    out = os.path.join(_scratch(), "reports")
+    written = write_reports(lines, out)
+    assert [os.path.basename(p) for p in written] == ["alpha_report.md", "beta.md"]
+    with open(os.path.join(out, "alpha_report.md"), encoding="utf-8") as fh:
+        assert fh.read().split("\n")[:3] == ["# Alpha", "second", ""]
