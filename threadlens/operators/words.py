@@ -37,13 +37,6 @@ class WordListTooLarge(ValueError):
     """A word list exceeds the size that may be embedded in a plan."""
 
 
-def _collect_bounded(df: DataFrame, cols: list[str], max_entries: int, name: str) -> list[tuple]:
-    rows = df.select(*cols).limit(max_entries + 1).collect()
-    if len(rows) > max_entries:
-        raise WordListTooLarge(f"{name} holds more than {max_entries} entries")
-    return [tuple(r) for r in rows]
-
-
 @dataclass(frozen=True)
 class WordLists:
     """The word lists that text and sentiment jobs need, as plain values."""
@@ -69,23 +62,45 @@ class WordLists:
         modifiers: DataFrame | None = None,
         max_entries: int = MAX_LIST_ENTRIES,
     ) -> "WordLists":
-        def words(df, name):
-            if df is None:
-                return ()
-            return tuple(sorted({r[0] for r in _collect_bounded(df, ["word"], max_entries, name) if r[0] is not None}))
-
-        def pairs(df, value, name):
-            if df is None:
-                return {}
-            rows = _collect_bounded(df, ["word", value], max_entries, name)
-            return {w: v for w, v in sorted(rows) if w is not None and v is not None}
+        """Read the given lists in one Spark job, each bounded by ``max_entries``.
+
+        Every list is scanned with a limit of ``max_entries + 1`` rows, so the
+        job stays small however large a table is; a list that reaches the
+        limit raises ``WordListTooLarge``.
+        """
+        sources = {
+            "stopwords": (stopwords, None), "nouns": (nouns, None), "noun_exceptions": (exceptions, "lemma"),
+            "lexicon": (lexicon, "valence"), "modifiers": (modifiers, "kind"),
+        }
+        parts = [
+            df.select(F.lit(name).alias("list"), F.col("word"),
+                      (F.col(value).cast("string") if value else F.lit(None).cast("string")).alias("value"))
+            .limit(max_entries + 1)
+            for name, (df, value) in sources.items() if df is not None
+        ]
+        rows: dict[str, list] = {name: [] for name in sources}
+        if parts:
+            union = parts[0]
+            for part in parts[1:]:
+                union = union.unionByName(part)
+            for r in union.collect():
+                rows[r["list"]].append((r["word"], r["value"]))
+        for name, found in rows.items():
+            if len(found) > max_entries:
+                raise WordListTooLarge(f"{name} holds more than {max_entries} entries")
+
+        def words(name):
+            return tuple(sorted({w for w, _ in rows[name] if w is not None}))
+
+        def pairs(name, convert=str):
+            return {w: convert(v) for w, v in sorted(rows[name]) if w is not None and v is not None}
 
         return cls(
-            stopwords=words(stopwords, "stopwords"),
-            nouns=words(nouns, "nouns"),
-            exceptions=pairs(exceptions, "lemma", "noun_exceptions"),
-            lexicon={w: float(v) for w, v in pairs(lexicon, "valence", "lexicon").items()},
-            modifiers=pairs(modifiers, "kind", "modifiers"),
+            stopwords=words("stopwords"),
+            nouns=words("nouns"),
+            exceptions=pairs("noun_exceptions"),
+            lexicon=pairs("lexicon", float),
+            modifiers=pairs("modifiers"),
         )
 
 

@@ -16,8 +16,7 @@ from threadlens.functions.text import clean_text, combine_text
 from threadlens.operators.prepare import dedup_comments, dedup_posts
 from threadlens.operators.sentiment import score_comments, score_posts
 from threadlens.operators.taxonomy import assign_category
-from threadlens.operators.wordjoin import WordTables
-from threadlens.operators.words import WordLists, load_word_lists
+from threadlens.operators.words import load_word_lists
 from threadlens.sources.tables import read_table
 
 
@@ -39,24 +38,22 @@ class Inputs:
         return self.table("taxonomy")
 
     @cached_property
-    def sentiment_lists(self):
-        """Lexicon and modifiers, embedded when small enough, else as tables."""
-        return load_word_lists(lexicon=self.table("lexicon"), modifiers=self.table("modifiers"))
-
-    @cached_property
-    def token_lists(self):
-        """Stop words, nouns and irregular plurals, embedded when small enough, else as tables."""
+    def all_lists(self):
+        """Every word list, read in one job: embedded when small enough, else as tables."""
         return load_word_lists(
-            stopwords=self.table("stopwords"), nouns=self.table("nouns"), exceptions=self.table("noun_exceptions")
+            stopwords=self.table("stopwords"), nouns=self.table("nouns"), exceptions=self.table("noun_exceptions"),
+            lexicon=self.table("lexicon"), modifiers=self.table("modifiers"),
         )
 
-    @cached_property
-    def all_lists(self):
-        t, s = self.token_lists, self.sentiment_lists
-        if isinstance(t, WordLists) and isinstance(s, WordLists):
-            return WordLists(t.stopwords, t.nouns, t.exceptions, s.lexicon, s.modifiers)
-        return WordTables(self.table("stopwords"), self.table("nouns"), self.table("noun_exceptions"),
-                          self.table("lexicon"), self.table("modifiers"))
+    @property
+    def sentiment_lists(self):
+        """The lists the sentiment jobs read (lexicon and modifiers)."""
+        return self.all_lists
+
+    @property
+    def token_lists(self):
+        """The lists the token jobs read (stop words, nouns, irregular plurals)."""
+        return self.all_lists
 
     @cached_property
     def posts(self) -> DataFrame:
