@@ -159,3 +159,28 @@ def test_correlation_matrix_and_headline(spark, odd):
     pair = num[["total_length", "num_comments"]].dropna()
     assert h.length_comment_corr == pytest.approx(pair["total_length"].corr(pair["num_comments"]))
     assert h.subreddit_sentiment_var == pytest.approx(posts.groupby("subreddit")["sentiment_compound"].mean().var())
+
+
+def test_comment_response_time(spark, data_root):
+    from threadlens.operators.prepare import dedup_comments, dedup_posts
+    from threadlens.sources.tables import read_table
+
+    d = f"{data_root}/odd"
+    posts = dedup_posts(read_table(spark, d, "post_snapshots")).toPandas()
+    comments = dedup_comments(read_table(spark, d, "comment_snapshots")).toPandas()
+    j = comments.merge(posts[["id", "subreddit", "created_utc"]], left_on="post_id", right_on="id",
+                       suffixes=("", "_post"))
+    j["delay"] = j["created_utc"] - j["created_utc_post"]
+    got = {r.subreddit: r for r in metrics.comment_response_time(spark, d).collect()}
+    assert set(got) == set(j["subreddit_post"])
+    for sub, g in j.groupby("subreddit_post"):
+        r = got[sub]
+        assert r.comments == len(g) and r.early_comments == int((g["delay"] < 0).sum())
+        ok = np.sort(g.loc[g["delay"] >= 0, "delay"].to_numpy())
+        for q, v in ((0.5, r.median_seconds), (0.9, r.p90_seconds)):
+            if len(ok) == 0:
+                assert v is None
+                continue
+            target = math.ceil(q * len(ok))
+            ranks = [i + 1 for i, x in enumerate(ok) if x == v]
+            assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.001 * len(ok))

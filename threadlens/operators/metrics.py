@@ -202,3 +202,26 @@ def rolling_sentiment(posts: DataFrame, key: str = "category", days: int = 7) ->
         F.sum("_n").over(w).alias("posts_7d"),
         F.try_divide(F.sum("_sum").over(w), F.sum("_scored").over(w).cast("double")).alias("rolling_sentiment"),
     )
+
+
+def response_times(posts: DataFrame, comments: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per community of the post: seconds from a post's creation to its comments.
+
+    Comments join their post on ``post_id`` (megathreads are split by adaptive
+    skew handling), then one partial aggregate per community gives the count,
+    the share of comments dated before their post (clock or import errors,
+    left out of the quantiles) and approximate median and 90th percentile
+    delays (rank error 1 / ``accuracy``).
+    """
+    p = posts.select(F.col("id").alias("_pid"), F.col("subreddit").alias("_post_subreddit"),
+                     F.col("created_utc").alias("_post_utc"))
+    joined = comments.join(p, comments["post_id"] == p["_pid"], "inner")
+    delay = F.col("created_utc") - F.col("_post_utc")
+    staged = joined.select(F.col("_post_subreddit").alias("subreddit"), delay.alias("delay"))
+    on_time = F.when(F.col("delay") >= 0, F.col("delay"))
+    return staged.groupBy("subreddit").agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.count_if(F.col("delay") < 0).alias("early_comments"),
+        F.percentile_approx(on_time, 0.5, accuracy).alias("median_seconds"),
+        F.percentile_approx(on_time, 0.9, accuracy).alias("p90_seconds"),
+    )

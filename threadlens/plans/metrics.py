@@ -52,6 +52,12 @@ def community_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.community_daily_activity(inp.scored_posts(categorized=False), comment_features_of(inp))
 
 
+def comment_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per post community: comments, comments dated before their post, median and p90 delay."""
+    inp = Inputs(spark, data_dir)
+    return metrics.response_times(inp.posts, inp.comments)
+
+
 def rolling_category_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category and posting day: posts and mean sentiment over the last seven days."""
     return metrics.rolling_sentiment(Inputs(spark, data_dir).scored_posts(), "category", 7).select(
