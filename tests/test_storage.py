@@ -120,3 +120,20 @@ def test_reports_land_as_named_markdown_files(spark):
     assert [os.path.basename(p) for p in written] == ["alpha_report.md", "beta.md"]
     with open(os.path.join(out, "alpha_report.md"), encoding="utf-8") as fh:
         assert fh.read().split("\n")[:3] == ["# Alpha", "second", ""]
+
+
+def test_collection_keeps_every_fetch_and_comment(spark, data_root):
+    from threadlens.operators.words import load_word_lists
+    from threadlens.plans.jobs import run_collection
+    from threadlens.sources.dumps import flatten_comments
+
+    d = f"{data_root}/odd"
+    raw = read_table(spark, d, "post_dumps")
+    names = ("stopwords", "nouns", "noun_exceptions", "lexicon", "modifiers")
+    lists = load_word_lists(*[read_table(spark, d, n) for n in names])
+    counts = run_collection(spark, raw, read_table(spark, d, "taxonomy"), lists, _scratch())
+    got = {(r.kind, r.listing): r.rows for r in counts.collect()}
+    for r in raw.groupBy("listing").count().collect():
+        assert got[("posts", r.listing)] == r["count"]
+    for r in flatten_comments(raw).groupBy("listing").count().collect():
+        assert got[("comments", r.listing)] == r["count"]
