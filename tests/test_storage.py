@@ -137,3 +137,23 @@ def test_collection_keeps_every_fetch_and_comment(spark, data_root):
         assert got[("posts", r.listing)] == r["count"]
     for r in flatten_comments(raw).groupBy("listing").count().collect():
         assert got[("comments", r.listing)] == r["count"]
+
+
+def test_analysis_outputs_are_consistent(spark, data_root):
+    import glob
+
+    from threadlens.plans.inputs import Inputs
+    from threadlens.plans.jobs import run_analysis
+
+    d = f"{data_root}/odd"
+    out = _scratch()
+    got = {r.output: r.rows for r in run_analysis(spark, Inputs(spark, d), out, "2024-04-01 00:00:00").collect()}
+    posts = dedup_posts(read_table(spark, d, "post_snapshots")).count()
+    comments = dedup_comments(read_table(spark, d, "comment_snapshots")).count()
+    assert got["combined_posts"] == got["clean_posts"] == got["sentiment"] == posts
+    assert got["combined_comments"] == got["clean_comments"] == comments
+    daily = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(
+        os.path.join(out, "datasets", "daily_category"))
+    assert daily.agg(F.sum(F.col("post_count").cast("long"))).first()[0] == posts
+    names = sorted(os.path.basename(p) for p in glob.glob(os.path.join(out, "reports", "*.md")))
+    assert "analysis_summary.md" in names and len(names) >= 2
