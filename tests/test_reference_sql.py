@@ -43,6 +43,16 @@ CASES = {
     "sanitize_titles": (text.sanitize_titles, text.SANITIZE_TITLES_SQL),
     "text_complexity": (text.text_complexity, text.TEXT_COMPLEXITY_SQL),
     "lexicon_coverage": (sentiment.lexicon_coverage, sentiment.LEXICON_COVERAGE_SQL),
+    "score_post_sentiment": (sentiment.score_post_sentiment, sentiment.SCORE_POST_SENTIMENT_SQL),
+    "score_comment_sentiment": (sentiment.score_comment_sentiment, sentiment.SCORE_COMMENT_SENTIMENT_SQL),
+    "sentiment_distribution": (sentiment.sentiment_distribution, sentiment.SENTIMENT_DISTRIBUTION_SQL),
+    "category_sentiment": (sentiment.category_sentiment, sentiment.CATEGORY_SENTIMENT_SQL),
+    "sentiment_crosstab": (sentiment.sentiment_crosstab, sentiment.SENTIMENT_CROSSTAB_SQL),
+    "comment_sentiment_rollup": (sentiment.comment_sentiment_rollup, sentiment.COMMENT_SENTIMENT_ROLLUP_SQL),
+    "daily_activity_by_subreddit": (activity.daily_activity_by_subreddit, activity.DAILY_ACTIVITY_BY_SUBREDDIT_SQL),
+    "daily_activity_by_category": (activity.daily_activity_by_category, activity.DAILY_ACTIVITY_BY_CATEGORY_SQL),
+    "community_daily_activity": (metrics.community_daily_activity, metrics.COMMUNITY_DAILY_ACTIVITY_SQL),
+    "rolling_category_sentiment": (metrics.rolling_category_sentiment, metrics.ROLLING_CATEGORY_SENTIMENT_SQL),
 }
 
 

@@ -15,6 +15,7 @@ from threadlens.plans.inputs import Inputs
 from threadlens.plans.reference_views import (
     POSTS_COMMENTS_WITH,
     POSTS_WITH,
+    SCORED_WITH,
     TIMESTAMP_SQL,
     USABLE_TIME_SQL,
     UTC_DATE_SQL,
@@ -259,3 +260,15 @@ SELECT id, subreddit, tax_category AS category, category_pos, subreddit_pos FROM
 ATTACH_POST_CONTEXT_SQL = POSTS_COMMENTS_WITH + """
 SELECT c.id, c.post_id, p.subreddit, p.category FROM dedup_comments c JOIN categorized p ON c.post_id = p.id
 """
+
+DAILY_ACTIVITY_BY_SUBREDDIT_SQL = SCORED_WITH + f"""
+SELECT {UTC_DATE_SQL} AS date, subreddit, count(*) AS post_count, avg(score) AS score,
+       avg(sentiment_compound) AS sentiment_compound, avg(num_comments) AS num_comments
+FROM scored_posts GROUP BY ALL
+"""
+
+DAILY_ACTIVITY_BY_CATEGORY_SQL = SCORED_WITH + f"""
+SELECT {UTC_DATE_SQL} AS date, category, count(*) AS post_count, avg(score) AS score,
+       avg(sentiment_compound) AS sentiment_compound, avg(num_comments) AS num_comments
+FROM scored_posts GROUP BY ALL
+"""

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.operators import features, metrics, prepare
 from threadlens.plans.inputs import Inputs
-from threadlens.plans.reference_views import POSTS_COMMENTS_WITH, POSTS_WITH, USABLE_TIME_SQL
+from threadlens.plans.reference_views import (
+    POSTS_COMMENTS_WITH,
+    POSTS_WITH,
+    SCORED_WITH,
+    USABLE_TIME_SQL,
+    UTC_DATE_SQL,
+)
 from threadlens.plans.sentiment import comment_features_of
 
 
@@ -111,3 +117,25 @@ SELECT author, count(*) FILTER (WHERE is_post) AS posts, count(*) FILTER (WHERE
        count(DISTINCT subreddit) AS subreddits
 FROM rows WHERE author IS NOT NULL AND author <> '[deleted]' GROUP BY author
 """
+
+COMMUNITY_DAILY_ACTIVITY_SQL = SCORED_WITH + f"""
+, rows AS (
+  SELECT {UTC_DATE_SQL} AS date, lower(subreddit) AS community, sentiment_compound AS c, true AS is_post
+  FROM scored_posts
+  UNION ALL
+  SELECT {UTC_DATE_SQL}, lower(subreddit), sentiment_compound, false FROM scored_comments
+)
+SELECT date, community, count(*) FILTER (WHERE is_post) AS posts, count(*) FILTER (WHERE NOT is_post) AS comments,
+       avg(c) FILTER (WHERE is_post) AS avg_post_sentiment, avg(c) FILTER (WHERE NOT is_post) AS avg_comment_sentiment
+FROM rows GROUP BY date, community
+"""
+
+ROLLING_CATEGORY_SENTIMENT_SQL = SCORED_WITH + f"""
+, daily AS (
+  SELECT category, {UTC_DATE_SQL} AS date, count(*) AS n, sum(sentiment_compound) AS s
+  FROM scored_posts GROUP BY ALL
+)
+SELECT a.category, a.date, sum(b.n) AS posts_7d, sum(b.s) / sum(b.n) AS rolling_sentiment
+FROM daily a JOIN daily b ON a.category = b.category AND b.date BETWEEN a.date - 6 AND a.date
+GROUP BY a.category, a.date
+"""

@@ -78,3 +78,80 @@ def word_count_sql(expr: str) -> str:
 def ascii_sql(expr: str) -> str:
     """DuckDB expression replacing each code point above U+007F by '?'."""
     return rf"regexp_replace({expr}, '[^\x00-\x7F]', '?', 'g')"
+
+
+WORD_LIST_CTE = """
+wl AS (
+  SELECT (SELECT map_from_entries(list(struct_pack(k := word, v := valence))) FROM lexicon) AS lexmap,
+         (SELECT map_from_entries(list(struct_pack(k := word, v := kind))) FROM modifiers) AS modmap
+)"""
+
+
+def _d(x: float) -> str:
+    return f"CAST({x} AS DOUBLE)"
+
+
+def _valence_sql() -> str:
+    scales = "[" + ", ".join(_d(c) for c in (1.0, 0.95, 0.9)) + "]"
+    prev = "_toks[i - k]"
+    shift = f"{_d(0.293)} * {scales}[k] * sign(v)"
+    adjusted = (f"(v + CASE modmap[{prev}] WHEN 'booster' THEN {shift} "
+                f"WHEN 'dampener' THEN -({shift}) ELSE {_d(0.0)} END)")
+    step = (f"CASE WHEN v <> 0 AND i - k >= 1 AND lexmap[{prev}] IS NULL THEN "
+            f"CASE WHEN modmap[{prev}] = 'negator' THEN {adjusted} * {_d(-0.74)} ELSE {adjusted} END ELSE v END")
+    base = f"coalesce(lexmap[x], {_d(0.0)})"
+    mult = (f"CASE WHEN _but IS NULL OR _but = 0 THEN {_d(1.0)} WHEN i < _but THEN {_d(0.5)} "
+            f"WHEN i > _but THEN {_d(1.5)} ELSE {_d(1.0)} END")
+    return f"list_transform(_toks, lambda x, i: list_reduce([1, 2, 3], lambda v, k: {step}, {base}) * {mult})"
+
+
+def scored_ctes(name: str, source: str, text_expr: str) -> str:
+    """CTEs ``<name>`` adding ``sentiment_*`` columns scoring ``text_expr`` of ``source`` rows."""
+    zero = _d(0.0)
+    return f"""
+{name}_t AS (
+  SELECT src.*, list_filter(string_split({text_expr}, ' '), lambda x: length(x) > 1) AS _toks
+  FROM {source} src
+),
+{name}_v AS (
+  SELECT t.*, {_valence_sql()} AS _sv
+  FROM (SELECT *, list_position(_toks, 'but') AS _but FROM {name}_t) t, wl
+),
+{name}_s AS (
+  SELECT * EXCLUDE (_toks, _but, _sv),
+         list_reduce(_sv, lambda a, x: a + x, {zero}) AS _s,
+         list_reduce(list_filter(_sv, lambda x: x > 0), lambda a, x: a + x + 1, {zero}) AS _p,
+         list_reduce(list_filter(_sv, lambda x: x < 0), lambda a, x: a + 1 - x, {zero}) AS _n,
+         CAST(len(list_filter(_sv, lambda x: x = 0)) AS DOUBLE) AS _z
+  FROM {name}_v
+),
+{name} AS (
+  SELECT * EXCLUDE (_s, _p, _n, _z, _c),
+         _c AS sentiment_compound,
+         CASE WHEN _p + _n + _z > 0 THEN round(_p / (_p + _n + _z), 3) ELSE {zero} END AS sentiment_pos,
+         CASE WHEN _p + _n + _z > 0 THEN round(_n / (_p + _n + _z), 3) ELSE {zero} END AS sentiment_neg,
+         CASE WHEN _p + _n + _z > 0 THEN round(_z / (_p + _n + _z), 3) ELSE {zero} END AS sentiment_neu,
+         CASE WHEN _c >= 0.05 THEN 'positive' WHEN _c <= -0.05 THEN 'negative' ELSE 'neutral' END
+           AS sentiment_category
+  FROM (SELECT *, round(_s / sqrt(_s * _s + 15), 4) AS _c FROM {name}_s)
+)"""
+
+
+SCORED_WITH = (
+    f"WITH {DEDUP_POSTS_CTE},{DEDUP_COMMENTS_CTE},{TAXONOMY_KEYS_CTE},{CATEGORIZED_POSTS_CTE},{WORD_LIST_CTE},"
+    + scored_ctes("scored_posts", "categorized", clean_sql("title") + " || ' ' || " + clean_sql("selftext"))
+    + ","
+    + "\ncleaned_comments AS (SELECT *, " + clean_sql("body") + " AS clean_body FROM dedup_comments),"
+    + scored_ctes("scored_all_comments", "cleaned_comments", "clean_body")
+    + """,
+scored_comments AS (
+  SELECT * REPLACE (
+    CASE WHEN clean_body = '' THEN NULL ELSE sentiment_compound END AS sentiment_compound,
+    CASE WHEN clean_body = '' THEN NULL ELSE sentiment_pos END AS sentiment_pos,
+    CASE WHEN clean_body = '' THEN NULL ELSE sentiment_neg END AS sentiment_neg,
+    CASE WHEN clean_body = '' THEN NULL ELSE sentiment_neu END AS sentiment_neu,
+    CASE WHEN clean_body = '' THEN NULL ELSE sentiment_category END AS sentiment_category)
+  FROM scored_all_comments
+)
+"""
+)

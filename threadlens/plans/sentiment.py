@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from threadlens.functions import text as T
 from threadlens.operators import features, stats
 from threadlens.operators.sentiment import SENTIMENT_COLUMNS, with_lexicon_hits
-from threadlens.plans.reference_views import DEDUP_COMMENTS_CTE, clean_sql
+from threadlens.plans.reference_views import DEDUP_COMMENTS_CTE, SCORED_WITH, clean_sql
 from threadlens.plans.inputs import Inputs
 
 
@@ -125,3 +125,44 @@ SELECT per.subreddit, per.comments, coalesce(scored.tokens, 0) AS tokens,
        CAST(scored.lexicon_tokens AS DOUBLE) / nullif(scored.tokens, 0) AS coverage
 FROM per LEFT JOIN scored ON per.subreddit = scored.subreddit
 """
+
+SCORE_POST_SENTIMENT_SQL = SCORED_WITH + """
+SELECT id, sentiment_compound, sentiment_pos, sentiment_neg, sentiment_neu, sentiment_category FROM scored_posts
+"""
+
+SCORE_COMMENT_SENTIMENT_SQL = SCORED_WITH + """
+SELECT id, sentiment_compound, sentiment_pos, sentiment_neg, sentiment_neu, sentiment_category FROM scored_comments
+"""
+
+SENTIMENT_DISTRIBUTION_SQL = SCORED_WITH + """
+SELECT sentiment_category, count(*) AS posts, 100.0 * count(*) / (SELECT count(*) FROM scored_posts) AS percentage
+FROM scored_posts WHERE sentiment_category IS NOT NULL GROUP BY sentiment_category
+"""
+
+CATEGORY_SENTIMENT_SQL = SCORED_WITH + """
+SELECT category, sentiment_category, count(*) AS posts,
+       100.0 * count(*) / sum(count(*)) OVER (PARTITION BY category) AS percentage
+FROM scored_posts WHERE category IN (SELECT category FROM taxonomy)
+GROUP BY category, sentiment_category
+"""
+
+SENTIMENT_CROSSTAB_SQL = SCORED_WITH + """
+SELECT category,
+       count(*) FILTER (WHERE sentiment_category = 'negative') / count(*) AS negative,
+       count(*) FILTER (WHERE sentiment_category = 'neutral') / count(*) AS neutral,
+       count(*) FILTER (WHERE sentiment_category = 'positive') / count(*) AS positive
+FROM scored_posts WHERE sentiment_category IS NOT NULL GROUP BY category
+"""
+
+COMMENT_SENTIMENT_ROLLUP_SQL = SCORED_WITH + """
+, per_post AS (
+  SELECT post_id, count(*) AS n, avg(coalesce(sentiment_compound, 0)) AS avg_sentiment,
+         count(*) FILTER (WHERE sentiment_category = 'positive') AS pos,
+         count(*) FILTER (WHERE sentiment_category = 'negative') AS neg
+  FROM scored_comments GROUP BY post_id
+)
+SELECT p.id, coalesce(c.n, 0) AS comments, coalesce(c.avg_sentiment, 0.0) AS avg_sentiment,
+       coalesce(100.0 * c.pos / c.n, 0.0) AS pos_percentage, coalesce(100.0 * c.neg / c.n, 0.0) AS neg_percentage,
+       coalesce(100.0 * (c.n - c.pos - c.neg) / c.n, 0.0) AS neu_percentage
+FROM dedup_posts p LEFT JOIN per_post c ON p.id = c.post_id
+"""
