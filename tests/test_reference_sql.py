@@ -53,6 +53,9 @@ CASES = {
     "daily_activity_by_category": (activity.daily_activity_by_category, activity.DAILY_ACTIVITY_BY_CATEGORY_SQL),
     "community_daily_activity": (metrics.community_daily_activity, metrics.COMMUNITY_DAILY_ACTIVITY_SQL),
     "rolling_category_sentiment": (metrics.rolling_category_sentiment, metrics.ROLLING_CATEGORY_SENTIMENT_SQL),
+    "headline_metrics": (metrics.headline_metrics, metrics.HEADLINE_METRICS_SQL),
+    "correlation_matrix": (metrics.correlation_matrix, metrics.CORRELATION_MATRIX_SQL),
+    "evaluate_sentiment": (labels.evaluate_sentiment, labels.EVALUATE_SENTIMENT_SQL),
 }
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from threadlens.operators import classifier, labels, words
 from threadlens.plans.inputs import Inputs
+from threadlens.plans.reference_views import SCORED_WITH
 
 
 def label_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +68,30 @@ SELECT i.item_id, CAST(coalesce(t.votes, 0) AS BIGINT) AS votes,
        CASE WHEN t.ties = 1 THEN t.lab END AS consensus, t.k / t.votes AS agreement
 FROM (SELECT DISTINCT item_id FROM hand_labels) i LEFT JOIN (SELECT * FROM r WHERE rn = 1) t USING (item_id)
 """
+
+EVALUATE_SENTIMENT_SQL = SCORED_WITH + ", consensus AS (\n" + LABEL_CONSENSUS_SQL.strip().replace(
+    "WITH v AS", "WITH v AS", 1) + "\n)" + """
+, predictions AS (
+  SELECT id AS item_id, subreddit, sentiment_category AS predicted FROM scored_posts
+  UNION ALL
+  SELECT id, subreddit, sentiment_category FROM scored_comments WHERE sentiment_category IS NOT NULL
+), rows AS (
+  SELECT p.subreddit AS grp, p.predicted, c.consensus AS actual
+  FROM predictions p JOIN consensus c ON p.item_id = c.item_id WHERE c.consensus IS NOT NULL
+  UNION ALL
+  SELECT 'ALL', p.predicted, c.consensus
+  FROM predictions p JOIN consensus c ON p.item_id = c.item_id WHERE c.consensus IS NOT NULL
+), per_label AS (
+  SELECT grp, lab,
+         count(*) FILTER (WHERE predicted = lab AND actual = lab) AS tp,
+         count(*) FILTER (WHERE predicted = lab AND actual <> lab) AS fp,
+         count(*) FILTER (WHERE predicted <> lab AND actual = lab) AS fn
+  FROM rows, (VALUES ('positive'), ('negative'), ('neutral')) l(lab) GROUP BY grp, lab
+)
+SELECT 'lexicon' AS model, r.grp, r.items, r.accuracy, f.macro_f1 FROM (
+  SELECT grp, count(*) AS items, avg(CASE WHEN predicted = actual THEN 1.0 ELSE 0.0 END) AS accuracy
+  FROM rows GROUP BY grp) r
+JOIN (
+  SELECT grp, avg(2.0 * tp / (2 * tp + fp + fn)) FILTER (WHERE 2 * tp + fp + fn > 0) AS macro_f1
+  FROM per_label GROUP BY grp) f ON r.grp = f.grp
+"""

@@ -12,6 +12,8 @@ from threadlens.plans.reference_views import (
     SCORED_WITH,
     USABLE_TIME_SQL,
     UTC_DATE_SQL,
+    clean_sql,
+    word_count_sql,
 )
 from threadlens.plans.sentiment import comment_features_of
 
@@ -139,3 +141,34 @@ SELECT a.category, a.date, sum(b.n) AS posts_7d, sum(b.s) / sum(b.n) AS rolling_
 FROM daily a JOIN daily b ON a.category = b.category AND b.date BETWEEN a.date - 6 AND a.date
 GROUP BY a.category, a.date
 """
+
+_FEATURE_SQL = {
+    "score": "CAST(score AS DOUBLE)",
+    "num_comments": "CAST(num_comments AS DOUBLE)",
+    "upvote_ratio": "CASE WHEN isnan(upvote_ratio) THEN NULL ELSE upvote_ratio END",
+    "title_length": f"CAST({word_count_sql('title')} AS DOUBLE)",
+    "selftext_length": f"CAST({word_count_sql('selftext')} AS DOUBLE)",
+    "total_length": "CAST(" + word_count_sql(clean_sql("title") + " || ' ' || " + clean_sql("selftext")) + " AS DOUBLE)",
+    "sentiment_compound": "sentiment_compound",
+}
+
+FEATURED_POSTS_SQL = SCORED_WITH + ", featured AS (SELECT " + ", ".join(
+    f"{expr} AS {name}" for name, expr in _FEATURE_SQL.items()) + ", sentiment_category, subreddit FROM scored_posts)\n"
+
+HEADLINE_METRICS_SQL = FEATURED_POSTS_SQL + """
+, per_community AS (SELECT avg(sentiment_compound) AS m FROM featured GROUP BY subreddit)
+SELECT (SELECT avg(sentiment_compound) FROM featured) AS mean_sentiment,
+       (SELECT avg(num_comments) FROM featured) AS mean_comments,
+       (SELECT count(*) FILTER (WHERE sentiment_category = 'negative') / count(sentiment_category) FROM featured)
+         AS negative_share,
+       (SELECT CASE WHEN isnan(corr(total_length, num_comments)) THEN NULL
+                    ELSE corr(total_length, num_comments) END FROM featured) AS length_comment_corr,
+       (SELECT var_samp(m) FROM per_community) AS subreddit_sentiment_var
+"""
+
+CORRELATION_MATRIX_SQL = FEATURED_POSTS_SQL + ", pairs AS (\n" + "\n  UNION ALL\n".join(
+    f"  SELECT '{a}' AS col_x, '{b}' AS col_y, count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS n, "
+    f"CASE WHEN '{a}' = '{b}' THEN CASE WHEN var_pop({a}) > 0 THEN 1.0 END "
+    f"WHEN isnan(corr({a}, {b})) THEN NULL ELSE corr({a}, {b}) END AS r FROM featured"
+    for a in _FEATURE_SQL for b in _FEATURE_SQL
+) + "\n)\nSELECT col_x, col_y, n, CASE WHEN n >= 2 THEN r END AS r FROM pairs\n"
