@@ -56,6 +56,12 @@ CASES = {
     "headline_metrics": (metrics.headline_metrics, metrics.HEADLINE_METRICS_SQL),
     "correlation_matrix": (metrics.correlation_matrix, metrics.CORRELATION_MATRIX_SQL),
     "evaluate_sentiment": (labels.evaluate_sentiment, labels.EVALUATE_SENTIMENT_SQL),
+    "tokenize_comments": (text.tokenize_comments, text.TOKENIZE_COMMENTS_SQL),
+    "lemmatize_vocabulary": (text.lemmatize_vocabulary, text.LEMMATIZE_VOCABULARY_SQL),
+    "preprocess_comments": (text.preprocess_comments, text.PREPROCESS_COMMENTS_SQL),
+    "preprocess_posts": (text.preprocess_posts, text.PREPROCESS_POSTS_SQL),
+    "post_keywords": (text.post_keywords, text.POST_KEYWORDS_SQL),
+    "top_keywords_by_subreddit": (ranking.top_keywords_by_subreddit, ranking.TOP_KEYWORDS_BY_SUBREDDIT_SQL),
 }
 
 

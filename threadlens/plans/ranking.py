@@ -10,7 +10,15 @@ from threadlens.operators import keywords, listings, stats, taxonomy, words
 from threadlens.operators.joins import broadcast_if_small
 from threadlens.operators.ranking import top_k
 from threadlens.plans.inputs import Inputs
-from threadlens.plans.reference_views import POSTS_COMMENTS_WITH, POSTS_WITH, ascii_sql
+from threadlens.plans.reference_views import (
+    POSTS_COMMENTS_WITH,
+    POSTS_WITH,
+    TOKEN_LIST_CTE,
+    ascii_sql,
+    clean_sql,
+    keywords_sql,
+    processed_sql,
+)
 from threadlens.session import new_work_dir
 from threadlens.sources.datasets import read_dataset, write_dataset
 
@@ -143,3 +151,21 @@ SELECT tax_category AS category, subreddit, id, {ascii_sql('title')} AS title_as
   SELECT *, row_number() OVER (PARTITION BY subreddit ORDER BY score DESC NULLS LAST, id) AS rank
   FROM configured) WHERE rank <= 3
 """
+
+TOP_KEYWORDS_BY_SUBREDDIT_SQL = POSTS_WITH + f""", {TOKEN_LIST_CTE.strip()},
+prepared AS (
+  SELECT c.tax_category AS category, c.subreddit,
+         {processed_sql(clean_sql(clean_sql('title') + " || ' ' || " + clean_sql('selftext')))} AS toks
+  FROM configured c, tl
+), keyed AS (
+  SELECT category, subreddit, {keywords_sql('toks')} AS top_keywords FROM prepared
+), counts AS (
+  SELECT category, subreddit, unnest(string_split(top_keywords, ', ')) AS keyword
+  FROM keyed WHERE top_keywords IS NOT NULL
+)
+SELECT category, subreddit, keyword, posts, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT category, subreddit, keyword, count(*) AS posts,
+         row_number() OVER (PARTITION BY category, subreddit ORDER BY count(*) DESC, keyword) AS rank
+  FROM counts GROUP BY category, subreddit, keyword
+) WHERE rank <= 10
+"""

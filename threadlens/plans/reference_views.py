@@ -155,3 +155,46 @@ scored_comments AS (
 )
 """
 )
+
+
+TOKEN_LIST_CTE = """
+tl AS (
+  SELECT (SELECT coalesce(list(word), []) FROM stopwords) AS sw,
+         (SELECT coalesce(list(word), []) FROM nouns) AS nn,
+         (SELECT map_from_entries(list(struct_pack(k := word, v := lemma))) FROM noun_exceptions) AS exc
+)"""
+
+_SPLIT_WORDS = "('cannot', 'gimme', 'gonna', 'gotta', 'lemme', 'wanna')"
+_REWRITES = (("s", ""), ("ses", "s"), ("ves", "f"), ("xes", "x"), ("zes", "z"),
+             ("ches", "ch"), ("shes", "sh"), ("men", "man"), ("ies", "y"))
+
+
+def tokens_sql(text: str) -> str:
+    """DuckDB expression: words of cleaned ``text`` without stop words (needs ``tl``)."""
+    pieces = f"list_filter(string_split({text}, ' '), lambda p: p <> '')"
+    split = (f"flatten(list_transform({pieces}, lambda p: CASE WHEN p IN {_SPLIT_WORDS} "
+             f"THEN [p[1:3], p[4:]] ELSE [p] END))")
+    return f"list_filter({split}, lambda w: length(w) > 2 AND NOT list_contains(sw, w))"
+
+
+def lemma_sql(w: str) -> str:
+    """DuckDB expression: singular noun form of word ``w`` (needs ``tl``)."""
+    rewrites = ", ".join(
+        f"CASE WHEN ends_with({w}, '{s}') THEN {w}[1:length({w}) - {len(s)}] || '{r}' END" for s, r in _REWRITES)
+    cands = f"CASE WHEN exc[{w}] IS NOT NULL THEN [{w}, exc[{w}]] ELSE [{w}, {rewrites}] END"
+    kept = f"list_filter({cands}, lambda c: c IS NOT NULL AND list_contains(nn, c))"
+    shortest = f"list_reduce({kept}, lambda a, c: CASE WHEN length(c) < length(a) THEN c ELSE a END)"
+    return f"CASE WHEN len({kept}) = 0 THEN {w} ELSE {shortest} END"
+
+
+def processed_sql(text: str) -> str:
+    """DuckDB expression: processed word list of cleaned ``text`` (needs ``tl``)."""
+    return f"list_transform({tokens_sql(text)}, lambda w: {lemma_sql('w')})"
+
+
+def keywords_sql(toks: str) -> str:
+    """DuckDB expression: five commonest tokens joined by ', ', first occurrence on ties."""
+    counted = (f"list_transform(list_distinct({toks}), lambda w: struct_pack(neg := -len(list_filter({toks}, "
+               f"lambda x: x = w)), f := list_position({toks}, w), w := w))")
+    top = f"list_transform(list_slice(list_sort({counted}), 1, 5), lambda s: s.w)"
+    return f"CASE WHEN len({toks}) = 0 THEN NULL ELSE array_to_string({top}, ', ') END"

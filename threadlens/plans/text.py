@@ -10,13 +10,19 @@ from threadlens.operators import features, keywords, wordjoin, words
 from threadlens.operators.wordjoin import WordTables
 from threadlens.plans.inputs import Inputs
 from threadlens.plans.reference_views import (
+    POSTS_COMMENTS_WITH,
     POSTS_WITH,
+    TOKEN_LIST_CTE,
     UTC_DATE_SQL,
     UTC_HOUR_SQL,
     WEEKDAY_NAME_SQL,
     WEEKDAY_POS_SQL,
     ascii_sql,
     clean_sql,
+    keywords_sql,
+    lemma_sql,
+    processed_sql,
+    tokens_sql,
     word_count_sql,
 )
 
@@ -154,3 +160,33 @@ SELECT id, words, CASE WHEN words > 0 THEN chars ELSE 0 END AS chars,
        CASE WHEN words > 0 THEN 4.71 * chars / words + 0.5 * words / greatest(runs, 1) - 21.43 END AS ari
 FROM m
 """
+
+TOKENIZE_COMMENTS_SQL = f"""
+WITH {TOKEN_LIST_CTE.strip()}
+SELECT id, listing, {tokens_sql(clean_sql('body'))} AS tokens FROM comment_snapshots, tl
+QUALIFY row_number() OVER (PARTITION BY id, listing) = 1
+"""
+
+LEMMATIZE_VOCABULARY_SQL = f"""
+WITH {TOKEN_LIST_CTE.strip()},
+vocab AS (SELECT DISTINCT unnest({tokens_sql(clean_sql('body'))}) AS word FROM comment_snapshots, tl)
+SELECT word, {lemma_sql('word')} AS lemma FROM vocab, tl
+"""
+
+PREPROCESS_COMMENTS_SQL = POSTS_COMMENTS_WITH + f""", {TOKEN_LIST_CTE.strip()}
+SELECT id, {clean_sql('body')} AS clean_body, {processed_sql(clean_sql('body'))} AS processed_tokens
+FROM dedup_comments, tl
+"""
+
+_FULL_CLEAN = clean_sql("title") + " || ' ' || " + clean_sql("selftext")
+
+PREPROCESS_POSTS_SQL = POSTS_WITH + f""", {TOKEN_LIST_CTE.strip()}
+SELECT id, {clean_sql('title')} AS clean_title, {clean_sql('selftext')} AS clean_selftext,
+       {_FULL_CLEAN} AS full_clean_text, {processed_sql(clean_sql(_FULL_CLEAN))} AS processed_tokens
+FROM dedup_posts, tl
+"""
+
+POST_KEYWORDS_SQL = POSTS_WITH + f""", {TOKEN_LIST_CTE.strip()},
+prepared AS (SELECT id, subreddit, {processed_sql(clean_sql(_FULL_CLEAN))} AS toks FROM dedup_posts, tl)
+SELECT id, {keywords_sql('toks')} AS top_keywords FROM prepared
+"""
