@@ -2,7 +2,7 @@
 
 import pytest
 
-from threadlens.plans import activity, labels, metrics, ranking, sentiment, text
+from threadlens.plans import activity, labels, metrics, ranking, sentiment, storage, streams, text
 from tests.helpers import assert_same_rows
 
 CASES = {
@@ -62,6 +62,16 @@ CASES = {
     "preprocess_posts": (text.preprocess_posts, text.PREPROCESS_POSTS_SQL),
     "post_keywords": (text.post_keywords, text.POST_KEYWORDS_SQL),
     "top_keywords_by_subreddit": (ranking.top_keywords_by_subreddit, ranking.TOP_KEYWORDS_BY_SUBREDDIT_SQL),
+    "upsert_combined_posts": (storage.upsert_combined_posts, storage.UPSERT_COMBINED_POSTS_SQL),
+    "upsert_combined_comments": (storage.upsert_combined_comments, storage.UPSERT_COMBINED_COMMENTS_SQL),
+    "ingest_post_dumps": (storage.ingest_post_dumps, storage.INGEST_POST_DUMPS_SQL),
+    "flatten_dump_comments": (storage.flatten_dump_comments, storage.FLATTEN_DUMP_COMMENTS_SQL),
+    "write_listing_snapshots": (storage.write_listing_snapshots, storage.WRITE_LISTING_SNAPSHOTS_SQL),
+    "clean_posts_dataset": (storage.clean_posts_dataset, storage.CLEAN_POSTS_DATASET_SQL),
+    "clean_comments_dataset": (storage.clean_comments_dataset, storage.CLEAN_COMMENTS_DATASET_SQL),
+    "export_by_category": (storage.export_by_category, storage.EXPORT_BY_CATEGORY_SQL),
+    "stream_dump_ingest": (streams.stream_dump_ingest, streams.STREAM_DUMP_INGEST_SQL),
+    "stream_comment_activity": (streams.stream_comment_activity, streams.STREAM_COMMENT_ACTIVITY_SQL),
 }
 
 

@@ -18,7 +18,9 @@ from threadlens.functions.text import category_slug, combine_text
 from threadlens.operators import features, prepare, stats
 from threadlens.operators.joins import broadcast_if_small
 from threadlens.plans import sentiment as sentiment_plans
+from threadlens.plans.activity import DEDUP_COMMENTS_SQL, DEDUP_POSTS_SQL
 from threadlens.plans.inputs import Inputs
+from threadlens.plans.reference_views import POSTS_COMMENTS_WITH, POSTS_WITH, clean_sql
 from threadlens.session import new_work_dir
 from threadlens.sources import dumps
 from threadlens.sources.datasets import read_dataset, write_dataset
@@ -207,3 +209,40 @@ def upsert_combined_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     snaps = Inputs(spark, data_dir).table("comment_snapshots")
     table = combined_comments_table(spark, new_work_dir(spark, "combined_comments"))
     return merge_listing_batches(table, snaps, sorted(_listings(snaps), reverse=True))
+
+
+# DuckDB reference SQL for the jobs above whose stored result is fully determined.
+UPSERT_COMBINED_POSTS_SQL = DEDUP_POSTS_SQL
+
+UPSERT_COMBINED_COMMENTS_SQL = DEDUP_COMMENTS_SQL
+
+INGEST_POST_DUMPS_SQL = "SELECT * EXCLUDE (top_comments) FROM post_dumps"
+
+FLATTEN_DUMP_COMMENTS_SQL = """
+SELECT listing, id AS post_id, CAST(pos AS INTEGER) AS position, c.id AS id, c.body AS body, c.score AS score,
+       c.created_utc AS created_utc, c.author AS author, subreddit, category
+FROM (SELECT listing, id, subreddit, category, unnest(top_comments) AS c,
+             unnest(generate_series(1, len(top_comments))) AS pos
+      FROM post_dumps WHERE top_comments IS NOT NULL AND len(top_comments) > 0)
+WHERE c IS NOT NULL
+"""
+
+WRITE_LISTING_SNAPSHOTS_SQL = """
+SELECT 'posts' AS kind, listing, count(*) AS rows FROM post_snapshots GROUP BY listing
+UNION ALL
+SELECT 'comments', listing, count(*) FROM comment_snapshots GROUP BY listing
+"""
+
+CLEAN_POSTS_DATASET_SQL = POSTS_WITH + f"""
+SELECT id, subreddit, created_datetime, {clean_sql('title')} || ' ' || {clean_sql('selftext')} AS full_clean_text,
+       category FROM categorized
+"""
+
+CLEAN_COMMENTS_DATASET_SQL = POSTS_COMMENTS_WITH + f"""
+SELECT id, subreddit, created_datetime, {clean_sql('body')} AS clean_body FROM dedup_comments
+"""
+
+EXPORT_BY_CATEGORY_SQL = POSTS_WITH + """
+SELECT category, replace(replace(lower(category), ' & ', '_'), ' ', '_') AS category_slug, count(*) AS rows
+FROM categorized WHERE category IN (SELECT category FROM taxonomy) GROUP BY category
+"""

@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadlens.plans.reference_views import USABLE_TIME_SQL, UTC_DATE_SQL
 from threadlens.session import new_work_dir
 from threadlens.streaming import activity, ingest
 
@@ -31,3 +32,17 @@ def stream_comment_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     query = activity.start_comment_activity(spark, data_dir, sink, checkpoint, "comment_snapshots.parquet")
     query.awaitTermination()
     return activity.activity_counts(spark.read.parquet(sink))
+
+
+# DuckDB reference SQL for the final results of the streams above.
+STREAM_DUMP_INGEST_SQL = """
+SELECT id, listing, title, selftext, created_utc, score, num_comments, subreddit, author, collection_time, category,
+       CAST(CASE WHEN top_comments IS NULL THEN 0 ELSE len(list_filter(top_comments, lambda c: c IS NOT NULL)) END
+            AS INTEGER) AS comments
+FROM post_dumps QUALIFY row_number() OVER (PARTITION BY id ORDER BY listing, collection_time) = 1
+"""
+
+STREAM_COMMENT_ACTIVITY_SQL = f"""
+SELECT {UTC_DATE_SQL} AS date, subreddit, count(DISTINCT id) AS comments, count(DISTINCT author) AS authors
+FROM comment_snapshots WHERE {USABLE_TIME_SQL} GROUP BY ALL
+"""
