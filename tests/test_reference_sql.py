@@ -72,6 +72,9 @@ CASES = {
     "export_by_category": (storage.export_by_category, storage.EXPORT_BY_CATEGORY_SQL),
     "stream_dump_ingest": (streams.stream_dump_ingest, streams.STREAM_DUMP_INGEST_SQL),
     "stream_comment_activity": (streams.stream_comment_activity, streams.STREAM_COMMENT_ACTIVITY_SQL),
+    "comment_features": (sentiment.comment_features, sentiment.COMMENT_FEATURES_SQL),
+    "sentiment_dataset": (storage.sentiment_dataset, sentiment.SENTIMENT_DATASET_SQL),
+    "export_datasets": (storage.export_datasets, storage.EXPORT_DATASETS_SQL),
 }
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from threadlens.functions import text as T
 from threadlens.operators import features, stats
 from threadlens.operators.sentiment import SENTIMENT_COLUMNS, with_lexicon_hits
-from threadlens.plans.reference_views import DEDUP_COMMENTS_CTE, SCORED_WITH, clean_sql
+from threadlens.plans.reference_views import DEDUP_COMMENTS_CTE, SCORED_WITH, clean_sql, word_count_sql
 from threadlens.plans.inputs import Inputs
 
 
@@ -166,3 +166,19 @@ SELECT p.id, coalesce(c.n, 0) AS comments, coalesce(c.avg_sentiment, 0.0) AS avg
        coalesce(100.0 * (c.n - c.pos - c.neg) / c.n, 0.0) AS neu_percentage
 FROM dedup_posts p LEFT JOIN per_post c ON p.id = c.post_id
 """
+
+COMMENT_FEATURES_SQL = SCORED_WITH + f"""
+SELECT id, post_id, clean_body,
+       CASE WHEN clean_body = '' THEN NULL ELSE {word_count_sql('body')} END AS comment_length,
+       sentiment_compound, sentiment_pos, sentiment_neg, sentiment_neu, sentiment_category
+FROM scored_comments
+"""
+
+SENTIMENT_DATASET_SQL = SCORED_WITH + f"""
+SELECT id, subreddit, score, num_comments, created_datetime, title, selftext, category,
+       {clean_sql('title')} AS clean_title, {clean_sql('selftext')} AS clean_selftext,
+       {clean_sql('title')} || ' ' || {clean_sql('selftext')} AS full_clean_text,
+       {clean_sql('title')} || ' ' || {clean_sql('selftext')} AS combined_text,
+       sentiment_compound, sentiment_pos, sentiment_neg, sentiment_neu, sentiment_category
+FROM scored_posts
+"""

@@ -20,7 +20,7 @@ from threadlens.operators.joins import broadcast_if_small
 from threadlens.plans import sentiment as sentiment_plans
 from threadlens.plans.activity import DEDUP_COMMENTS_SQL, DEDUP_POSTS_SQL
 from threadlens.plans.inputs import Inputs
-from threadlens.plans.reference_views import POSTS_COMMENTS_WITH, POSTS_WITH, clean_sql
+from threadlens.plans.reference_views import POSTS_COMMENTS_WITH, POSTS_WITH, UTC_DATE_SQL, clean_sql
 from threadlens.session import new_work_dir
 from threadlens.sources import dumps
 from threadlens.sources.datasets import read_dataset, write_dataset
@@ -246,3 +246,13 @@ EXPORT_BY_CATEGORY_SQL = POSTS_WITH + """
 SELECT category, replace(replace(lower(category), ' & ', '_'), ' ', '_') AS category_slug, count(*) AS rows
 FROM categorized WHERE category IN (SELECT category FROM taxonomy) GROUP BY category
 """
+
+EXPORT_DATASETS_SQL = POSTS_COMMENTS_WITH + f"""
+SELECT 'combined_posts' AS dataset, (SELECT count(*) FROM dedup_posts) AS rows
+UNION ALL SELECT 'combined_comments', (SELECT count(*) FROM dedup_comments)
+UNION ALL SELECT 'clean_posts', (SELECT count(*) FROM dedup_posts)
+UNION ALL SELECT 'clean_comments', (SELECT count(*) FROM dedup_comments)
+UNION ALL SELECT 'sentiment', (SELECT count(*) FROM dedup_posts)
+UNION ALL SELECT 'daily_subreddit', (SELECT count(*) FROM (SELECT DISTINCT {UTC_DATE_SQL}, subreddit FROM dedup_posts))
+UNION ALL SELECT 'daily_category', (SELECT count(*) FROM (SELECT DISTINCT {UTC_DATE_SQL}, category FROM categorized))
+"""
