@@ -4,7 +4,8 @@ Two documents link when their sets of five-word shingles have a Jaccard
 similarity of at least ``num / den``.  Tokens (shingle hashes) are put in one
 global order, rarest first.  A set of ``n`` tokens can lack at most
 ``n - ceil(t * n)`` of them in a partner, so a prefix of its ordered tokens must
-leave some signature intact.  Rare tokens are signatures by themselves.
+leave some signature intact.  Two documents meet on a signature that at least one
+of them has as the smaller of a pair, whose prefix is shorter.  Rare tokens are signatures by themselves.
 Frequent ones count only in pairs within a token class: the prefix is extended
 until enough pairs exist, and documents that share one popular passage do not
 meet.  Documents that meet are verified on their whole sets.
@@ -34,7 +35,11 @@ HOT_SHARE = 1e-6
 # Document frequency from which tokens form signatures only in pairs.
 FREQUENT = 64
 TOKENS_PER_BUCKET = 2_000_000
-HOT = np.iinfo(np.int32).max
+# A token is one number: the length of its frequency in bits, then 56 bits of its hash.
+# Numeric order is thus the global order, rarest first.
+CLASS = np.uint64(56)
+HOTTEST = np.uint64(127) << CLASS
+FIRST_FREQUENT = np.uint64(FREQUENT.bit_length()) << CLASS
 
 PROFILE = "doc_id long, n_shingles long, mark1 long, mark2 long, repeated array<long>, times array<int>"
 BLOBS = "bucket int, docs binary, sizes binary, low binary, high binary"
@@ -114,69 +119,73 @@ def _shared_tokens(hot, buckets: int):
                   for high, low in zip(table["high"].to_pylist(), table["low"].to_pylist())]
         docs, tokens, bucket = np.concatenate(docs), np.concatenate(tokens), key[0].as_py()
         if bucket >= buckets:
-            tokens, times = hot.value[tokens.astype(np.int64)] >> np.uint64(8), np.full(len(docs), HOT, np.int32)
+            tokens = hot.value[tokens.astype(np.int64)] >> np.uint64(8) | HOTTEST
         else:
             _, where, times = np.unique(tokens, return_inverse=True, return_counts=True)
-            times = times[where].astype(np.int32)
-            tokens = tokens * width + np.uint64(bucket)
-            docs, tokens, times = docs[times > 1], tokens[times > 1], times[times > 1]
+            bits = np.frexp(times)[1].astype(np.uint64)
+            tokens = tokens * width + np.uint64(bucket) | bits[where] << CLASS
+            docs, tokens = docs[times[where] > 1], tokens[times[where] > 1]
         order = np.argsort(docs, kind="stable")
-        docs, tokens, times = docs[order], tokens[order], times[order]
+        docs, tokens = docs[order], tokens[order]
         edge = np.flatnonzero(np.concatenate(([True], docs[1:] != docs[:-1], [True]))) if len(docs) else np.zeros(1, int)
         return pa.Table.from_arrays(
-            [pa.array(docs[edge[:-1]]), _lists(tokens.view(np.int64), np.diff(edge), pa.int64()),
-             _lists(times, np.diff(edge), pa.int32())], ["doc", "tokens", "times"])
+            [pa.array(docs[edge[:-1]]), _lists(tokens.view(np.int64), np.diff(edge), pa.int64())], ["doc", "tokens"])
 
     return count
 
 
+def _prefix_signatures(tokens: np.ndarray, alone: int, need: int, band: int) -> np.ndarray:
+    """Signatures of the shortest prefix that keeps one when ``need - 1`` of a document's tokens are taken away.
+
+    ``alone`` tokens that no other document holds come before ``tokens``.
+    """
+    rare = int(np.searchsorted(tokens, FIRST_FREQUENT))
+    left = need - alone
+    single = mix(tokens[:min(rare, max(left, 0))] + np.uint64(band))
+    if left <= rare:
+        return single
+    often = tokens[rare:]
+    # A band fixes the number of classes, few enough that whole sets always suffice.
+    kind = (mix(often) % np.uint64(max(1, int((DEN / NUM) ** (band - 1) / 4)))).astype(np.int64)
+    by_class = np.argsort(kind, kind="stable")
+    starts = np.flatnonzero(np.concatenate(([True], np.diff(kind[by_class]) > 0)))
+    seen = np.empty(len(often), np.int64)  # earlier tokens of the same class
+    seen[by_class] = np.arange(len(often)) - np.repeat(starts, np.diff(np.append(starts, len(often))))
+    enough = int(np.searchsorted(np.cumsum(seen > 0), left - rare)) + 1
+    by_class = by_class[by_class < enough]
+    signs = [single]
+    for gap in range(1, int(seen[:enough].max(initial=0)) + 1):
+        a, b = by_class[:-gap], by_class[gap:]
+        same = kind[a] == kind[b]
+        signs.append(mix(mix(often[a[same]] + np.uint64(band)) + often[b[same]]))
+    return np.concatenate(signs)
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Signatures of each document's shortest sufficient prefix.
+    """Signatures of each document, and which of them it also has as the smaller one of a pair.
 
-    Sizes of linked documents differ by a factor of 4/3 at most, so they lie in
-    the same or in neighbouring size bands; each document signs for its own band
-    and the next.  A band fixes the number of classes that frequent tokens fall
-    into, few enough that whole sets always suffice.
+    The smaller document of a linked pair lacks at most a seventh of its tokens in
+    the other, the larger one a quarter.  Sizes differ by a factor of 4/3 at most,
+    so they lie in the same or in neighbouring size bands; each document signs for
+    its own band and the next.
     """
     for batch in batches:
-        docs, signs = [], []
-        ids, sizes, token_lists, time_lists = batch.columns
-        ends = np.asarray(token_lists.offsets)
-        all_tokens, all_times = np.asarray(token_lists.values).view(np.uint64), np.asarray(time_lists.values)
+        docs, signs, small = [], [], []
+        ids, sizes, token_lists = batch.columns
+        ends, everything = np.asarray(token_lists.offsets), np.asarray(token_lists.values).view(np.uint64)
         for doc, n, start, end in zip(ids.to_pylist(), sizes.to_pylist(), ends[:-1], ends[1:]):
-            tokens, times = all_tokens[start:end], all_times[start:end]
-            order = np.lexsort((tokens, times))
-            tokens, times = tokens[order], times[order]
-            need = n - -(-NUM * n // DEN) + 1  # tokens that a partner can lack, and one more
-            rare = int(np.searchsorted(times, FREQUENT))
+            tokens = np.sort(everything[start:end])
             own = int(np.floor(np.log(n) / np.log(DEN / NUM)))
-            left = need - (n - len(tokens))  # tokens that no other document holds come first
             for band in (own, own + 1):
-                single = tokens[:min(rare, max(left, 0))]
-                signs.append(mix(single + np.uint64(band)))
-                docs.append(np.full(len(single), doc))
-                if left <= rare:
-                    continue
-                classes = max(1, int((DEN / NUM) ** (band - 1) / 4))
-                often = tokens[rare:]
-                kind = (mix(often) % np.uint64(classes)).astype(np.int64)
-                by_class = np.argsort(kind, kind="stable")
-                starts = np.flatnonzero(np.concatenate(([True], np.diff(kind[by_class]) > 0)))
-                seen = np.empty(len(often), np.int64)  # earlier tokens of the same class
-                seen[by_class] = np.arange(len(often)) - np.repeat(starts, np.diff(np.append(starts, len(often))))
-                enough = int(np.searchsorted(np.cumsum(seen > 0), left - rare)) + 1
-                often, kind = often[:enough], kind[:enough]
-                by_class = np.argsort(kind, kind="stable")
-                for gap in range(1, int(seen[:enough].max(initial=0)) + 1):
-                    a, b = by_class[:-gap], by_class[gap:]
-                    same = kind[a] == kind[b]
-                    pair = mix(mix(often[a[same]] + np.uint64(band)) + often[b[same]])
-                    signs.append(pair)
-                    docs.append(np.full(len(pair), doc))
+                some = _prefix_signatures(tokens, n - len(tokens), n - -(-NUM * n // DEN) + 1, band)
+                few = _prefix_signatures(tokens, n - len(tokens), n - -(-2 * NUM * n // (NUM + DEN)) + 1, band)
+                signs.append(some)
+                small.append(np.isin(some, few))
+                docs.append(np.full(len(some), doc))
         if docs:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(signs).view(np.int64)), pa.array(np.concatenate(docs).astype(np.int64))],
-                ["sign", "doc"])
+                [pa.array(np.concatenate(signs).view(np.int64)), pa.array(np.concatenate(docs).astype(np.int64)),
+                 pa.array(np.concatenate(small))], ["sign", "doc", "small"])
 
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -199,18 +208,18 @@ def _similar_classes(members: DataFrame, sets: DataFrame) -> DataFrame:
     signatures.  Later passes compare, per signature, only documents of classes
     that are still apart: with a few of them first, with all at last.
     """
-    smallest = members.groupBy("sign").agg(F.min("doc").alias("b"))
+    smallest = members.where("small").groupBy("sign").agg(F.min("doc").alias("b"))
     first = members.join(smallest, "sign").groupBy(F.col("doc").alias("a")).agg(F.min("b").alias("b")).where("a != b")
     found = stored(_links(first, sets), "verified")
     tried = stored(first, "compared")
     for most in (8, None):
         classes = connected_components(found)
         placed = members.join(classes, F.col("doc") == F.col("node"), "left") \
-            .select("sign", "doc", F.coalesce("component", "doc").alias("class"))
+            .select("sign", "doc", "small", F.coalesce("component", "doc").alias("class"))
         apart = placed.groupBy("sign").agg(F.min("class").alias("low"), F.max("class").alias("high")) \
             .where("low != high").select("sign")
         open_ = stored(placed.join(apart, "sign"), "apart")
-        hubs = open_.select("sign", F.col("doc").alias("b"), F.col("class").alias("other"))
+        hubs = open_.where("small").select("sign", F.col("doc").alias("b"), F.col("class").alias("other"))
         if most:
             ranked = F.row_number().over(Window.partitionBy("sign").orderBy("b"))
             hubs = hubs.withColumn("rank", ranked).where(F.col("rank") <= most).drop("rank")
@@ -254,16 +263,15 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     heads = copies.groupBy(F.col("first").alias("doc")).agg(F.max("n_shingles").alias("n"))
     dealt = texts.where("doc_id is not null").mapInArrow(_dealer(hot, buckets), BLOBS)
     shared = dealt.groupBy("bucket").applyInArrow(_shared_tokens(hot, buckets),
-                                                  "doc long, tokens array<long>, times array<int>")
-    sets = shared.groupBy("doc").agg(F.flatten(F.collect_list("tokens")).alias("tokens"),
-                                     F.flatten(F.collect_list("times")).alias("times")) \
-        .join(heads, "doc").where(f"size(tokens) * {DEN} >= n * {NUM}").select("doc", "n", "tokens", "times")
+                                                  "doc long, tokens array<long>")
+    sets = shared.groupBy("doc").agg(F.flatten(F.collect_list("tokens")).alias("tokens")) \
+        .join(heads, "doc").where(f"size(tokens) * {DEN} >= n * {NUM}").select("doc", "n", "tokens")
     sets = stored(sets, "sets")
 
-    signed = stored(sets.mapInArrow(_signatures, "sign long, doc long").distinct(), "signatures")
+    signed = stored(sets.mapInArrow(_signatures, "sign long, doc long, small boolean").distinct(), "signatures")
     # Signatures with the same documents say the same; one of them is enough.
-    alike = signed.groupBy("sign").agg(F.count("*").alias("n"), F.min("doc").alias("low"),
-                                       F.bit_xor(F.xxhash64("doc")).alias("mark")).where("n > 1") \
+    alike = signed.groupBy("sign").agg(F.count("*").alias("n"), F.min("doc").alias("low"), F.max("small").alias("any"),
+                                       F.bit_xor(F.xxhash64("doc", "small")).alias("mark")).where("n > 1 and any") \
         .groupBy("n", "low", "mark").agg(F.min("sign").alias("sign")).select("sign")
     members = stored(signed.join(alike, "sign"), "members")
     classes = _similar_classes(members, sets)
