@@ -35,7 +35,8 @@ SYLLABLES = {
     "latin": "bel cor dan fen gar hol jas kel lin mor nar pel ras sol tan vel wen zor".split(),
     "cyrillic": "бел вор гал дан зор кас лен мор нов пет рас сол тар фед".split(),
 }
-_ANY_NAME = "|".join(sorted((name for names in NAMES.values() for name in names), key=lambda n: (-len(n), n)))
+_SPELLINGS = {form for names in NAMES.values() for name in names for form in (name, name.upper())}
+_ANY_NAME = "|".join(sorted(_SPELLINGS, key=lambda n: (-len(n), n)))
 
 # Email, IP address, telephone, card or account number, and a given name with the surname after it.
 PATTERN = re.compile(
