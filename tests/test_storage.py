@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadlens import schemas
 from threadlens.operators.prepare import coerce_timestamps, dedup_comments, dedup_posts, keep_first, post_preference
-from threadlens.plans import storage
+from threadlens.plans import storage, streams
 from threadlens.sources.datasets import read_dataset, write_dataset
 from threadlens.sources.tables import read_table
 from threadlens.streaming import activity, ingest
@@ -47,18 +47,43 @@ def test_upsert_is_order_independent_idempotent_and_restartable(spark, data_root
     _same(storage.merge_listing_batches(forward, snaps, listings), expected)
     backward = storage.combined_posts_table(spark, _scratch())
     _same(storage.merge_listing_batches(backward, snaps, list(reversed(listings))), expected)
-    # a rerun of every batch is skipped and changes nothing
+    # a rerun of every batch changes nothing
     _same(storage.merge_listing_batches(forward, snaps, listings), expected)
     # a stop after writing data but before the commit leaves an orphan folder readers never see
     root = _scratch()
     table = storage.combined_posts_table(spark, root)
-    table.merge_batch(coerce_timestamps(snaps.where(F.col("listing") == listings[0])), f"listing={listings[0]}")
+    table.append(coerce_timestamps(snaps.where(F.col("listing") == listings[0])))
     orphan = os.path.join(root, "data", "v00000002-orphan")
     coerce_timestamps(snaps).write.parquet(orphan)
     _same(table.read(), dedup_posts(snaps.where(F.col("listing") == listings[0])))
     _same(storage.merge_listing_batches(table, snaps, listings), expected)
 
 
+def test_later_collection_of_the_same_listing_is_added(spark, data_root):
+    snaps = read_table(spark, f"{data_root}/odd", "post_snapshots").where("listing = 'latest'")
+    early, late = snaps.where(F.crc32("id") % 2 == 0), snaps.where(F.crc32("id") % 2 == 1)
+    table = storage.combined_posts_table(spark, _scratch())
+    storage.merge_listing_batches(table, early, ["latest"])
+    _same(storage.merge_listing_batches(table, late, ["latest"]), dedup_posts(snaps))
+
+
+def test_streams_read_tables_of_several_part_files(spark, data_root):
+    d, parts = f"{data_root}/odd", _scratch()
+    for name in ("post_dumps", "comment_snapshots"):
+        read_table(spark, d, name).repartition(3).write.parquet(os.path.join(parts, f"{name}.parquet"))
+    _same(streams.stream_dump_ingest(spark, parts), streams.stream_dump_ingest(spark, d))
+    _same(streams.stream_comment_activity(spark, parts), streams.stream_comment_activity(spark, d))
+
+
+def test_new_stream_adds_to_a_table_that_another_began(spark, data_root):
+    raw, work = read_table(spark, f"{data_root}/odd", "post_dumps"), _scratch()
+    for i in range(2):
+        source = os.path.join(work, f"source{i}")
+        raw.where(F.crc32("id") % 2 == i).coalesce(1).write.parquet(source)
+        ingest.start_dump_ingest(spark, source, os.path.join(work, "table"), os.path.join(work, f"ckpt{i}")).awaitTermination()
+    assert ingest.read_ingested(spark, os.path.join(work, "table")).count() == raw.select("id").distinct().count()
+
+
 def test_comment_upsert_matches_dedup(spark, data_root):
     snaps = read_table(spark, f"{data_root}/odd", "comment_snapshots")
     listings = sorted(r.listing for r in snaps.select("listing").distinct().collect())

@@ -186,11 +186,11 @@ def combined_comments_table(spark: SparkSession, root: str) -> VersionedTable:
 
 
 def merge_listing_batches(table: VersionedTable, snapshots: DataFrame, listings: list[str]) -> DataFrame:
-    """Merge one batch per listing, in the given order, into ``table``."""
+    """Append one batch per listing, in the given order, to ``table``; compact it once."""
     for listing in listings:
         batch = prepare.coerce_timestamps(snapshots.where(F.col("listing") == listing))
-        table.merge_batch(batch, f"listing={listing}")
-    return table.read()
+        table.append(batch)
+    return table.compact()
 
 
 def _listings(df: DataFrame) -> list[str]:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.plans.reference_views import USABLE_TIME_SQL, UTC_DATE_SQL
 from threadlens.session import new_work_dir
+from threadlens.sources.tables import stream_source
 from threadlens.streaming import activity, ingest
 
 
@@ -20,18 +21,20 @@ def stream_dump_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw dumps into a post table keyed by id; return the table."""
     work = new_work_dir(spark, "dump_stream")
     table_root, checkpoint = os.path.join(work, "table"), os.path.join(work, "checkpoint")
-    query = ingest.start_dump_ingest(spark, data_dir, table_root, checkpoint, "post_dumps.parquet")
+    source, files = stream_source(spark, data_dir, "post_dumps")
+    query = ingest.start_dump_ingest(spark, source, table_root, checkpoint, files)
     query.awaitTermination()
-    return ingest.read_ingested(spark, table_root)
+    return ingest.dump_table(spark, table_root).compact()
 
 
 def stream_comment_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream comment snapshots into distinct activity keys; count per day and community."""
     work = new_work_dir(spark, "comment_stream")
     sink, checkpoint = os.path.join(work, "keys"), os.path.join(work, "checkpoint")
-    query = activity.start_comment_activity(spark, data_dir, sink, checkpoint, "comment_snapshots.parquet")
+    source, files = stream_source(spark, data_dir, "comment_snapshots")
+    query = activity.start_comment_activity(spark, source, sink, checkpoint, files)
     query.awaitTermination()
-    return activity.activity_counts(spark.read.parquet(sink))
+    return activity.activity_counts(spark.read.schema(activity.KEYS_SCHEMA).parquet(sink))
 
 
 # DuckDB reference SQL for the final results of the streams above.

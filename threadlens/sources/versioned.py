@@ -1,16 +1,15 @@
-"""A keyed table on shared storage that merges batches idempotently.
+"""A keyed table on shared storage that takes batches in any order.
 
-Each merge writes a complete new version of the table into its own folder
-and then commits it by writing a one-row commit record; Spark's output
-committer makes that record appear atomically.  A stop before the commit
-leaves an orphan folder that readers never see, so a restart simply redoes
-the merge.  One job writes a table at a time.  Commit records name the batch they
-applied, so a batch merged twice is skipped.
+A batch is appended as a folder of its own and committed by a one-row record,
+which Spark's output committer makes appear atomically.  A stop before the
+commit leaves an orphan folder that readers never see, so a restart simply
+appends the batch again.  Readers keep one row per key under a total preference
+order: neither the order of batches nor a batch that arrives twice changes the
+result, and no batch is ever left out because of its name.
 
-Merging keeps one row per key under a total preference order, which is
-associative and commutative: the result does not depend on batch order.
-Every merge rewrites the table; on a table format with file-level MERGE
-(Delta, Iceberg) only touched files would be rewritten.
+``compact`` stores the kept rows as one folder that stands for everything
+committed so far; call it once at the end of a run.  One job writes a table at a
+time.
 """
 
 from __future__ import annotations
@@ -24,13 +23,13 @@ from pyspark.sql import types as T
 
 COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
-    T.StructField("batch", T.StringType()),
+    T.StructField("compacted", T.BooleanType()),
     T.StructField("data", T.StringType()),
 ])
 
 
 class VersionedTable:
-    """Versions of one keyed table under ``root``."""
+    """The committed batches of one keyed table under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
                  merge: Callable[[DataFrame], DataFrame]):
@@ -40,6 +39,7 @@ class VersionedTable:
         self.merge = merge
 
     def _commits(self) -> list:
+        """Records from the last compaction on, oldest first."""
         path = os.path.join(self.root, "_commits", "*")
         try:
             rows = self.spark.read.schema(COMMIT_SCHEMA).json(path).collect()
@@ -47,34 +47,31 @@ class VersionedTable:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return []
             raise
-        return sorted(rows, key=lambda r: r.version)
+        rows = sorted(rows, key=lambda r: r.version)
+        return rows[max((i for i, r in enumerate(rows) if r.compacted), default=0):]
 
-    def applied_batches(self) -> set[str]:
-        return {r.batch for r in self._commits()}
-
-    def current(self) -> DataFrame | None:
+    def read(self) -> DataFrame:
+        """One preferred row per key of everything committed."""
         commits = self._commits()
         if not commits:
-            return None
-        return self.spark.read.schema(self.schema).parquet(commits[-1].data)
-
-    def read(self) -> DataFrame:
-        df = self.current()
-        return df if df is not None else self.spark.createDataFrame([], self.schema)
+            return self.spark.createDataFrame([], self.schema)
+        rows = self.spark.read.schema(self.schema).parquet(*[r.data for r in commits])
+        return rows if len(commits) == 1 and commits[0].compacted else self.merge(rows).select(*self.schema.fieldNames())
 
-    def merge_batch(self, batch: DataFrame, batch_id: str) -> bool:
-        """Merge ``batch`` unless ``batch_id`` was already committed; True if merged."""
+    def _commit(self, rows: DataFrame, compacted: bool) -> None:
         commits = self._commits()
-        if any(r.batch == batch_id for r in commits):
-            return False
         version = (commits[-1].version if commits else 0) + 1
-        incoming = batch.select(*self.schema.fieldNames())
-        if commits:
-            incoming = self.read().unionByName(incoming)
-        data_path = os.path.join(self.root, "data", f"v{version:08d}-{uuid.uuid4().hex[:8]}")
-        self.merge(incoming).select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(data_path)
-        record = self.spark.createDataFrame([(version, batch_id, data_path)], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").json(
-            os.path.join(self.root, "_commits", f"{version:08d}-{uuid.uuid4().hex[:8]}")
-        )
-        return True
+        name = f"{version:08d}-{uuid.uuid4().hex[:8]}"
+        data_path = os.path.join(self.root, "data", f"v{name}")
+        rows.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(data_path)
+        record = self.spark.createDataFrame([(version, compacted, data_path)], COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("errorifexists").json(os.path.join(self.root, "_commits", name))
+
+    def append(self, batch: DataFrame) -> None:
+        """Add a batch, reduced to its own preferred rows."""
+        self._commit(self.merge(batch.select(*self.schema.fieldNames())), compacted=False)
+
+    def compact(self) -> DataFrame:
+        """Store the table as one folder and return it."""
+        self._commit(self.read(), compacted=True)
+        return self.read()

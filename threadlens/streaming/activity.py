@@ -9,8 +9,7 @@ once to a Parquet sink (exactly once through the sink's commit log).  A row
 arriving days late simply adds its keys to its own day.  Counting the sink
 gives the exact result at any time.
 
-Without a watermark every key is retained, which is exact for rows of any
-lateness; ``late_tolerance`` bounds the state when lateness is bounded.
+Every key is retained, so rows of any lateness count, and count once.
 """
 
 from __future__ import annotations
@@ -18,40 +17,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.functions.time import epoch_to_timestamp, usable_epoch, utc_date
+from threadlens.functions.time import usable_epoch, utc_date
 from threadlens.schemas import COMMENT_SNAPSHOTS
 
+KEYS_SCHEMA = "date date, subreddit string, kind string, value string"
+
 
 def activity_keys(comments: DataFrame) -> DataFrame:
     """Distinct-count keys of usable comment rows."""
     valid = comments.where(usable_epoch("created_utc"))
     keyed = valid.select(
         utc_date("created_utc").alias("date"),
-        epoch_to_timestamp("created_utc").alias("created_datetime"),
         "subreddit",
         F.explode(F.array(
             F.struct(F.lit("comment").alias("kind"), F.col("id").alias("value")),
             F.struct(F.lit("author").alias("kind"), F.col("author").alias("value")),
         )).alias("k"),
     )
-    return keyed.select("date", "created_datetime", "subreddit", "k.kind", "k.value").where(F.col("value").isNotNull())
+    return keyed.select("date", "subreddit", "k.kind", "k.value").where(F.col("value").isNotNull())
 
 
 def start_comment_activity(spark: SparkSession, source_dir: str, sink: str, checkpoint: str,
-                           file_glob: str = "*.parquet", late_tolerance: str | None = None,
-                           max_files_per_trigger: int = 1):
+                           file_glob: str = "*.parquet", max_files_per_trigger: int = 1):
     """Start the key stream from Parquet comment files in ``source_dir`` into ``sink``."""
     stream = (
         spark.readStream.schema(COMMENT_SNAPSHOTS)
         .option("maxFilesPerTrigger", max_files_per_trigger)
         .option("pathGlobFilter", file_glob)
     )
-    keys = activity_keys(stream.parquet(source_dir))
-    if late_tolerance:
-        keys = keys.withWatermark("created_datetime", late_tolerance).dropDuplicatesWithinWatermark(
-            ["date", "subreddit", "kind", "value"])
-    else:
-        keys = keys.dropDuplicates(["date", "subreddit", "kind", "value"])
+    keys = activity_keys(stream.parquet(source_dir)).dropDuplicates(["date", "subreddit", "kind", "value"])
     return (
         keys.select("date", "subreddit", "kind", "value")
         .writeStream.format("parquet")

@@ -1,11 +1,11 @@
 """Ingest raw fetch dumps as a stream into a post table keyed by id.
 
 Each micro-batch keeps the preferred fetch per id (smallest listing, then
-earliest ``collection_time``) and merges it into a ``VersionedTable``.  The
-stream's checkpoint makes Spark replay an unfinished micro-batch with the
-same id and data after a restart; the table skips a batch id it already
-committed, so nothing is lost or applied twice.  The preference order is a
-total order, so arrival order does not change the result.
+earliest ``collection_time``) and is appended to a ``VersionedTable``.  After a
+restart Spark replays an unfinished micro-batch; the table gives the same result
+when a batch arrives twice, and takes whatever a new checkpoint reads, so nothing
+is lost.  The preference order is a total order, so arrival order does not change
+the result.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ def start_dump_ingest(spark: SparkSession, source_dir: str, table_root: str, che
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge_batch(keep_first(project_fetch(batch), "id", post_preference()), f"epoch={batch_id}")
+        table.append(project_fetch(batch))
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
