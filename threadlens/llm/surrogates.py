@@ -45,8 +45,10 @@ PATTERN = re.compile(
     r"|(?<!\w)(?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}[.-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\d)"
     r"|(?<![\w.])(?P<account>\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7})(?!\w)"
     rf"|\b(?P<given>{_ANY_NAME})\b(?: (?P<surname>[^\W\d_]{{2,}}(?:-[^\W\d_]{{2,}})?))?")
-# What every match holds; a quick test for texts without personal data.
-HINT = rf"@|\d[\d .()-]{{5,}}\d|{_ANY_NAME}"
+# What every match holds; a quick test for texts without personal data.  Looking at the initial
+# first saves trying every name at every character.
+_INITIALS = "".join(sorted({name[0] for name in _SPELLINGS}))
+HINT = rf"@|\d[\d .()-]{{5,}}\d|(?=[{_INITIALS}])(?:{_ANY_NAME})"
 
 
 def find_entities(text: str) -> Iterator[tuple[int, int, str, str]]:
