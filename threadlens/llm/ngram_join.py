@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -188,16 +188,49 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(np.concatenate(small))], ["sign", "doc", "small"])
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs(a, b)`` whose whole sets are similar enough."""
-    left = sets.select(F.col("doc").alias("a"), F.col("n").alias("na"), F.col("tokens").alias("ta"))
-    right = sets.select(F.col("doc").alias("b"), F.col("n").alias("nb"), F.col("tokens").alias("tb"))
-    sizes = sets.select("doc", "n")
-    near = pairs.join(sizes.select(F.col("doc").alias("a"), F.col("n").alias("na")), "a") \
-        .join(sizes.select(F.col("doc").alias("b"), F.col("n").alias("nb")), "b") \
-        .where(f"least(na, nb) * {DEN} >= greatest(na, nb) * {NUM}").select("a", "b")
+def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per set a bitmap that tells for each slot whether an odd number of its tokens falls there.
+
+    Bits in which two outlines differ each need a token that only one of the sets
+    has.  An outline has four to eight bits for each token, in a power of two.
+    """
+    for batch in batches:
+        ids, sizes, token_lists = batch.columns
+        ends, slots = np.asarray(token_lists.offsets), mix(np.asarray(token_lists.values).view(np.uint64))
+        bits = []
+        for n, start, end in zip(sizes.to_pylist(), ends[:-1], ends[1:]):
+            width = max(64, 1 << (4 * n - 1).bit_length())
+            odd = np.bincount((slots[start:end] & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+            bits.append(np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64))
+        if bits:
+            yield pa.RecordBatch.from_arrays(
+                [ids, sizes, pa.array(np.diff(ends), pa.int64()), _lists(np.concatenate(bits), np.array([len(b) for b in bits]), pa.int64())],
+                ["doc", "n", "shared", "bits"])
+
+
+def _folded(bits: str, other: str) -> Column:
+    """An outline brought to the width of another one that is as wide or half as wide."""
+    half = F.size(other)
+    return F.when(F.size(bits) > half, F.zip_with(F.slice(bits, 1, half), F.slice(bits, half + 1, half), lambda x, y: x.bitwiseXOR(y))) \
+        .otherwise(F.col(bits))
+
+
+def _links(pairs: DataFrame, sets: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Those of ``pairs(a, b)`` whose whole sets are similar enough.
+
+    Sizes and outlines bound the similarity from above, so that only pairs
+    which may link have their sets joined.
+    """
+    side = lambda name: outlines.select(*[F.col(c).alias(c + name) for c in ("n", "shared", "bits")], F.col("doc").alias(name))
+    apart = F.aggregate(F.zip_with(_folded("bitsa", "bitsb"), _folded("bitsb", "bitsa"), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                        F.lit(0), lambda total, x: total + x)
+    near = pairs.join(side("a"), "a").join(side("b"), "b") \
+        .where(f"least(na, nb) * {DEN} >= greatest(na, nb) * {NUM}") \
+        .where((F.col("shareda") + F.col("sharedb") - apart) * (NUM + DEN) >= (F.col("na") + F.col("nb")) * 2 * NUM) \
+        .select("a", "b", "na", "nb")
+    tokens = lambda name: sets.select(F.col("doc").alias(name), F.col("tokens").alias("t" + name))
     both = F.size(F.array_intersect("ta", "tb"))
-    return near.join(left, "a").join(right, "b") \
+    return near.join(tokens("a"), "a").join(tokens("b"), "b") \
         .where(both * DEN >= (F.col("na") + F.col("nb") - both) * NUM).select(F.col("a").alias("u"), F.col("b").alias("v"))
 
 
@@ -210,7 +243,8 @@ def _similar_classes(members: DataFrame, sets: DataFrame) -> DataFrame:
     """
     smallest = members.where("small").groupBy("sign").agg(F.min("doc").alias("b"))
     first = members.join(smallest, "sign").groupBy(F.col("doc").alias("a")).agg(F.min("b").alias("b")).where("a != b")
-    found = stored(_links(first, sets), "verified")
+    outlines = stored(sets.mapInArrow(_outlines, "doc long, n long, shared long, bits array<long>"), "outlines")
+    found = stored(_links(first, sets, outlines), "verified")
     tried = stored(first, "compared")
     for most in (8, None):
         classes = connected_components(found)
@@ -229,7 +263,7 @@ def _similar_classes(members: DataFrame, sets: DataFrame) -> DataFrame:
         pairs = stored(pairs, "pairs")
         if pairs.isEmpty():
             break
-        found = stored(found.unionByName(_links(pairs, sets)), "verified")
+        found = stored(found.unionByName(_links(pairs, sets, outlines)), "verified")
         tried = tried.unionByName(pairs)
     return connected_components(found)
 
