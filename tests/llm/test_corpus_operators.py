@@ -88,6 +88,19 @@ def test_later_copies_of_three_lines_go(spark):
     assert [rows[5 + i][0] for i in range(len(ODD_TEXTS))] == ODD_TEXTS
 
 
+def test_later_copies_of_sentences_in_long_lines_go(spark):
+    rng = random.Random(9)
+    first, second, third, fourth = (words(rng, 17).capitalize() + end for end in (".", "!", "?!", "."))
+    passage = f"{first} {second} {third}"
+    texts = [f"Before J. R. it. {passage} {fourth}", passage, f"top\n{passage} {fourth[::-1]}\nend", f"top\n{fourth} {passage}",
+             "A. B. C. " + words(rng, 30), "A. B. C. " + words(rng, 30), f"{first} {second}", f"{first} {second}"]
+    rows = {r.doc_id: (r.text, r.removed_lines) for r in remove_repeated_lines(documents(spark, texts)).collect()}
+    # Text 0 opens with words too short for a sentence; they stay with its first one, which thus has no copy.
+    want = {i: (text, 0) for i, text in enumerate(texts)}
+    want[2], want[3] = (f"top\n{fourth[::-1]}\nend", 3), (f"top\n{fourth} ", 3)
+    assert rows == want
+
+
 def test_mix_meets_targets_in_every_source(spark):
     rng = random.Random(3)
     sized = spark.createDataFrame([(i, "w " * rng.randint(0, 40), rng.choice("aaaaaabc") if i % 50 else None) for i in range(3000)],

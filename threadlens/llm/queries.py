@@ -34,7 +34,7 @@ def personal_data_replaced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents without later copies of three-line passages."""
+    """Documents without later copies of passages of three lines or sentences."""
     return remove_repeated_lines(_table(spark, data_dir, "documents")).select("doc_id", "text", "removed_lines")
 
 
