@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -159,6 +160,19 @@ def test_toxic_words_are_found_in_unseen_forms(spark):
     assert toxicity.train_toxic_field(texts[:1], labels[:1]) is None
 
 
+def test_a_toxic_word_of_few_documents_is_learnt():
+    rng = random.Random(10)
+    # Made-up insults: a common one, and one that only 5 of 600 toxic documents hold.
+    labels = [i % 2 for i in range(1200)]
+    texts = [words(rng, 30) + (" zirpolt " if i < 10 else " grobnak ") * y + words(rng, 10) for i, y in enumerate(labels)]
+    field = toxicity.train_toxic_field(texts, labels)
+    test = [words(rng, 30) + insult for insult in [" zirpolt"] * 10 + [""] * 200]
+    for _, _, data, offsets in toxicity.text_slices(pa.array(test)):
+        _, _, counts, features = toxicity._tokens(data, offsets)
+        scores = field.document_scores(field.marginals(features, counts), counts)
+        assert (scores[:10] >= 0.7).all() and (scores[10:] < 0.7).all()
+
+
 def test_embedding_links_match_brute_force(spark):
     rng = np.random.default_rng(7)
     base = rng.normal(size=(60, 16))

@@ -22,6 +22,8 @@ from threadlens.llm.text_batches import LOWER, mix, run_spans, span_hashes, text
 STRETCH = 64  # words tagged as one chain
 STEMS = (3, 4, 5, 6, 8)  # bytes of a word's beginning that serve as features, besides the whole word
 BITS = 18
+LEAST_SHARE = 0.03  # of toxic documents that chance is taken to give a form; languages differ in it
+FALSE_FORMS = 1  # forms that chance may make telling, at most, on average
 SAMPLE = 2500  # training documents per label
 SAMPLE_CHARS = 4000  # of at most this many characters
 IS_LETTER = np.zeros(256, bool)
@@ -102,14 +104,31 @@ def _expected(toxic: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _marked(features: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Tokens of toxic documents with a form that clean documents hardly ever have."""
+    """Tokens of toxic documents with a form that clean documents hardly ever have.
+
+    A form tells if chance would hardly put so many of its documents on the toxic
+    side.  Toxic documents that a telling form explains are then set aside: among
+    the few left, a form needs only a few documents to tell, so that insults of
+    rare languages are found after the common ones.
+    """
     row = np.repeat(np.arange(len(counts)), counts)
     held = np.unique(row[:, None] * (1 << BITS) + features.astype(np.int64))
-    with_label = labels[held >> BITS] == 1
-    form = held & ((1 << BITS) - 1)
-    bad, good = (np.bincount(form[x], minlength=1 << BITS) for x in (with_label, ~with_label))
-    rates = (bad + 0.1) / max(labels.sum(), 1) / ((good + 0.5) / max((labels == 0).sum(), 1))
-    telling = (bad >= np.maximum(4, 0.01 * labels.sum())) & (rates >= 25)
+    owner, form = held >> BITS, held & ((1 << BITS) - 1)
+    good = np.bincount(form[labels[owner] == 0], minlength=1 << BITS)
+    clean, needed = (labels == 0).sum(), np.log(len(np.unique(form)) / FALSE_FORMS) if len(form) else 0.0
+    telling, left = np.zeros(1 << BITS, bool), labels == 1
+    while left.any():
+        bad = np.bincount(form[left[owner]], minlength=1 << BITS)
+        share = max(left.sum() / (left.sum() + clean), LEAST_SHARE)
+        part = bad / np.maximum(bad + good, 1)
+        # Chernoff's bound on the chance of that many toxic documents or more.
+        surprise = bad * np.log(np.maximum(part, share) / share) + good * np.log(np.maximum(1 - part, 1e-300) / (1 - share))
+        rare = (good == 0) | (bad * clean >= 25 * (good + 0.5) * left.sum())
+        new = ~telling & (part > share) & (surprise >= needed) & rare
+        if not new.any():
+            break
+        telling |= new
+        left[owner[new[form]]] = False
     return telling[features].any(axis=1) & (labels[row] == 1)
 
 
