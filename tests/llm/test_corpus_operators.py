@@ -189,6 +189,23 @@ def test_embedding_links_match_brute_force(spark):
     assert [got[len(vectors) + i].n_links for i in range(7)] == [0] * 5 + [1, 1]
 
 
+@pytest.mark.parametrize("pairs, probes", [(500, None), (2000, None), (8000, None), (2000, 2)])
+def test_most_links_are_found_and_count_for_both_vectors(spark, pairs, probes):
+    rng = np.random.default_rng(11)
+    one, aside = rng.normal(size=(2, pairs, 32))
+    aside -= (aside * one).sum(axis=1, keepdims=True) / (one ** 2).sum(axis=1, keepdims=True) * one
+    other = one + 0.46 * aside * np.linalg.norm(one, axis=1, keepdims=True) / np.linalg.norm(aside, axis=1, keepdims=True)
+    vectors = np.concatenate((one, other))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    true = sum(int((units[i:i + 1000] @ units.T >= 0.9).sum()) for i in range(0, len(units), 1000)) - len(units)
+    df = spark.createDataFrame(pa.table({"vec_id": np.arange(2 * pairs), "embedding": vectors.tolist()}))
+    rows = link_embeddings(df, probes=probes).toArrow().sort_by("vec_id")
+    links, component = np.asarray(rows["n_links"]), np.asarray(rows["component_id"])
+    assert true == 2 * pairs and (links[:pairs] == links[pairs:]).all()
+    assert (links[pairs:] == (component[pairs:] == np.arange(pairs))).all()
+    assert probes or links.sum() >= 0.9 * true
+
+
 def test_largest_products_match_brute_force(spark):
     rng = np.random.default_rng(8)
     vectors = rng.normal(size=(300, 6)) * rng.choice([0.01, 1, 50], size=(300, 1))

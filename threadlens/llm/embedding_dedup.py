@@ -23,7 +23,7 @@ SAMPLE = 20_000  # vectors that centroids and codewords are fitted on
 MOST_CELLS = 4096
 SUBSPACES = 8
 CODEWORDS = 64
-PROBES = 12  # cells that each vector is compared with
+PROBES = 12  # cells that each vector is compared with, at least; see _probes
 BLOCK = 2048  # vectors of a cell that one task compares at once
 
 
@@ -49,6 +49,11 @@ def _centers(rows: np.ndarray, n: int, rounds: int = 8, seed: int = 5) -> np.nda
     return centers
 
 
+def _probes(cells: int) -> int:
+    """Cells to probe of so many: finer cells put more of them within reach of a link."""
+    return max(PROBES, round(cells ** 0.5 / 2))
+
+
 @dataclass
 class QuantisedIndex:
     """Coarse centroids and the codewords of residuals per subspace."""
@@ -108,9 +113,16 @@ def _compare(index, threshold: float):
         ids, copies = np.asarray(table["id"]), np.asarray(table["copies"])
         units = _units(table["embedding"].combine_chunks())
         members, probing = np.flatnonzero(side), np.flatnonzero(~side)
+        near = table["near"].combine_chunks()
+        homes, home = np.unique(np.asarray(near.filter(pa.array(~side)).flatten()), return_inverse=True)
+        # Whether a member itself probes a home cell of the probing vectors, and so finds its links there.
+        returns = np.zeros((len(members), len(homes)), bool)
+        for probed in np.asarray(near.filter(pa.array(side)).flatten()).reshape(len(members), -1).T if len(members) and len(homes) else ():
+            at = np.minimum(np.searchsorted(homes, probed), len(homes) - 1)
+            returns[np.arange(len(members)), at] |= homes[at] == probed
         fitted = index.value
         codes, error = fitted.encode(units[members], np.full(len(members), cell))
-        links, weights = [], np.zeros(len(probing), np.int64)
+        links, weights, unreturned = [], np.zeros(len(probing), np.int64), np.zeros(len(members), np.int64)
         for start in range(0, len(probing), 256):
             part = probing[start: start + 256]
             likely = fitted.estimates(units[part], cell, codes) + error >= threshold - 1e-9
@@ -120,6 +132,8 @@ def _compare(index, threshold: float):
             close = (exact >= threshold) & (ids[part[q]] != ids[members[m]])
             q, m = q[close], m[close]
             weights[start: start + len(part)] = np.bincount(q, copies[members[m]], len(part))
+            alone = ~returns[m, home[start + q]]
+            unreturned += np.bincount(m[alone], copies[part[q[alone]]], len(members)).astype(np.int64)
             links.append(np.stack((part[q], members[m])))
         pairs = np.concatenate(links, axis=1) if links else np.zeros((2, 0), int)
         # Rows stand for links here: a chain to the smallest joined row links the same vectors with fewer pairs.
@@ -127,18 +141,20 @@ def _compare(index, threshold: float):
         other = np.concatenate((ids[low[probing]], ids[low[members]]))
         return pa.Table.from_arrays(
             [pa.array(np.concatenate((ids[probing], ids[members]))), pa.array(other),
-             pa.array(np.concatenate((weights, np.zeros(len(members), np.int64))))], ["id", "other", "links"])
+             pa.array(np.concatenate((weights, unreturned)))], ["id", "other", "links"])
 
     return compare
 
 
-def link_embeddings(vectors: DataFrame, threshold: float = 0.9, probes: int = PROBES) -> DataFrame:
+def link_embeddings(vectors: DataFrame, threshold: float = 0.9, probes: int | None = None) -> DataFrame:
     """Per row of ``vectors(vec_id, embedding)``: ``n_links``, ``component_id`` and ``kept``.
 
     Two vectors link when their cosine in double precision is at least
     ``threshold``; ``component_id`` is the smallest id reachable over links, and
     ``kept`` marks the row that bears it.  Every pair found is exact; pairs whose
-    cells are far apart can be missed.  Equal vectors are compared once and
+    cells are far apart can be missed.  Each vector is compared with ``probes``
+    cells, by default more of them the more cells there are, and a pair that either
+    finds counts for both.  Equal vectors are compared once and
     counted as often as they occur, so repeated rows link with each other.
 
     Vectors that are null, empty or zero, or hold null or non-finite components,
@@ -158,8 +174,9 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.9, probes: int = PR
     for dim, n in sorted(distinct.groupBy(F.size("embedding")).count().collect()):
         same = distinct.where(F.size("embedding") == dim)
         sample = same.orderBy(F.xxhash64("mark1")).limit(SAMPLE).select("embedding").toArrow()["embedding"].combine_chunks()
-        index = spark.sparkContext.broadcast(fit_index(_units(sample), min(MOST_CELLS, max(1, round(n ** 0.5)))))
-        found.append(_links_of(same, index, threshold, probes))
+        cells = min(MOST_CELLS, max(1, round(n ** 0.5)))
+        index = spark.sparkContext.broadcast(fit_index(_units(sample), cells))
+        found.append(_links_of(same, index, threshold, probes or _probes(cells)))
     if not found:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                            F.lit(True).alias("kept"))
@@ -196,13 +213,13 @@ def _links_of(vectors: DataFrame, index, threshold: float, probes: int) -> DataF
         .join(placed.select(F.explode("cells").alias("cell")).groupBy("cell").agg(F.count("*").alias("probing")), "cell")
     blocks = F.broadcast(sizes.select("cell", F.ceil(F.col("members") / BLOCK).alias("m"), F.ceil(F.col("probing") / BLOCK).alias("p")))
     chance = F.xxhash64("id")
-    members = placed.select("id", "copies", "embedding", F.get("cells", F.lit(0)).alias("cell")).join(blocks, "cell") \
-        .select("*", F.lit(True).alias("member"), F.pmod(chance, "m").alias("mine"),
+    members = placed.select("id", "copies", "embedding", "cells", F.get("cells", F.lit(0)).alias("cell")).join(blocks, "cell") \
+        .select("*", F.lit(True).alias("member"), F.col("cells").alias("near"), F.pmod(chance, "m").alias("mine"),
                 F.explode(F.sequence(F.lit(0).cast("long"), F.col("p") - 1)).alias("theirs"))
-    probing = placed.select("id", "copies", "embedding", F.explode("cells").alias("cell")).join(blocks, "cell") \
+    probing = placed.select("id", "copies", "embedding", F.slice("cells", 1, 1).alias("near"), F.explode("cells").alias("cell")).join(blocks, "cell") \
         .select("*", F.lit(False).alias("member"), F.pmod(chance, "p").alias("theirs"),
                 F.explode(F.sequence(F.lit(0).cast("long"), F.col("m") - 1)).alias("mine"))
-    both = members.select("id", "copies", "embedding", "cell", "member", "mine", "theirs").unionByName(
-        probing.select("id", "copies", "embedding", "cell", "member", "mine", "theirs"))
+    columns = ["id", "copies", "embedding", "near", "cell", "member", "mine", "theirs"]
+    both = members.select(columns).unionByName(probing.select(columns))
     return both.groupBy("mine", "cell", "theirs").applyInArrow(_compare(index, threshold), "id long, other long, links long") \
         .where("id != other or links > 0")
