@@ -146,6 +146,14 @@ def test_languages_are_told_apart(spark):
     assert {r.lang_pred for r in language_id.identify_languages(documents(spark, texts[:3]), None).collect()} == {"und"}
 
 
+def test_texts_of_signs_have_no_language(spark):
+    network = language_id.train_language_network(["aeiou " * 20, "çéèr " * 20], ["xx", "yy"], steps=5)
+    signs = ["\U0001f600 — \U0001f680", "– “” …", "€ 5", "١٢٣", ODD_TEXTS[-1]]
+    rows = {r.doc_id: r for r in language_id.identify_languages(documents(spark, [*signs, "— é", "µ", "日"]), network).collect()}
+    assert [(rows[i].lang_pred, rows[i].score) for i in range(5)] == [("und", 0)] * 5
+    assert all(rows[i].lang_pred in ("xx", "yy") and rows[i].score > 0 for i in (5, 6, 7))
+
+
 def test_toxic_words_are_found_in_unseen_forms(spark):
     rng = random.Random(6)
     # Made-up insults: one stem with changing ends.

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -171,16 +172,21 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFram
             for start, stop, data, offsets in text_slices(batch.column(at), 1 << 20):
                 windows, counts = _windows(data, offsets)
                 owner = np.repeat(np.arange(stop - start), counts)
-                letters = np.bincount(owner, IS_LETTER[windows].sum(axis=1), stop - start)
+                inside = IS_LETTER[windows]
+                # Lead bytes also stand for signs and digits; only the characters tell whether there is a letter.
+                lettered = np.asarray(pc.fill_null(pc.match_substring_regex(batch.column(at).slice(start, stop - start), r"\p{L}"), False))
+                bare = (lettered & (np.bincount(owner, inside.sum(axis=1), stop - start) == 0))[owner]
+                inside[bare] = windows[bare] == 0xC2  # the few letters among Latin-1 signs
+                letters = np.bincount(owner, inside.sum(axis=1), stop - start)
                 languages = network.languages if network else []
                 pooled = np.zeros((stop - start, max(len(languages), 1)))
                 for a in range(0, len(windows) if network else 0, 4096):
                     part = windows[a: a + 4096]
                     chances = network.probabilities(part)
-                    chances *= IS_LETTER[part].T[:, :, None]
+                    chances *= inside[a: a + 4096].T[:, :, None]
                     sums = chances.sum(axis=0)
                     np.add.at(pooled, owner[a: a + 4096], sums)
-                best, known = pooled.argmax(axis=1), (letters > 0) & bool(languages)
+                best, known = pooled.argmax(axis=1), lettered & bool(languages)
                 score = np.where(known, pooled.max(axis=1) / np.maximum(letters, 1), 0.0).clip(0, 1)
                 names = [languages[k] if ok else UNKNOWN for k, ok in zip(best, known)]
                 rows = batch.slice(start, stop - start)
