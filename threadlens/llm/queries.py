@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,9 @@ from threadlens.llm.embedding_dedup import link_embeddings
 from threadlens.llm.inner_products import largest_products
 from threadlens.llm.line_dedup import remove_repeated_lines
 from threadlens.llm.ngram_join import near_duplicate_classes
+from threadlens.llm.storage import stored
 from threadlens.llm.surrogates import replace_personal_data
+from threadlens.llm.vector_codes import compress_vectors
 from threadlens.sources.tables import table_path
 
 
@@ -79,3 +82,13 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest inner products of every fiftieth embedding with all others."""
     vectors = _table(spark, data_dir, "embeddings")
     return largest_products(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes of all embeddings with their errors, those errors summed by label, and a digest of the codebooks."""
+    coded, books = compress_vectors(_table(spark, data_dir, "embeddings"))
+    coded = stored(coded, "codes")
+    sums = stored(coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "label-errors")
+    digest = hashlib.sha256(",".join(map(str, books.ravel())).encode()).hexdigest()
+    return coded.join(sums, F.col("label").eqNullSafe(F.col("of"))) \
+        .select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
