@@ -2,10 +2,15 @@
 
 import pytest
 
-from threadlens.plans import activity, labels, metrics, ranking, sentiment, storage, streams, text
+from threadlens.plans import activity, communities, labels, metrics, ranking, sentiment, storage, streams, text, trends
 from tests.helpers import assert_same_rows
 
 CASES = {
+    "community_overlap": (communities.community_overlap, communities.COMMUNITY_OVERLAP_SQL),
+    "distinctive_terms": (communities.distinctive_terms, communities.DISTINCTIVE_TERMS_SQL),
+    "category_keyword_trends": (trends.category_keyword_trends, trends.CATEGORY_KEYWORD_TRENDS_SQL),
+    "activity_surges": (trends.activity_surges, trends.ACTIVITY_SURGES_SQL),
+    "discussion_decay": (trends.discussion_decay, trends.DISCUSSION_DECAY_SQL),
     "overall_stats": (activity.overall_stats, activity.OVERALL_STATS_SQL),
     "category_stats": (activity.category_stats, activity.CATEGORY_STATS_SQL),
     "subreddit_stats": (activity.subreddit_stats, activity.SUBREDDIT_STATS_SQL),

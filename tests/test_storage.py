@@ -24,7 +24,7 @@ def _scratch():
 
 def test_csv_round_trip_keeps_text_and_nulls(spark):
     # made-up rows with awkward text for the test
-    rows = [("a", 'comma, "quotes"\nline break \\', None, 3), ("b", "", "  spaces  ", None), ("c", "NA", "é😀", 0)]
+    rows = [("a", 'comma, "quotes"\nline break \\', None, 3), ("b", "", "  spaces  ", None), ("c", "NA", "é😀", 0), ("d", "\x01", "\r\n", 1)]
     df = spark.createDataFrame(rows, "id string, title string, body string, score bigint")
     path = os.path.join(_scratch(), "x")
     write_dataset(df, path, "csv")
@@ -49,14 +49,12 @@ def test_upsert_is_order_independent_idempotent_and_restartable(spark, data_root
     _same(storage.merge_listing_batches(backward, snaps, list(reversed(listings))), expected)
     # a rerun of every batch changes nothing
     _same(storage.merge_listing_batches(forward, snaps, listings), expected)
-    # a stop after writing data but before the commit leaves an orphan folder readers never see
-    root = _scratch()
-    table = storage.combined_posts_table(spark, root)
-    table.append(coerce_timestamps(snaps.where(F.col("listing") == listings[0])))
-    orphan = os.path.join(root, "data", "v00000002-orphan")
-    coerce_timestamps(snaps).write.parquet(orphan)
-    _same(table.read(), dedup_posts(snaps.where(F.col("listing") == listings[0])))
-    _same(storage.merge_listing_batches(table, snaps, listings), expected)
+    # a stop within a batch leaves files that no reader sees; the batch is then added again
+    stopped = storage.combined_posts_table(spark, _scratch())
+    stopped.append(coerce_timestamps(snaps.where(F.col("listing") == listings[0])))
+    coerce_timestamps(snaps).write.parquet(os.path.join(stopped.path, "_temporary", "0", "task"))
+    _same(stopped.read(), dedup_posts(snaps.where(F.col("listing") == listings[0])))
+    _same(storage.merge_listing_batches(stopped, snaps, listings), expected)
 
 
 def test_later_collection_of_the_same_listing_is_added(spark, data_root):
@@ -156,7 +154,7 @@ def test_collection_keeps_every_fetch_and_comment(spark, data_root):
     raw = read_table(spark, d, "post_dumps")
     names = ("stopwords", "nouns", "noun_exceptions", "lexicon", "modifiers")
     lists = load_word_lists(*[read_table(spark, d, n) for n in names])
-    counts = run_collection(spark, raw, read_table(spark, d, "taxonomy"), lists, _scratch())
+    counts = storage.count_by_listing(run_collection(spark, raw, read_table(spark, d, "taxonomy"), lists, _scratch()))
     got = {(r.kind, r.listing): r.rows for r in counts.collect()}
     for r in raw.groupBy("listing").count().collect():
         assert got[("posts", r.listing)] == r["count"]
@@ -168,17 +166,17 @@ def test_analysis_outputs_are_consistent(spark, data_root):
     import glob
 
     from threadlens.plans.inputs import Inputs
-    from threadlens.plans.jobs import run_analysis
+    from threadlens.plans.jobs import write_analysis
 
     d = f"{data_root}/odd"
     out = _scratch()
-    got = {r.output: r.rows for r in run_analysis(spark, Inputs(spark, d), out, "2024-04-01 00:00:00").collect()}
+    got = {name: df.count() for name, df in write_analysis(spark, Inputs(spark, d), out, "2024-04-01 00:00:00").items()}
     posts = dedup_posts(read_table(spark, d, "post_snapshots")).count()
     comments = dedup_comments(read_table(spark, d, "comment_snapshots")).count()
     assert got["combined_posts"] == got["clean_posts"] == got["sentiment"] == posts
     assert got["combined_comments"] == got["clean_comments"] == comments
     daily = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(
-        os.path.join(out, "datasets", "daily_category"))
+        os.path.join(out, "datasets", "csv", "daily_category"))
     assert daily.agg(F.sum(F.col("post_count").cast("long"))).first()[0] == posts
     names = sorted(os.path.basename(p) for p in glob.glob(os.path.join(out, "reports", "*.md")))
     assert "analysis_summary.md" in names and len(names) >= 2

@@ -7,6 +7,7 @@ from threadlens.functions.text import clean_text
 from threadlens.operators.sentiment import score_comments, score_posts
 from threadlens.operators.wordjoin import WordTables
 from threadlens.operators.words import WordLists, load_word_lists, preprocess_comments, preprocess_posts
+from threadlens.plans.jobs import run_collection
 from threadlens.sources.tables import read_table
 
 
@@ -68,3 +69,14 @@ def test_join_path_lexicon_hits_equal_embedded(odd_inputs):
     a = with_lexicon_hits(df, "clean_body", _lists(tables, 100_000)).select(*cols)
     b = with_lexicon_hits(df, "clean_body", _lists(tables, 5)).select(*cols)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_collection_does_not_depend_on_the_size_of_word_lists(spark, data_root, odd_inputs, tmp_path):
+    """Comments fetched in several listings keep tokens and sentiment of their own."""
+    tables, _, _ = odd_inputs
+    raw, taxonomy = read_table(spark, f"{data_root}/odd", "post_dumps"), read_table(spark, f"{data_root}/odd", "taxonomy")
+    small, large = (run_collection(spark, raw, taxonomy, _lists(tables, most), str(tmp_path / str(most))) for most in (100_000, 5))
+    for kind in ("posts", "comments"):
+        a, b = small[kind], large[kind].select(*small[kind].columns)
+        assert a.count() == b.count() > a.select("id").distinct().count()
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -8,6 +8,8 @@ hash of the item id, so it is reproducible and independent of the label.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, IndexToString, RegexTokenizer, StringIndexer
@@ -62,3 +64,23 @@ def train_and_predict(items: DataFrame) -> DataFrame:
     scored = model.transform(staged)
     to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
     return to_label.transform(scored).select("item_id", "split", "predicted")
+
+
+def cross_predict(items: DataFrame, folds: int = 5) -> DataFrame:
+    """``items(item_id, text, label)`` with ``predicted``, each by a model that saw neither the item nor its label.
+
+    Items are dealt into ``folds`` parts by a hash of ``item_id``; each part is
+    predicted by a model trained on the others.  Without others, as with a single
+    item, the prediction is ``neutral``.  All columns are kept.
+    """
+    fold = F.pmod(F.xxhash64("item_id", F.lit("fold")), F.lit(folds))
+    parts = []
+    for k in range(folds):
+        rest, own = items.where(fold != k), items.where(fold == k)
+        if rest.isEmpty():
+            parts.append(own.withColumn("predicted", F.lit("neutral")))
+            continue
+        model = sentiment_pipeline().fit(rest.select("text", "label"))
+        to_label = IndexToString(inputCol="prediction", outputCol="predicted", labels=model.stages[0].labels)
+        parts.append(to_label.transform(model.transform(own)).select(*items.columns, "predicted"))
+    return reduce(DataFrame.unionByName, parts)

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.functions.time import utc_date
-from threadlens.operators.joins import broadcast_if_small
 
 CORRELATION_FEATURES = (
     "score", "num_comments", "upvote_ratio", "title_length", "selftext_length", "total_length",
@@ -64,31 +63,16 @@ def headline_metrics(posts: DataFrame) -> DataFrame:
     ``posts`` needs ``sentiment_compound``, ``sentiment_category``,
     ``num_comments``, ``total_length`` and ``subreddit``.
     """
-    rows = posts.select(
-        F.lit(True).alias("_post"),
-        F.col("sentiment_compound").alias("compound"),
-        F.col("sentiment_category").alias("label"),
-        F.col("num_comments").cast("double").alias("comments"),
-        F.col("total_length").cast("double").alias("length"),
-        F.lit(None).cast("double").alias("community_mean"),
-    )
-    per_community = posts.groupBy("subreddit").agg(F.avg("sentiment_compound").alias("community_mean")).select(
-        F.lit(False).alias("_post"),
-        *[F.lit(None).cast(t).alias(c) for c, t in
-          (("compound", "double"), ("label", "string"), ("comments", "double"), ("length", "double"))],
-        "community_mean",
-    )
-    is_post = F.col("_post")
-    return rows.unionByName(per_community).agg(
-        F.avg(F.when(is_post, F.col("compound"))).alias("mean_sentiment"),
-        F.avg(F.when(is_post, F.col("comments"))).alias("mean_comments"),
-        F.try_divide(
-            F.count_if(is_post & (F.col("label") == "negative")).cast("double"),
-            F.count_if(is_post & F.col("label").isNotNull()).cast("double"),
-        ).alias("negative_share"),
-        pearson(F.when(is_post, F.col("length")), F.when(is_post, F.col("comments"))).alias("length_comment_corr"),
-        F.var_samp(F.when(~is_post, F.col("community_mean"))).alias("subreddit_sentiment_var"),
-    )
+    comments, length = F.col("num_comments").cast("double"), F.col("total_length").cast("double")
+    # One aggregate gives a row for each community and one for all posts.
+    levels = posts.rollup("subreddit").agg(
+        F.grouping("subreddit").alias("_all"), F.avg("sentiment_compound").alias("mean_sentiment"), F.avg(comments).alias("mean_comments"),
+        F.try_divide(F.count_if(F.col("sentiment_category") == "negative").cast("double"),
+                     F.count("sentiment_category").cast("double")).alias("negative_share"),
+        pearson(length, comments).alias("length_comment_corr"))
+    overall = [F.max(F.when(F.col("_all") == 1, F.col(c))).alias(c)
+               for c in ("mean_sentiment", "mean_comments", "negative_share", "length_comment_corr")]
+    return levels.agg(*overall, F.var_samp(F.when(F.col("_all") == 0, F.col("mean_sentiment"))).alias("subreddit_sentiment_var"))
 
 
 def engagement_ratios(posts: DataFrame, key: str = "subreddit") -> DataFrame:
@@ -109,12 +93,12 @@ def engagement_ratios(posts: DataFrame, key: str = "subreddit") -> DataFrame:
 def post_age(posts: DataFrame, key: str = "subreddit") -> DataFrame:
     """Seconds from creation to collection, min-max scaled within ``key``.
 
-    The per-community range is a small aggregate joined back (broadcast when
-    small), so a community holding most posts is never one window partition.
+    The per-community range is a small aggregate joined back, so a community
+    holding most posts is never one window partition.
     """
     aged = posts.withColumn("age_seconds", F.col("collection_time") - F.col("created_utc"))
     ranges = aged.groupBy(key).agg(F.min("age_seconds").alias("_lo"), F.max("age_seconds").alias("_hi"))
-    joined = aged.join(broadcast_if_small(ranges), key, "left")
+    joined = aged.join(ranges, key, "left")
     span = F.col("_hi") - F.col("_lo")
     return joined.withColumn(
         "age_scaled", F.when(span > 0, (F.col("age_seconds") - F.col("_lo")) / span)

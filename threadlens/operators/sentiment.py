@@ -23,11 +23,13 @@ document length however Catalyst inlines or pushes the expression.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.text import clean_text, combine_text
-from threadlens.operators.wordjoin import annotated_tokens
+from threadlens.operators.wordjoin import with_annotated_tokens
 from threadlens.operators.words import WordLists, cached_expression, lookup
 
 BOOST = 0.293
@@ -151,8 +153,7 @@ def sentiment_struct(text: Column, lists: WordLists) -> Column:
     )
 
 
-def with_sentiment(df: DataFrame, text_col: str, lists, keys: tuple[str, ...] = ("id",),
-                   condition: Column | None = None) -> DataFrame:
+def with_sentiment(df: DataFrame, text_col: str, lists, condition: Column | None = None) -> DataFrame:
     """Add a ``_sent`` struct scoring ``text_col`` (NULL where ``condition`` is false).
 
     Embedded word lists score within the row; word tables too large to
@@ -161,14 +162,14 @@ def with_sentiment(df: DataFrame, text_col: str, lists, keys: tuple[str, ...] =
     if isinstance(lists, WordLists):
         sent = sentiment_struct(F.col(text_col), lists)
         return df.withColumn("_sent", sent if condition is None else F.when(condition, sent))
-    ann = annotated_tokens(df, keys, text_tokens(F.col(text_col)), lists)
-    joined = df.join(ann, list(keys), "left")
+    text = F.col(text_col) if condition is None else F.when(condition, F.col(text_col))
+    joined = with_annotated_tokens(df, text, text_tokens, lists)
     empty = F.array().cast("array<struct<t:string,v:double,kind:string,lex:boolean>>")
     sent = score_annotated(F.coalesce(F.col("_ann"), empty))
     return joined.withColumn("_sent", sent if condition is None else F.when(condition, sent)).drop("_ann")
 
 
-def with_lexicon_hits(df: DataFrame, text_col: str, lists, keys: tuple[str, ...] = ("id",)) -> DataFrame:
+def with_lexicon_hits(df: DataFrame, text_col: str, lists) -> DataFrame:
     """Add ``scored_tokens`` and ``lexicon_tokens``: scored tokens and those in the lexicon."""
     def counts(anns):
         return F.struct(F.size(anns).alias("n"), F.size(F.filter(anns, lambda a: a["lex"])).alias("hits"))
@@ -177,10 +178,9 @@ def with_lexicon_hits(df: DataFrame, text_col: str, lists, keys: tuple[str, ...]
         c = let(text_tokens(F.col(text_col)), lambda toks: counts(annotate(toks, lists)))
         staged = df.withColumn("_c", c)
     else:
-        ann = annotated_tokens(df, keys, text_tokens(F.col(text_col)), lists)
         empty = F.array().cast("array<struct<t:string,v:double,kind:string,lex:boolean>>")
-        staged = df.join(ann, list(keys), "left").withColumn("_c", counts(F.coalesce(F.col("_ann"), empty)))
-        staged = staged.drop("_ann")
+        staged = with_annotated_tokens(df, F.col(text_col), text_tokens, lists) \
+            .withColumn("_c", counts(F.coalesce(F.col("_ann"), empty))).drop("_ann")
     return staged.withColumns({"scored_tokens": F.col("_c.n"), "lexicon_tokens": F.col("_c.hits")}).drop("_c")
 
 
@@ -194,29 +194,40 @@ def _unpack(df: DataFrame, prefix: str = "sentiment_") -> DataFrame:
     }).drop("_sent")
 
 
-def score_text(df: DataFrame, text_col: str, lists, prefix: str = "sentiment_",
-               keys: tuple[str, ...] = ("id",)) -> DataFrame:
+def score_text(df: DataFrame, text_col: str, lists, prefix: str = "sentiment_") -> DataFrame:
     """Add compound, pos, neg, neu and label columns scoring ``text_col``.
 
     ``text_col`` must already be cleaned.  A text without tokens gets
-    0, 0, 0, 0 and ``neutral``.  ``keys`` identify a row (used only when
-    the word lists are scored by joins).
+    0, 0, 0, 0 and ``neutral``.
     """
-    return _unpack(with_sentiment(df, text_col, lists, keys), prefix)
+    return _unpack(with_sentiment(df, text_col, lists), prefix)
 
 
-def score_posts(posts: DataFrame, lists, keys: tuple[str, ...] = ("id",)) -> DataFrame:
+def score_posts(posts: DataFrame, lists) -> DataFrame:
     """Score each post on ``clean(title) + ' ' + clean(selftext)``.
 
     Adds ``full_clean_text`` when absent.  No score is ever NULL.
     """
     if "full_clean_text" not in posts.columns:
         posts = posts.withColumn("full_clean_text", combine_text("title", "selftext"))
-    return score_text(posts, "full_clean_text", lists, keys=keys)
+    return score_text(posts, "full_clean_text", lists)
 
 
-def score_comments(comments: DataFrame, lists, keys: tuple[str, ...] = ("id",)) -> DataFrame:
+def score_comments(comments: DataFrame, lists) -> DataFrame:
     """Score each comment on ``clean(body)``; an empty cleaned body gives NULLs."""
     if "clean_body" not in comments.columns:
         comments = comments.withColumn("clean_body", clean_text("body"))
-    return _unpack(with_sentiment(comments, "clean_body", lists, keys, F.col("clean_body") != ""))
+    return _unpack(with_sentiment(comments, "clean_body", lists, F.col("clean_body") != ""))
+
+
+def backfill_sentiment(posts: DataFrame, lists, text_col: str = "full_clean_text") -> DataFrame:
+    """Complete the five sentiment columns of partly scored posts.
+
+    A row with all five values keeps them and is not scored.  One
+    that lacks any gets all five anew from the cleaned text ``text_col``, so old
+    and new values are never mixed.
+    """
+    missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in SENTIMENT_COLUMNS])
+    staged = with_sentiment(posts, text_col, lists, missing)
+    scored = dict(zip(SENTIMENT_COLUMNS, ("compound", "pos", "neg", "neu", "label")))
+    return staged.withColumns({c: F.when(missing, F.col("_sent")[part]).otherwise(F.col(c)) for c, part in scored.items()}).drop("_sent")

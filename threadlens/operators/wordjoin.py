@@ -3,19 +3,21 @@
 When a word list exceeds the bound of ``WordLists.from_tables``, the same
 rules run as joins instead of literal lookups:
 
-1. tokens are exploded with their position, ``(keys, pos, word)``;
+1. tokens of each distinct text are exploded with their position, ``(text, pos, word)``;
 2. the distinct vocabulary (a partial aggregate, far smaller than the token
    stream) is joined with the word tables once per word;
 3. tokens are joined with the per-word results (adaptive execution splits
    skewed partitions of very common words, or broadcasts a small result);
-4. tokens are regrouped per row in position order, bounded by the length of
-   that row's own text.
+4. tokens are regrouped per text in position order, bounded by the length of
+   that text, and joined back to its rows.
 
-Results equal those of the embedded path.
+A text alone decides its tokens, so rows need no key, and rows that repeat an id
+keep tokens of their own.  Results equal those of the embedded path.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -36,14 +38,24 @@ class WordTables:
     modifiers: DataFrame | None = None
 
 
-def _positioned(df: DataFrame, keys: tuple[str, ...], tokens: Column) -> DataFrame:
-    return df.select(*keys, F.posexplode(tokens).alias("pos", "word"))
+def _positioned(texts: DataFrame, tokens: Column) -> DataFrame:
+    return texts.select("_text", F.posexplode(tokens).alias("pos", "word"))
 
 
-def _regroup(tokens: DataFrame, keys: tuple[str, ...], value: Column, name: str) -> DataFrame:
-    """Per row of ``keys``: ``value`` of its tokens in position order."""
-    grouped = tokens.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("pos", value.alias("x")))).alias("_a"))
-    return grouped.select(*keys, F.transform("_a", lambda s: s["x"]).alias(name))
+def _regroup(tokens: DataFrame, value: Column, name: str) -> DataFrame:
+    """Per text: ``value`` of its tokens in position order."""
+    grouped = tokens.groupBy("_text").agg(F.array_sort(F.collect_list(F.struct("pos", value.alias("x")))).alias("_a"))
+    return grouped.select("_text", F.transform("_a", lambda s: s["x"]).alias(name))
+
+
+def _per_text(df: DataFrame, cleaned: Column, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``df`` with the columns that ``build`` makes of its distinct texts, ``(_text, cleaned)``.
+
+    Texts are told apart by a digest, which is what the token rows carry.
+    """
+    keyed = df.withColumn("_text", F.md5(cleaned.cast("binary")))
+    texts = keyed.groupBy("_text").agg(F.first(cleaned).alias("cleaned"))
+    return keyed.join(build(texts), "_text", "left").drop("_text")
 
 
 def lemma_table(vocab: DataFrame, tables: WordTables) -> DataFrame:
@@ -78,19 +90,22 @@ def kept_vocabulary(tokens: DataFrame, tables: WordTables) -> DataFrame:
     return vocab
 
 
-def processed_tokens(df: DataFrame, keys: tuple[str, ...], cleaned: Column, tables: WordTables,
-                     name: str = "processed_tokens", lemmatize: bool = True) -> DataFrame:
-    """``(keys, name)``: split, stop words dropped, lemmatised, by joins."""
-    toks = _positioned(df, keys, split_words(cleaned))
-    vocab = kept_vocabulary(toks, tables)
-    lemmas = lemma_table(vocab, tables) if lemmatize else vocab.withColumn("lemma", F.col("word"))
-    kept = toks.join(lemmas, "word", "inner")
-    return _regroup(kept, keys, F.col("lemma"), name)
+def with_joined_tokens(df: DataFrame, cleaned: Column, tables: WordTables, name: str = "processed_tokens") -> DataFrame:
+    """Add ``name``: words of ``cleaned`` text, stop words dropped, lemmatised; NULL without any."""
+    def build(texts: DataFrame) -> DataFrame:
+        toks = _positioned(texts, split_words("cleaned"))
+        return _regroup(toks.join(lemma_table(kept_vocabulary(toks, tables), tables), "word"), F.col("lemma"), name)
+
+    return _per_text(df, cleaned, build)
+
+
+def with_annotated_tokens(df: DataFrame, text: Column, tokens: Callable[[Column], Column], tables: WordTables) -> DataFrame:
+    """Add ``_ann``: per token of ``text`` ``t, v, kind, lex`` as in the embedded path; NULL without tokens."""
+    return _per_text(df, text, lambda texts: _annotated(texts, tokens(F.col("cleaned")), tables))
 
 
-def annotated_tokens(df: DataFrame, keys: tuple[str, ...], tokens: Column, tables: WordTables) -> DataFrame:
-    """``(keys, _ann)``: per token ``t, v, kind, lex`` as in the embedded path, by joins."""
-    toks = _positioned(df, keys, tokens)
+def _annotated(texts: DataFrame, tokens: Column, tables: WordTables) -> DataFrame:
+    toks = _positioned(texts, tokens)
     vocab = toks.select("word").distinct()
     info = vocab
     if tables.lexicon is not None:
@@ -108,4 +123,4 @@ def annotated_tokens(df: DataFrame, keys: tuple[str, ...], tokens: Column, table
         F.col("kind").cast("string").alias("kind"),
         F.col("valence").isNotNull().alias("lex"),
     )
-    return _regroup(annotated, keys, value, "_ann")
+    return _regroup(annotated, value, "_ann")

@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 
 from threadlens.functions.text import clean_text, split_words
 
-# Largest word list embedded in a plan as literals.  Embedded lists score
-# faster than joins (1.2M tokens against 7,500 lexicon words: 4.8 s against
-# 13.8 s on 8 cores), but building the expression costs about 2 ms per word
-# once per session, so larger lists take the join path.
+# Largest word list embedded in a plan as literals.  Embedded lists score faster
+# than joins, but each of their words adds to the time for building the plan, so
+# larger lists are joined.  Results are the same either way.
 MAX_LIST_ENTRIES = 20_000
 
 # Plural endings and their singular replacements, tried in this order.
@@ -212,28 +211,26 @@ def process_tokens(cleaned: Column, lists: WordLists) -> Column:
     return cached_expression("process_tokens", cleaned, lists, lambda c, wl: lemmatize(tokens(c, wl), wl))
 
 
-def with_processed_tokens(df: DataFrame, cleaned: Column, lists, keys: tuple[str, ...] = ("id",),
-                          name: str = "processed_tokens") -> DataFrame:
+def with_processed_tokens(df: DataFrame, cleaned: Column, lists, name: str = "processed_tokens") -> DataFrame:
     """Add the processed word list of ``cleaned`` text as ``name`` (never NULL).
 
-    Embedded word lists work within the row; word tables too large to embed
-    go through joins on the distinct vocabulary (``wordjoin``), keyed by ``keys``.
+    Embedded word lists work within the row; word tables too large to embed go
+    through joins on the distinct vocabulary (``wordjoin``).
     """
     if isinstance(lists, WordLists):
         return df.withColumn(name, process_tokens(cleaned, lists))
-    from threadlens.operators.wordjoin import processed_tokens
+    from threadlens.operators.wordjoin import with_joined_tokens
 
-    joined = df.join(processed_tokens(df, keys, cleaned, lists, "_pt"), list(keys), "left")
-    return joined.withColumn(name, F.coalesce(F.col("_pt"), F.array().cast("array<string>"))).drop("_pt")
+    return with_joined_tokens(df, cleaned, lists, "_pt") \
+        .withColumn(name, F.coalesce(F.col("_pt"), F.array().cast("array<string>"))).drop("_pt")
 
 
-def preprocess_comments(comments: DataFrame, lists, keys: tuple[str, ...] = ("id",)) -> DataFrame:
+def preprocess_comments(comments: DataFrame, lists) -> DataFrame:
     """Add ``clean_body`` and ``processed_tokens`` (never NULL) to comments."""
-    return with_processed_tokens(comments.withColumn("clean_body", clean_text("body")), F.col("clean_body"),
-                                 lists, keys)
+    return with_processed_tokens(comments.withColumn("clean_body", clean_text("body")), F.col("clean_body"), lists)
 
 
-def preprocess_posts(posts: DataFrame, lists, keys: tuple[str, ...] = ("id",)) -> DataFrame:
+def preprocess_posts(posts: DataFrame, lists) -> DataFrame:
     """Add cleaned title and body, combined text and its processed tokens.
 
     The combined text is cleaned a second time before splitting.
@@ -243,7 +240,7 @@ def preprocess_posts(posts: DataFrame, lists, keys: tuple[str, ...] = ("id",)) -
         .withColumn("clean_selftext", clean_text("selftext"))
         .withColumn("full_clean_text", F.concat("clean_title", F.lit(" "), "clean_selftext"))
     )
-    return with_processed_tokens(staged, clean_text("full_clean_text"), lists, keys)
+    return with_processed_tokens(staged, clean_text("full_clean_text"), lists)
 
 
 def load_word_lists(stopwords: DataFrame | None = None, nouns: DataFrame | None = None,

@@ -21,12 +21,15 @@ from threadlens.sources.tables import read_table
 
 
 class Inputs:
-    """Tables of one data folder and the frames every job builds from them."""
+    """Tables of one data folder and the frames every job builds from them.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``tables`` replaces tables of the folder, such as snapshots that another job wrote.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, tables: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.data_dir = data_dir
-        self._tables: dict[str, DataFrame] = {}
+        self._tables = dict(tables or {})
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.operators import classifier, labels, words
+from threadlens.functions.text import clean_text, combine_text
+from threadlens.operators import classifier, labels
 from threadlens.plans.inputs import Inputs
 from threadlens.plans.reference_views import SCORED_WITH
+from threadlens.sources.datasets import stored
 
 
 def label_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,39 +17,65 @@ def label_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.label_consensus(Inputs(spark, data_dir).table("hand_labels"))
 
 
-def _lexicon_predictions(inp: Inputs) -> DataFrame:
+def labelled_inputs(inp: Inputs) -> tuple[Inputs, DataFrame]:
+    """Inputs whose snapshots hold only items with a consensus label, and those labels.
+
+    Texts are cleaned and scored for labelled items alone, which are few among all.
+    """
+    consensus = stored(labels.label_consensus(inp.table("hand_labels")).where(F.col("consensus").isNotNull()), "consensus")
+    items = consensus.select(F.col("item_id").alias("id"))
+    only = {name: inp.table(name).join(items, "id", "left_semi") for name in ("post_snapshots", "comment_snapshots")}
+    return Inputs(inp.spark, inp.data_dir, only), consensus
+
+
+def lexicon_predictions(inp: Inputs) -> DataFrame:
+    """``(item_id, kind, subreddit, text, predicted)`` of every post, and of comments with a text."""
     posts = inp.scored_posts(categorized=False).select(
-        F.col("id").alias("item_id"), "subreddit", F.col("sentiment_category").alias("predicted"))
+        F.col("id").alias("item_id"), F.lit("post").alias("kind"), "subreddit", F.col("full_clean_text").alias("text"),
+        F.col("sentiment_category").alias("predicted"))
     comments = inp.scored_comments().where(F.col("sentiment_category").isNotNull()).select(
-        F.col("id").alias("item_id"), "subreddit", F.col("sentiment_category").alias("predicted"))
+        F.col("id").alias("item_id"), F.lit("comment").alias("kind"), "subreddit", F.col("clean_body").alias("text"),
+        F.col("sentiment_category").alias("predicted"))
     return posts.unionByName(comments)
 
 
 def evaluate_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and macro F1 of lexicon labels against consensus, per community and overall."""
-    inp = Inputs(spark, data_dir)
-    consensus = labels.label_consensus(inp.table("hand_labels")).where(F.col("consensus").isNotNull())
-    joined = _lexicon_predictions(inp).join(consensus, "item_id", "inner")
+    inp, consensus = labelled_inputs(Inputs(spark, data_dir))
+    joined = lexicon_predictions(inp).join(consensus, "item_id", "inner")
     return labels.evaluate(joined.select(
         F.lit("lexicon").alias("model"), F.col("subreddit").alias("grp"), "predicted",
         F.col("consensus").alias("actual"),
     ))
 
 
+def compare_sentiment_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and macro F1 of the lexicon and of a learned classifier on the same items, per community and overall.
+
+    Each item's learned label comes from a classifier trained without it.  Both
+    labels of every item are stored.
+    """
+    inp, consensus = labelled_inputs(Inputs(spark, data_dir))
+    items = stored(lexicon_predictions(inp).join(consensus, "item_id").select(
+        "item_id", "kind", "subreddit", "text", F.col("predicted").alias("lexicon"), F.col("consensus").alias("label")), "labelled-items")
+    judged = stored(classifier.cross_predict(items).drop("text").withColumnRenamed("predicted", "learned"), "labels-of-both-models")
+    both = F.explode(F.array(*[F.struct(F.lit(m).alias("model"), F.col(m).alias("predicted")) for m in ("lexicon", "learned")]))
+    return labels.evaluate(judged.select(both.alias("m"), "subreddit", "label").select(
+        "m.model", F.col("subreddit").alias("grp"), "m.predicted", F.col("label").alias("actual")))
+
+
 def labelled_texts(inp: Inputs) -> DataFrame:
     """``item_id, text, label`` for items with a consensus label and known text."""
-    consensus = labels.label_consensus(inp.table("hand_labels")).where(F.col("consensus").isNotNull())
-    posts = words.preprocess_posts(inp.posts, inp.token_lists).select(
-        F.col("id").alias("item_id"), F.col("full_clean_text").alias("text"))
-    comments = words.preprocess_comments(inp.comments, inp.token_lists).select(
-        F.col("id").alias("item_id"), F.col("clean_body").alias("text"))
+    inp, consensus = labelled_inputs(inp)
+    posts = inp.posts.select(F.col("id").alias("item_id"), combine_text("title", "selftext").alias("text"))
+    comments = inp.comments.select(F.col("id").alias("item_id"), clean_text("body").alias("text"))
     return posts.unionByName(comments).join(consensus, "item_id", "inner").select(
         "item_id", "text", F.col("consensus").alias("label"))
 
 
 def train_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a text classifier on consensus labels; predict train and held-out items."""
-    return classifier.train_and_predict(labelled_texts(Inputs(spark, data_dir)))
+    return classifier.train_and_predict(stored(labelled_texts(Inputs(spark, data_dir)), "labelled-texts"))
 
 
 # DuckDB reference SQL for label consensus, over the input tables as views.

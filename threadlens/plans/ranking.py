@@ -87,11 +87,9 @@ def top_posts_per_subreddit(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_keywords_by_subreddit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per configured community, the ten keywords in the most posts' top-five lists."""
     inp = Inputs(spark, data_dir)
-    prepared = words.preprocess_posts(inp.posts, inp.token_lists).select("id", "subreddit", "processed_tokens")
-    with_kw = keywords.with_top_keywords(prepared)
-    configured = taxonomy.configured_posts(with_kw, inp.taxonomy)
-    ranked = keywords.keyword_post_counts(configured.withColumnRenamed("tax_category", "category"),
-                                          ["category", "subreddit"], 10)
+    configured = taxonomy.configured_posts(inp.posts.drop("category"), inp.taxonomy).withColumnRenamed("tax_category", "category")
+    with_kw = keywords.with_top_keywords(words.preprocess_posts(configured, inp.token_lists))
+    ranked = keywords.keyword_post_counts(with_kw, ["category", "subreddit"], 10)
     return ranked.select("category", "subreddit", "keyword", "posts", "rank")
 
 

@@ -17,6 +17,7 @@ from threadlens import schemas
 from threadlens.functions.text import category_slug, combine_text
 from threadlens.operators import features, prepare, stats
 from threadlens.operators.joins import broadcast_if_small
+from threadlens.operators.sentiment import backfill_sentiment
 from threadlens.plans import sentiment as sentiment_plans
 from threadlens.plans.activity import DEDUP_COMMENTS_SQL, DEDUP_POSTS_SQL
 from threadlens.plans.inputs import Inputs
@@ -24,15 +25,13 @@ from threadlens.plans.reference_views import POSTS_COMMENTS_WITH, POSTS_WITH, UT
 from threadlens.session import new_work_dir
 from threadlens.sources import dumps
 from threadlens.sources.datasets import read_dataset, write_dataset
+from threadlens.sources.keyed import KeyedTable
 from threadlens.sources.tables import table_path
-from threadlens.sources.versioned import VersionedTable
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet",
-                    partition_by: list[str] | None = None) -> DataFrame:
-    schema = df.schema
-    write_dataset(df, path, fmt, partition_by)
-    return read_dataset(spark, path, schema, fmt).select(*schema.fieldNames())
+def _write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    write_dataset(df, path, partition_by=partition_by)
+    return read_dataset(spark, path, df.schema).select(*df.columns)
 
 
 def ingest_post_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,36 +48,41 @@ def flatten_dump_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_and_read(spark, dumps.flatten_comments(raw), out)
 
 
-def write_snapshots(spark: SparkSession, posts: DataFrame, comments: DataFrame, out_dir: str,
-                    fmt: str = "csv") -> dict[str, DataFrame]:
-    """Write post and comment snapshots split by listing; return them read back."""
-    back = {}
-    for kind, df, schema in (("posts", posts, schemas.POST_SNAPSHOTS), ("comments", comments, schemas.COMMENT_SNAPSHOTS)):
-        path = os.path.join(out_dir, kind)
-        write_dataset(df.select(*schema.fieldNames()), path, fmt, partition_by=["listing"])
-        back[kind] = read_dataset(spark, path, schema, fmt).select(*schema.fieldNames())
-    return back
+def write_snapshots(spark: SparkSession, posts: DataFrame, comments: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Write post and comment snapshots with all their columns, one folder per listing; return them read back."""
+    return {kind: _write_and_read(spark, df, os.path.join(out_dir, kind), ["listing"])
+            for kind, df in (("posts", posts), ("comments", comments))}
+
+
+def count_by_listing(snapshots: dict[str, DataFrame]) -> DataFrame:
+    """``(kind, listing, rows)`` of stored snapshots."""
+    return prepare.union_snapshots([
+        df.groupBy("listing").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(kind).alias("kind"), "listing", "rows")
+        for kind, df in snapshots.items()])
 
 
 def write_listing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every snapshot row split by listing as CSV; count what reads back."""
+    """Write every snapshot row split by listing; count what reads back."""
     inp = Inputs(spark, data_dir)
-    back = write_snapshots(spark, inp.table("post_snapshots"), inp.table("comment_snapshots"),
-                           new_work_dir(spark, "snapshots"))
-    counts = [
-        df.groupBy("listing").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(kind).alias("kind"), "listing", "rows")
-        for kind, df in back.items()
-    ]
-    return prepare.union_snapshots(counts)
+    return count_by_listing(write_snapshots(spark, inp.table("post_snapshots"), inp.table("comment_snapshots"),
+                                            new_work_dir(spark, "snapshots")))
 
 
 def enriched_posts(inp: Inputs) -> DataFrame:
-    """Deduplicated posts with every derived feature and processed tokens."""
+    """Deduplicated posts with every derived feature and processed tokens.
+
+    Snapshots that the collection wrote hold them already; of these only posts
+    without complete sentiment are scored.
+    """
+    if set(features.POST_FEATURES) <= set(inp.posts.columns):
+        return backfill_sentiment(inp.categorized_posts.drop("stored_category"), inp.all_lists)
     return sentiment_plans.post_features_of(inp)
 
 
 def enriched_comments(inp: Inputs) -> DataFrame:
-    """Deduplicated comments with features, sentiment and processed tokens."""
+    """Deduplicated comments with features, sentiment and processed tokens, reused where the snapshots hold them."""
+    if set(features.COMMENT_FEATURES) <= set(inp.comments.columns):
+        return inp.comments
     return features.enrich_comments(inp.comments, inp.all_lists)
 
 
@@ -91,17 +95,16 @@ SENTIMENT_DATASET_COLUMNS = [
 ]
 
 
-def write_analysis_datasets(spark: SparkSession, inp: Inputs, out_dir: str, fmt: str = "csv") -> dict[str, DataFrame]:
-    """Write the combined, clean, sentiment and daily datasets; return them read back.
+def write_analysis_datasets(spark: SparkSession, inp: Inputs, out_dir: str) -> dict[str, DataFrame]:
+    """Store the combined, clean, sentiment and daily datasets, and export each as CSV with a header.
 
-    The combined tables are written first and every other dataset is derived
-    from the stored copy, so the text and sentiment work runs once and the
-    lineage of the later writes starts at storage.
+    The combined tables are stored first and every other dataset is derived from
+    them, so the text and sentiment work runs once.  Later steps read the Parquet
+    copies under ``tables``; those under ``csv`` are for use elsewhere.
     """
-    out = {}
-    combined_posts = _write_and_read(spark, enriched_posts(inp), os.path.join(out_dir, "combined_posts"), fmt)
-    combined_comments = _write_and_read(spark, enriched_comments(inp), os.path.join(out_dir, "combined_comments"), fmt)
-    out["combined_posts"], out["combined_comments"] = combined_posts, combined_comments
+    tables = os.path.join(out_dir, "tables")
+    combined_posts = _write_and_read(spark, enriched_posts(inp), os.path.join(tables, "combined_posts"))
+    combined_comments = _write_and_read(spark, enriched_comments(inp), os.path.join(tables, "combined_comments"))
     derived = {
         "clean_posts": combined_posts.select(*CLEAN_POST_COLUMNS),
         "clean_comments": combined_comments.select(*CLEAN_COMMENT_COLUMNS),
@@ -111,34 +114,34 @@ def write_analysis_datasets(spark: SparkSession, inp: Inputs, out_dir: str, fmt:
         "daily_category": stats.daily_activity(combined_posts, "category").select(
             "date", "category", "post_count", "score", "sentiment_compound", "num_comments"),
     }
-    for name, df in derived.items():
-        out[name] = _write_and_read(spark, df, os.path.join(out_dir, name), fmt)
+    out = {"combined_posts": combined_posts, "combined_comments": combined_comments}
+    out |= {name: _write_and_read(spark, df, os.path.join(tables, name)) for name, df in derived.items()}
+    for name, df in out.items():
+        write_dataset(df, os.path.join(out_dir, "csv", name), "csv")
     return out
 
 
 def export_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the seven analysis datasets as CSV with headers; rows per dataset."""
+    """Store and export the seven analysis datasets; rows per dataset."""
     written = write_analysis_datasets(spark, Inputs(spark, data_dir), new_work_dir(spark, "datasets"))
     counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("dataset"), "rows")
               for name, df in written.items()]
     return prepare.union_snapshots(counts)
 
 
-def export_categories(spark: SparkSession, posts: DataFrame, taxonomy: DataFrame, out_dir: str,
-                      fmt: str = "csv") -> DataFrame:
-    """Full and clean exports per configured category, in folders named by slug.
+def export_categories(spark: SparkSession, posts: DataFrame, taxonomy: DataFrame, out_dir: str) -> DataFrame:
+    """Full and clean CSV exports per configured category, in folders named by slug.
 
     ``posts`` carries assigned ``category`` and ``full_clean_text``.  Returns
-    ``(category, category_slug, rows)`` counted from the stored full export.
+    ``(category, category_slug, rows)`` of what was exported.
     """
     cats = broadcast_if_small(stats.taxonomy_categories(taxonomy).select("category"))
     exported = posts.join(cats, "category", "left_semi").withColumn("category_slug", category_slug("category"))
-    full = os.path.join(out_dir, "full")
-    write_dataset(exported, full, fmt, partition_by=["category_slug"])
-    clean = exported.select("id", "subreddit", "created_datetime", "full_clean_text", "category_slug")
-    write_dataset(clean, os.path.join(out_dir, "clean"), fmt, partition_by=["category_slug"])
-    back = read_dataset(spark, full, exported.schema, fmt)
-    return back.groupBy("category", "category_slug").agg(F.count(F.lit(1)).alias("rows"))
+    stored = _write_and_read(spark, exported, os.path.join(out_dir, "tables"), ["category_slug"])
+    clean = stored.select("id", "subreddit", "created_datetime", "full_clean_text", "category_slug")
+    for name, df in (("full", stored), ("clean", clean)):
+        write_dataset(df, os.path.join(out_dir, name), "csv", partition_by=["category_slug"])
+    return stored.groupBy("category", "category_slug").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def export_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,19 +155,19 @@ def export_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_posts_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean post dataset, written and read back."""
     df = sentiment_plans.clean_posts_of(Inputs(spark, data_dir))
-    return _write_and_read(spark, df, new_work_dir(spark, "clean_posts"), "csv")
+    return _write_and_read(spark, df, new_work_dir(spark, "clean_posts"))
 
 
 def clean_comments_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean comment dataset, written and read back."""
     df = sentiment_plans.clean_comments_of(Inputs(spark, data_dir))
-    return _write_and_read(spark, df, new_work_dir(spark, "clean_comments"), "csv")
+    return _write_and_read(spark, df, new_work_dir(spark, "clean_comments"))
 
 
 def sentiment_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment dataset, written and read back."""
     df = sentiment_plans.sentiment_dataset_of(Inputs(spark, data_dir))
-    return _write_and_read(spark, df, new_work_dir(spark, "sentiment"), "csv")
+    return _write_and_read(spark, df, new_work_dir(spark, "sentiment"))
 
 
 POSTS_TABLE_SCHEMA = T.StructType(schemas.POST_SNAPSHOTS.fields + [T.StructField("created_datetime", T.TimestampType())])
@@ -173,24 +176,21 @@ COMMENTS_TABLE_SCHEMA = T.StructType(
 )
 
 
-def combined_posts_table(spark: SparkSession, root: str) -> VersionedTable:
+def combined_posts_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored combined post table: one preferred snapshot per id."""
-    return VersionedTable(spark, root, POSTS_TABLE_SCHEMA,
-                          lambda df: prepare.keep_first(df, "id", prepare.post_preference()))
+    return KeyedTable(spark, path, POSTS_TABLE_SCHEMA, prepare.post_preference())
 
 
-def combined_comments_table(spark: SparkSession, root: str) -> VersionedTable:
+def combined_comments_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored combined comment table: one preferred snapshot per id."""
-    return VersionedTable(spark, root, COMMENTS_TABLE_SCHEMA,
-                          lambda df: prepare.keep_first(df, "id", prepare.comment_preference()))
+    return KeyedTable(spark, path, COMMENTS_TABLE_SCHEMA, prepare.comment_preference())
 
 
-def merge_listing_batches(table: VersionedTable, snapshots: DataFrame, listings: list[str]) -> DataFrame:
-    """Append one batch per listing, in the given order, to ``table``; compact it once."""
+def merge_listing_batches(table: KeyedTable, snapshots: DataFrame, listings: list[str]) -> DataFrame:
+    """Append one batch per listing, in the given order, to ``table``; return what it then holds."""
     for listing in listings:
-        batch = prepare.coerce_timestamps(snapshots.where(F.col("listing") == listing))
-        table.append(batch)
-    return table.compact()
+        table.append(prepare.coerce_timestamps(snapshots.where(F.col("listing") == listing)))
+    return table.read()
 
 
 def _listings(df: DataFrame) -> list[str]:

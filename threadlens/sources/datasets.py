@@ -5,15 +5,20 @@ exactly and splits across tasks.  CSV is offered for exchange; its options
 below keep quotes, commas, line breaks, leading and trailing spaces, NULL
 versus empty string and token arrays (as JSON text) intact: NULL is written
 as an unquoted empty field and the empty string as ``""``; the reader maps
-only the unquoted form to NULL.
+only the unquoted form to NULL.  A file whose texts span lines can't be split
+among tasks, so no job reads its own CSV back.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from threadlens.session import new_work_dir
+
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -31,7 +36,6 @@ CSV_READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\u0001",
     "emptyValue": "",
     "mode": "FAILFAST",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -69,5 +73,17 @@ def read_dataset(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     flat = T.StructType([
         T.StructField(f.name, T.StringType() if f.name in nested else f.dataType, True) for f in schema.fields
     ])
-    df = spark.read.schema(flat).options(**CSV_READ_OPTIONS).csv(path)
+    # Spark marks unquoted empty fields by the null value, so it must be one that no text equals.
+    df = spark.read.schema(flat).options(**CSV_READ_OPTIONS, nullValue=uuid.uuid4().hex).csv(path)
     return df.withColumns({c: F.from_json(c, schema[c].dataType) for c in nested})
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the session's shared folder and read back.
+
+    Cuts lineage, so that lost executors cost no recomputation, and lets Spark see
+    the size of what follows.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,7 +1,7 @@
 """Ingest raw fetch dumps as a stream into a post table keyed by id.
 
 Each micro-batch keeps the preferred fetch per id (smallest listing, then
-earliest ``collection_time``) and is appended to a ``VersionedTable``.  After a
+earliest ``collection_time``) and is appended to a ``KeyedTable``.  After a
 restart Spark replays an unfinished micro-batch; the table gives the same result
 when a batch arrives twice, and takes whatever a new checkpoint reads, so nothing
 is lost.  The preference order is a total order, so arrival order does not change
@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from threadlens.operators.prepare import keep_first, post_preference
+from threadlens.operators.prepare import post_preference
 from threadlens.schemas import POST_DUMPS
 from threadlens.sources.dumps import comment_count
-from threadlens.sources.versioned import VersionedTable
+from threadlens.sources.keyed import KeyedTable
 
 INGESTED_COLUMNS = [
     "id", "listing", "title", "selftext", "created_utc", "score", "num_comments", "subreddit", "author",
@@ -32,9 +32,9 @@ def project_fetch(dumps: DataFrame) -> DataFrame:
     return dumps.select(*INGESTED_COLUMNS, comment_count("top_comments").alias("comments"))
 
 
-def dump_table(spark: SparkSession, root: str) -> VersionedTable:
+def dump_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored post table fed by the dump stream."""
-    return VersionedTable(spark, root, INGESTED_SCHEMA, lambda df: keep_first(df, "id", post_preference()))
+    return KeyedTable(spark, path, INGESTED_SCHEMA, post_preference())
 
 
 def start_dump_ingest(spark: SparkSession, source_dir: str, table_root: str, checkpoint: str,
