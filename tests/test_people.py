@@ -74,7 +74,7 @@ def test_pseudonyms_last_and_hide_the_secret(spark):
 
 def test_mentions_are_blanked(spark):
     texts = {"hi u/Ann-1_b!": "hi u/[user]!", "U/x": "u/[user]", "menu/x u/": "menu/x u/", "éu/x": "éu/x", "7u/x _u/x": "7u/x _u/x",
-             "/u/x-u/y": "/u/[user]", "\U0001d49cu/x": "\U0001d49cu/x", "\U0001f600u/x": "\U0001f600u/[user]", "u/é": "u/é", "": ""}
+             "/u/x-u/y": "/u/[user]/y", "\U0001d49cu/x": "\U0001d49cu/x", "\U0001f600u/x": "\U0001f600u/[user]", "u/é": "u/é", "": ""}
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     assert [r[0] for r in df.select(without_mentions("t")).collect()] == list(texts.values())
 
