@@ -67,6 +67,21 @@ def test_near_duplicates_match_brute_force(spark):
     assert got == near_classes(texts)
 
 
+def test_many_variants_that_hardly_link_match_brute_force(spark):
+    rng = random.Random(12)
+    base = words(rng, 90).split()
+    others = [words(rng, 1) for _ in range(40)]
+    texts = []
+    for i in range(260):  # most are too far from the base, but some are close to each other
+        copy = list(base if i < 160 else texts[rng.randrange(i)].split())
+        for _ in range(rng.randint(1, 7) if i < 160 else rng.randint(0, 3)):
+            copy[rng.randrange(len(copy))] = rng.choice(others) if i % 2 else words(rng, 1)
+        texts.append(" ".join(copy[:rng.randint(70, 90)]))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_classes(documents(spark, texts)).collect()}
+    assert got == near_classes(texts)
+    assert 20 < len({c for _, c in got.values()}) < 250
+
+
 def test_repeated_and_missing_ids_have_a_class(spark):
     text = words(random.Random(1), 20)
     df = spark.createDataFrame([(5, text), (5, text), (5, "a"), (None, text), (9, text)], "doc_id long, text string")
@@ -269,3 +284,13 @@ def test_operators_take_empty_tables(spark):
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert replace_personal_data(docs, b"k").count() == link_embeddings(vectors).count() == largest_products(vectors, vectors).count() == 0
     assert toxicity.score_toxicity(docs, None).count() == 0
+
+
+def test_training_order_can_be_restored_from_several_files(spark, tmp_path):
+    rng = random.Random(13)
+    docs = documents(spark, [words(rng, rng.randint(1, 300)) for _ in range(400)]).drop(*CLASHING)
+    mixed = corpus_pipeline.order_by_curriculum(spark, docs, "")
+    order = [r.doc_id for r in mixed.collect()]
+    mixed.write.option("maxRecordsPerFile", 60).parquet(str(tmp_path / "mix"))
+    encoded = corpus_pipeline.encode_tokens(spark, spark.read.parquet(str(tmp_path / "mix")), "")
+    assert [r.doc_id for r in encoded.orderBy("place").collect()] == order

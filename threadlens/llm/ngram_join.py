@@ -11,8 +11,10 @@ until enough pairs exist, and documents that share one popular passage do not
 meet.  Documents that meet are verified on their whole sets.
 
 Only a link's effect on the classes is needed, so each signature's documents are
-first compared with its smallest document, and later only across classes that
-are still apart.
+first compared with one of them, the hub, and later only across classes that are
+still apart.  Of many variants of one text, those that may link are then told by
+their differences from the hub: two sets that are not both like it link only if
+they differ from it in much the same tokens.
 """
 
 from __future__ import annotations
@@ -23,7 +25,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from threadlens.llm.components import connected_components
 from threadlens.llm.storage import stored
@@ -34,6 +35,7 @@ NUM, DEN = 3, 4  # similarity of 0.75
 HOT_SHARE = 1e-6
 # Document frequency from which tokens form signatures only in pairs.
 FREQUENT = 64
+FEW = 8  # documents of a signature that are compared with each other directly
 TOKENS_PER_BUCKET = 2_000_000
 # A token is one number: the length of its frequency in bits, then 56 bits of its hash.
 # Numeric order is thus the global order, rarest first.
@@ -170,7 +172,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     its own band and the next.
     """
     for batch in batches:
-        docs, signs, small = [], [], []
+        docs, signs, small, alone = [], [], [], []
         ids, sizes, token_lists = batch.columns
         ends, everything = np.asarray(token_lists.offsets), np.asarray(token_lists.values).view(np.uint64)
         for doc, n, start, end in zip(ids.to_pylist(), sizes.to_pylist(), ends[:-1], ends[1:]):
@@ -182,10 +184,11 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 signs.append(some)
                 small.append(np.isin(some, few))
                 docs.append(np.full(len(some), doc))
+                alone.append(np.full(len(some), n - len(tokens)))
         if docs:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(signs).view(np.int64)), pa.array(np.concatenate(docs).astype(np.int64)),
-                 pa.array(np.concatenate(small))], ["sign", "doc", "small"])
+                 pa.array(np.concatenate(small)), pa.array(np.concatenate(alone).astype(np.int64))], ["sign", "doc", "small", "alone"])
 
 
 def _outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,38 +237,72 @@ def _links(pairs: DataFrame, sets: DataFrame, outlines: DataFrame) -> DataFrame:
         .where(both * DEN >= (F.col("na") + F.col("nb") - both) * NUM).select(F.col("a").alias("u"), F.col("b").alias("v"))
 
 
+def _unlike_their_hub(open_: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` across classes that may link, of the documents that meet on a signature.
+
+    Documents of a signature are told apart by how each differs from the tokens
+    that the signature's hub shares with others.  With ``d`` the size of such a
+    difference, sets ``A`` and ``B`` link only if their differences have at least
+    ``(d(A) + d(B) - (|A| + |B|) / 7) / 2`` tokens in common.  One of the two, ``A``,
+    does not link with the hub, so ``d(A) > (|A| + |hub|) / 7 - e`` if ``e`` tokens are
+    the hub's alone.  That bounds what the difference of ``B`` may lack in that of
+    ``A``, and so the length of the prefix in which a common token must lie; tokens
+    of one document come first.  A ``B`` so near the hub that this bound says nothing
+    can link only with an ``A`` that nearly links with the hub; they meet on token 0.
+    """
+    placed = open_.select("hub", "doc", "class", (F.col("class") != F.col("hub_class")).alias("away")).distinct()
+    own = sets.select("doc", "n", "tokens")
+    of_hub = sets.select(F.col("doc").alias("hub"), F.col("n").alias("hub_n"), F.col("tokens").alias("hub_tokens"))
+    more = F.array_except("tokens", "hub_tokens")
+    apart = F.col("n") + F.size("hub_tokens") - 2 * (F.size("tokens") - F.size(more))
+    told = stored(placed.join(own, "doc").join(of_hub, "hub").select(
+        "hub", "doc", "class", "away", "n", (7 * F.size("hub_tokens") - 6 * F.col("hub_n")).alias("hub_size"), apart.alias("d"),
+        F.concat(more, F.array_except("hub_tokens", "tokens")).alias("differ")), "differences")
+    tokens = told.select("hub", "doc", F.explode("differ").alias("token"))
+    often = tokens.groupBy("hub", "token").agg(F.count("*").alias("times")).where("times > 1")
+    shared = tokens.join(often, ["hub", "token"]).groupBy("hub", "doc").agg(F.array_sort(F.collect_list(F.struct("times", "token"))).alias("shared"))
+    listed = F.coalesce(F.col("shared")["token"], F.array().cast("array<bigint>"))
+    # ``hub_size`` is |hub| - 7 e.
+    told = stored(told.drop("differ").join(shared, ["hub", "doc"], "left").withColumn("shared", listed), "shared-differences")
+    least = F.floor((7 * F.col("d") + F.col("hub_size") - F.col("n")) / 14) + 1
+    reach = (F.size("shared") - least + 1).cast("int")
+    meets = F.array(F.lit(0).cast("long"))
+    prefix = F.when(least <= 0, meets).when(reach > 0, F.slice("shared", 1, F.greatest(reach, F.lit(0))))
+    first = told.select("hub", F.col("doc").alias("b"), F.col("class").alias("class_b"), F.col("d").alias("d_b"), F.col("n").alias("n_b"),
+                        F.explode(prefix).alias("token"))
+    # With |B| <= 4/3 |A|, and 7 d(B) <= |B| - hub_size.
+    nearly = 21 * F.col("d") <= 11 * F.col("n") - 3 * F.col("hub_size")
+    away = told.where("away").select("hub", F.col("doc").alias("a"), "class", "d", "n",
+                                     F.explode(F.when(nearly, F.concat("shared", meets)).otherwise(F.col("shared"))).alias("token"))
+    return away.join(first, ["hub", "token"]).where("class != class_b and abs(d - d_b) * 7 <= n + n_b") \
+        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+
+
 def _similar_classes(members: DataFrame, sets: DataFrame) -> DataFrame:
     """``(node, component)`` of all documents that link, from the documents of each signature.
 
-    The first pass compares each document with the smallest one of its
-    signatures.  Later passes compare, per signature, only documents of classes
-    that are still apart: with a few of them first, with all at last.
+    The first pass compares each document with its signatures' hubs, documents with
+    few tokens of their own.  The second compares documents of classes that are still
+    apart: all of them where few meet, else those whose differences from the hub
+    allow it.
     """
-    smallest = members.where("small").groupBy("sign").agg(F.min("doc").alias("b"))
-    first = members.join(smallest, "sign").groupBy(F.col("doc").alias("a")).agg(F.min("b").alias("b")).where("a != b")
+    hubs = members.groupBy("sign").agg(F.min(F.struct("alone", "doc"))["doc"].alias("hub"))
+    members = stored(members.join(hubs, "sign"), "with-hubs")
     outlines = stored(sets.mapInArrow(_outlines, "doc long, n long, shared long, bits array<long>"), "outlines")
-    found = stored(_links(first, sets, outlines), "verified")
-    tried = stored(first, "compared")
-    for most in (8, None):
-        classes = connected_components(found)
-        placed = members.join(classes, F.col("doc") == F.col("node"), "left") \
-            .select("sign", "doc", "small", F.coalesce("component", "doc").alias("class"))
-        apart = placed.groupBy("sign").agg(F.min("class").alias("low"), F.max("class").alias("high")) \
-            .where("low != high").select("sign")
-        open_ = stored(placed.join(apart, "sign"), "apart")
-        hubs = open_.where("small").select("sign", F.col("doc").alias("b"), F.col("class").alias("other"))
-        if most:
-            ranked = F.row_number().over(Window.partitionBy("sign").orderBy("b"))
-            hubs = hubs.withColumn("rank", ranked).where(F.col("rank") <= most).drop("rank")
-        pairs = open_.join(hubs, "sign").where("class != other") \
-            .select(F.greatest("doc", "b").alias("a"), F.least("doc", "b").alias("b")).distinct() \
-            .join(tried, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "pairs")
-        if pairs.isEmpty():
-            break
-        found = stored(found.unionByName(_links(pairs, sets, outlines)), "verified")
-        tried = tried.unionByName(pairs)
-    return connected_components(found)
+    tried = stored(members.where("doc != hub").select(F.greatest("doc", "hub").alias("a"), F.least("doc", "hub").alias("b")).distinct(), "compared")
+    found = stored(_links(tried, sets, outlines), "verified")
+    classes = stored(connected_components(found), "classes")
+    placed = members.join(classes, F.col("doc") == F.col("node"), "left").select("*", F.coalesce("component", "doc").alias("class")).drop("node", "component")
+    apart = placed.groupBy("sign").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("docs"),
+                                       F.min_by("class", F.struct("alone", "doc")).alias("hub_class")) \
+        .where("low != high").select("sign", "docs", "hub_class")
+    open_ = stored(placed.join(apart, "sign"), "apart")
+    few = open_.where(F.col("docs") <= FEW)
+    other = few.select("sign", F.col("doc").alias("b"), F.col("class").alias("other"), F.col("small").alias("small_b"))
+    direct = few.join(other, "sign").where("doc > b and class != other and (small or small_b)").select(F.col("doc").alias("a"), "b")
+    pairs = direct.unionByName(_unlike_their_hub(open_.where(F.col("docs") > FEW), sets)).distinct()
+    pairs = stored(pairs.join(tried, ["a", "b"], "left_anti"), "pairs")
+    return connected_components(stored(found.unionByName(_links(pairs, sets, outlines)), "verified"))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -302,7 +339,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
         .join(heads, "doc").where(f"size(tokens) * {DEN} >= n * {NUM}").select("doc", "n", "tokens")
     sets = stored(sets, "sets")
 
-    signed = stored(sets.mapInArrow(_signatures, "sign long, doc long, small boolean").distinct(), "signatures")
+    signed = stored(sets.mapInArrow(_signatures, "sign long, doc long, small boolean, alone long").distinct(), "signatures")
     # Signatures with the same documents say the same; one of them is enough.
     alike = signed.groupBy("sign").agg(F.count("*").alias("n"), F.min("doc").alias("low"), F.max("small").alias("any"),
                                        F.bit_xor(F.xxhash64("doc", "small")).alias("mark")).where("n > 1 and any") \
