@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +27,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut later copies of passages; a document of which nothing is left stays, with an empty text."""
-    return remove_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """Cut later copies of passages, and drop documents of which nothing is left."""
+    return remove_repeated_lines(docs).where("removed_lines = 0 or trim(text) != ''") \
+        .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,8 +47,20 @@ def order_by_curriculum(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each row, with their count and digests."""
-    return encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    """Token ids of each row, with their count and digests, and ``place``, by which rows sort into training order.
+
+    Spark reads stored files in any order.  ``place`` is the name of a row's file, which
+    are numbered in the order of the mix, and its number therein; null for rows that
+    come from no file.
+    """
+    place = F.struct("_metadata.file_name", "_metadata.row_index")
+    try:
+        placed = docs.select(F.struct("doc_id", place.alias("place")).alias("doc_id"), "text")
+    except AnalysisException:
+        nowhere = F.lit(None).cast("struct<file_name:string,row_index:bigint>")
+        placed = docs.select(F.struct("doc_id", nowhere.alias("place")).alias("doc_id"), "text")
+    encoded = encode_documents(placed, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    return encoded.select("doc_id.doc_id", "doc_id.place", *encoded.columns[1:])
 
 
 STAGES = [
