@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from threadlens.operators.features import enrich_posts
 from threadlens.operators.sentiment import SENTIMENT_COLUMNS, backfill_sentiment, score_posts
-from threadlens.operators.words import load_word_lists
+from threadlens.operators.words import WordLists, load_word_lists
 from threadlens.plans import jobs, sentiment
 from threadlens.plans.inputs import Inputs
+from threadlens.plans.labels import labelled_inputs, lexicon_predictions
 from threadlens.sources.tables import read_table
 
 
@@ -43,3 +45,30 @@ def test_collected_snapshots_are_analysed(spark, data_root, tmp_path):
     expected = sentiment.post_features_of(fetches).select(*columns)
     assert got.count() == expected.count() > 100
     assert got.exceptAll(expected).isEmpty()
+
+
+def test_features_of_a_post(spark):
+    # a made-up post
+    post = spark.createDataFrame([("p", "The CATS ran!! http://x.y 3", "good dogs", 1711904709.0, "Pets", None)],
+                                 "id string, title string, selftext string, created_utc double, subreddit string, category string")
+    taxonomy = spark.createDataFrame([("pets", 1, "Animals", 1)], "subreddit string, subreddit_pos int, category string, category_pos int")
+    lists = WordLists(stopwords=("the",), nouns=("cat", "dog"), lexicon={"good": 2.0})
+    row = enrich_posts(post, taxonomy, lists).first().asDict()
+    expected = {
+        "category": "Animals", "title_length": 5, "selftext_length": 2, "total_length": 5, "day_of_week": "Sunday", "hour_of_day": 17,
+        "month": "March", "year": 2024, "is_weekend": True, "clean_title": "the cats ran", "clean_selftext": "good dogs",
+        "full_clean_text": "the cats ran good dogs", "processed_tokens": ["cat", "ran", "good", "dog"], "top_keywords": "cat, ran, good, dog",
+        "sentiment_compound": 0.4588, "sentiment_pos": 0.429, "sentiment_neg": 0.0, "sentiment_neu": 0.571, "sentiment_category": "positive"}
+    assert {k: row[k] for k in expected} == expected
+
+
+def test_only_labelled_items_are_scored(spark, data_root):
+    d = f"{data_root}/odd"
+    items = read_table(spark, d, "hand_labels").select(F.col("item_id").alias("id"), F.lit(True).alias("labelled")).distinct()
+    guarded = {}
+    for name, column in (("post_snapshots", "selftext"), ("comment_snapshots", "body")):
+        df = read_table(spark, d, name).join(items, "id", "left")
+        text = F.when(F.col("labelled").isNull(), F.raise_error(F.lit("scored for nothing")).cast("string")).otherwise(F.col(column))
+        guarded[name] = df.withColumn(column, text).drop("labelled")
+    labelled, _ = labelled_inputs(Inputs(spark, d, guarded))
+    assert len(lexicon_predictions(labelled).select("predicted").collect()) > 20
