@@ -268,13 +268,17 @@ def _unlike_their_hub(open_: DataFrame, sets: DataFrame) -> DataFrame:
     reach = (F.size("shared") - least + 1).cast("int")
     meets = F.array(F.lit(0).cast("long"))
     prefix = F.when(least <= 0, meets).when(reach > 0, F.slice("shared", 1, F.greatest(reach, F.lit(0))))
+    # From its place in a list on, a token and those after it bound what two differences have in common.  That holds
+    # for the first common token, on which every pair meets, and passes over most later ones.
     first = told.select("hub", F.col("doc").alias("b"), F.col("class").alias("class_b"), F.col("d").alias("d_b"), F.col("n").alias("n_b"),
-                        F.explode(prefix).alias("token"))
+                        F.size("shared").alias("size_b"), (least <= 0).alias("near_b"), F.posexplode(prefix).alias("at_b", "token"))
     # With |B| <= 4/3 |A|, and 7 d(B) <= |B| - hub_size.
     nearly = 21 * F.col("d") <= 11 * F.col("n") - 3 * F.col("hub_size")
-    away = told.where("away").select("hub", F.col("doc").alias("a"), "class", "d", "n",
-                                     F.explode(F.when(nearly, F.concat("shared", meets)).otherwise(F.col("shared"))).alias("token"))
+    away = told.where("away").select("hub", F.col("doc").alias("a"), "class", "d", "n", F.size("shared").alias("size"),
+                                     F.posexplode(F.when(nearly, F.concat("shared", meets)).otherwise(F.col("shared"))).alias("at", "token"))
+    common = F.when(F.col("near_b"), F.least("size", "size_b")).otherwise(F.least(F.col("size") - F.col("at"), F.col("size_b") - F.col("at_b")))
     return away.join(first, ["hub", "token"]).where("class != class_b and abs(d - d_b) * 7 <= n + n_b") \
+        .where(14 * common >= 7 * (F.col("d") + F.col("d_b")) - F.col("n") - F.col("n_b")) \
         .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
 
 
