@@ -2,11 +2,14 @@
 
 import pytest
 
-from threadlens.plans import activity, communities, labels, metrics, ranking, sentiment, storage, streams, text, trends
+from threadlens.plans import activity, communities, labels, metrics, ranking, refresh, sentiment, storage, streams, text, trends
 from tests.helpers import assert_same_rows
 
 CASES = {
     "community_overlap": (communities.community_overlap, communities.COMMUNITY_OVERLAP_SQL),
+    "author_retention": (communities.author_retention, communities.AUTHOR_RETENTION_SQL),
+    "subject_sentiment": (communities.subject_sentiment, communities.SUBJECT_SENTIMENT_SQL),
+    "refresh_analysis": (refresh.refresh_analysis, refresh.REFRESH_ANALYSIS_SQL),
     "distinctive_terms": (communities.distinctive_terms, communities.DISTINCTIVE_TERMS_SQL),
     "category_keyword_trends": (trends.category_keyword_trends, trends.CATEGORY_KEYWORD_TRENDS_SQL),
     "activity_surges": (trends.activity_surges, trends.ACTIVITY_SURGES_SQL),

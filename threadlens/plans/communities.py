@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.operators import influence, keywords, overlap, topics, words
+from threadlens.operators import authors, influence, keywords, overlap, topics, words
 from threadlens.operators.pseudonyms import pseudonym, without_mentions
 from threadlens.plans.inputs import Inputs
-from threadlens.plans.reference_views import POSTS_COMMENTS_WITH, TOKEN_LIST_CTE, clean_sql, processed_sql
+from threadlens.plans.reference_views import POSTS_COMMENTS_WITH, SCORED_WITH, TOKEN_LIST_CTE, UTC_DATE_SQL, clean_sql, processed_sql
 from threadlens.sources.datasets import stored
 
 
@@ -24,6 +24,28 @@ def community_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap.community_overlap(overlap.memberships(inp.posts, inp.comments))
 
 
+def author_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per community and month of first activity: how many of its new authors write there again in later months."""
+    inp = Inputs(spark, data_dir)
+    return authors.author_retention(inp.posts, inp.comments)
+
+
+def bot_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that seem to write by themselves, with the reasons, to leave them out of other figures."""
+    inp = Inputs(spark, data_dir)
+    return authors.bot_accounts(inp.posts, inp.comments)
+
+
+def subject_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per community and subject (a noun of the word list): the mood of the posts and comments that mention it."""
+    inp = Inputs(spark, data_dir)
+    told = [F.lower("subreddit").alias("community"), F.col("processed_tokens").alias("words"), "sentiment_compound", "sentiment_category"]
+    posts = words.preprocess_posts(inp.scored_posts(categorized=False), inp.token_lists).select(*told)
+    comments = words.preprocess_comments(inp.scored_comments(), inp.token_lists).select(*told)
+    # Stored first: exploding the words would make Spark work them out once more for a filter.
+    return keywords.subject_sentiment(stored(posts.unionByName(comments), "moods"), inp.table("nouns").select(F.col("word").alias("subject")))
+
+
 def _comment_words(inp: Inputs) -> DataFrame:
     prepared = words.preprocess_comments(inp.comments, inp.token_lists)
     return prepared.select(F.lower("subreddit").alias("community"), "processed_tokens")
@@ -91,3 +113,27 @@ told AS (
 SELECT community, term, CAST(a AS BIGINT) AS occurrences, CAST(b AS BIGINT) AS elsewhere, keyness, CAST(rank AS INTEGER) AS rank
 FROM (SELECT *, row_number() OVER (PARTITION BY community ORDER BY round(keyness, 9) DESC, term) AS rank FROM scored) WHERE rank <= 20
 """
+
+AUTHOR_RETENTION_SQL = POSTS_COMMENTS_WITH + f""",
+months AS (
+  SELECT DISTINCT lower(subreddit) AS community, author, CAST(date_trunc('month', {UTC_DATE_SQL}) AS DATE) AS month FROM (
+    SELECT subreddit, author, created_utc FROM dedup_posts UNION ALL SELECT subreddit, author, created_utc FROM dedup_comments)
+  WHERE author <> '[deleted]'
+), firsts AS (SELECT community, author, min(month) AS cohort FROM months GROUP BY community, author),
+sizes AS (SELECT community, cohort, count(*) AS authors FROM firsts GROUP BY ALL)
+SELECT community, cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since, authors, count(*) AS active, count(*) / authors AS share
+FROM months JOIN firsts USING (community, author) JOIN sizes USING (community, cohort) GROUP BY community, cohort, month, authors
+"""
+
+SUBJECT_SENTIMENT_SQL = SCORED_WITH + f""", {TOKEN_LIST_CTE.strip()},
+texts AS (
+  SELECT lower(subreddit) AS community, sentiment_compound AS mood, sentiment_category AS label,
+         {processed_sql(clean_sql(clean_sql('title') + " || ' ' || " + clean_sql('selftext')))} AS toks FROM scored_posts, tl
+  UNION ALL
+  SELECT lower(subreddit), sentiment_compound, sentiment_category, {processed_sql('clean_body')} FROM scored_comments, tl
+), means AS (SELECT community, avg(mood) AS community_avg FROM texts GROUP BY community)
+SELECT community, subject, count(*) AS mentions, avg(mood) AS avg_sentiment, avg(CAST(label = 'positive' AS INTEGER)) AS positive_share,
+       avg(CAST(label = 'negative' AS INTEGER)) AS negative_share, any_value(community_avg) AS community_avg
+FROM (SELECT community, mood, label, unnest(list_distinct(toks)) AS subject FROM texts) JOIN means USING (community)
+WHERE subject IN (SELECT word FROM nouns) GROUP BY community, subject
+"""

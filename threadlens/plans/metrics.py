@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadlens.operators import features, metrics, prepare
+from threadlens.operators.regression import fit_within_groups
 from threadlens.plans.inputs import Inputs
 from threadlens.plans.reference_views import (
     POSTS_COMMENTS_WITH,
@@ -32,6 +34,21 @@ def headline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.headline_metrics(_scored_counted_posts(Inputs(spark, data_dir)))
 
 
+def engagement_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What goes with more comments when all else and the community stay equal: length, mood, kind and time of a post.
+
+    Coefficients of a least-squares fit of ``ln(1 + num_comments)`` with one constant
+    per community.  Posts without a usable number of comments are left out.
+    """
+    posts = features.with_time_features(_scored_counted_posts(Inputs(spark, data_dir)).where("num_comments >= 0"))
+    evening = (F.col("hour_of_day") >= 18) & (F.col("hour_of_day") < 22)
+    told = posts.select(F.lower("subreddit").alias("community"), F.log1p("num_comments").alias("comments"), "sentiment_compound",
+                        *[F.col(c).cast("double").alias(c) for c in ("title_length", "selftext_length", "is_self", "is_weekend")],
+                        evening.cast("double").alias("evening"))
+    terms = ["title_length", "selftext_length", "sentiment_compound", "is_self", "is_weekend", "evening"]
+    return fit_within_groups(told, "community", "comments", terms).withColumnRenamed("rows", "posts")
+
+
 def engagement_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stored community: posts, total comments, comments per post and per upvote."""
     return metrics.engagement_ratios(Inputs(spark, data_dir).posts)

@@ -25,6 +25,7 @@ from threadlens.plans.reference_views import POSTS_COMMENTS_WITH, POSTS_WITH, UT
 from threadlens.session import new_work_dir
 from threadlens.sources import dumps
 from threadlens.sources.datasets import read_dataset, write_dataset
+from threadlens.sources.erasable import ErasableTable
 from threadlens.sources.keyed import KeyedTable
 from threadlens.sources.tables import table_path
 
@@ -211,6 +212,23 @@ def upsert_combined_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_listing_batches(table, snaps, sorted(_listings(snaps), reverse=True))
 
 
+ARCHIVE_SCHEMA = T.StructType([
+    T.StructField(name, T.LongType() if name == "score" else T.StringType())
+    for name in ("kind", "id", "listing", "author", "subreddit", "score", "title", "body")])
+
+
+def discussion_archive(spark: SparkSession, path: str) -> ErasableTable:
+    """Stored posts and comments from which authors can be erased, together with all snapshots of what they wrote."""
+    return ErasableTable(spark, path, ARCHIVE_SCHEMA, ("kind", "id"))
+
+
+def archive_rows(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """Post and comment snapshots as rows of the archive, exact copies once."""
+    return posts.withColumn("kind", F.lit("post")).withColumn("body", F.col("selftext")).select(*ARCHIVE_SCHEMA.fieldNames()) \
+        .unionByName(comments.withColumns({"kind": F.lit("comment"), "title": F.lit(None).cast("string")}).select(*ARCHIVE_SCHEMA.fieldNames())) \
+        .dropDuplicates(["kind", "id", "listing"])
+
+
 # DuckDB reference SQL for the jobs above whose stored result is fully determined.
 UPSERT_COMBINED_POSTS_SQL = DEDUP_POSTS_SQL
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,6 +79,16 @@ def read_dataset(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     return df.withColumns({c: F.from_json(c, schema[c].dataType) for c in nested})
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The Parquet table at ``path``; without rows as long as nothing was written there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder under the session's shared folder and read back.
 
