@@ -15,7 +15,7 @@ COMMENTS = "author string, created_utc double, body string"
 
 def test_accounts_that_repeat_or_never_rest_are_found(spark):
     hours = [3600.0 * h for h in range(48)]
-    comments = [("echo", t, f"Reminder {int(t)}: read the rules") for t in hours[:30]] \
+    comments = [("echo", t, f"Reminder {int(t)}: read the rules") for t in hours[:22]] \
         + [("sleepless", t, f"{'word ' * i}end") for i, t in enumerate(hours)] \
         + [("person", t * 24, f"{'thought ' * i}end") for i, t in enumerate(hours)] \
         + [("[deleted]", t, "same") for t in hours] + [(None, t, "same") for t in hours] + [("rare", t, "same") for t in hours[:5]] \

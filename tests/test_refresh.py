@@ -9,8 +9,8 @@ from threadlens.plans.refresh import CurrentAnalysis
 
 def test_a_stopped_batch_is_finished_by_giving_it_again(spark, sf0001, tmp_path, monkeypatch):
     inp = Inputs(spark, sf0001)
-    some = inp.table("post_snapshots").where("created_utc between 1711324800 and 1711497600")
-    early, late = some.limit(5), some.limit(5).withColumns({"listing": F.lit("a"), "created_utc": F.col("created_utc") + 864000})
+    early = inp.posts.drop("created_datetime").where("created_utc between 1711324800 and 1711497600").orderBy("id").limit(5)
+    late = early.withColumns({"listing": F.lit("a"), "created_utc": F.col("created_utc") + 864000})
     current = CurrentAnalysis(inp, str(tmp_path / "current"))
     current.refresh("early", early)
     before = current.daily("subreddit").agg(F.sum("post_count")).first()[0]
