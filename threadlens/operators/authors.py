@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadlens.functions.time import utc_date, utc_day_number, utc_hour
+from threadlens.functions.time import utc_date, utc_hour
 from threadlens.operators.influence import known_author
 
 FEWEST_TEXTS = 20  # below this an account has written too little to tell
 REPEATED = 0.5  # share of texts that equal an earlier one of the same account
-SLEEPLESS_HOURS = 23  # hours of the day with a text, of an account that never rests
-SLEEPLESS_TEXTS = 10  # texts on each active day from which missing rest tells
+REST = 6  # quietest hours of the day, in which people sleep
+SLEEPLESS = 0.1  # share of texts in those hours, of an account that never rests; an even spread has a quarter
+SLEEPLESS_TEXTS = 48  # fewest texts from which missing rest tells, two for each hour
 
 
 def _texts(posts: DataFrame, comments: DataFrame, **columns: tuple[Column, Column]) -> DataFrame:
@@ -45,24 +46,24 @@ def bot_accounts(posts: DataFrame, comments: DataFrame) -> DataFrame:
     """Accounts that repeat themselves or never rest, with the figures that tell.
 
     An account with at least ``FEWEST_TEXTS`` texts is listed if at least half of them
-    equal an earlier text of its own once numbers are left out, or if it writes much
-    on each of its days and at nearly every hour.  Deleted texts don't count.
+    equal an earlier text of its own once numbers are left out, or if it writes at
+    all hours, those of its night included.  Deleted texts don't count.
     ``reasons`` names what applies.  Texts are counted by account and wording first,
     so that an account with very many texts never meets in one task.
     """
     title, body = F.concat_ws("\n", "title", "selftext"), F.col("body")
     texts = _texts(posts, comments, text=(title, body)).where("trim(text) not in ('', '[deleted]', '[removed]')")
     wording = F.xxhash64(F.regexp_replace(F.lower("text"), r"[\p{N}\s]+", " "))
-    hour = F.expr("shiftleft(1, hour)")
-    by_day = texts.select("author", wording.alias("wording"), utc_day_number("created_utc").alias("day"), utc_hour("created_utc").alias("hour"))
-    worded = by_day.groupBy("author", "wording").agg(F.count("*").alias("n"), F.bit_or(hour).alias("hours")) \
-        .groupBy("author").agg(F.sum("n").alias("texts"), F.count("*").alias("wordings"), F.max("n").alias("most_repeated"),
-                               F.bit_count(F.bit_or("hours")).alias("hours_of_day"))
-    days = by_day.groupBy("author", "day").agg(F.count("*").alias("n")).groupBy("author").agg(F.count("*").alias("active_days"))
+    told = texts.select("author", wording.alias("wording"), utc_hour("created_utc").alias("hour"))
+    worded = told.groupBy("author", "wording").agg(F.count("*").alias("n")) \
+        .groupBy("author").agg(F.sum("n").alias("texts"), F.count("*").alias("wordings"), F.max("n").alias("most_repeated"))
+    counts = F.array_sort(F.collect_list("n"))  # at most 24
+    quiet = F.aggregate(F.slice(counts, 1, F.greatest(F.size(counts) - (24 - REST), F.lit(0))), F.lit(0).cast("long"), lambda total, n: total + n)
+    nights = told.groupBy("author", "hour").agg(F.count("*").alias("n")).groupBy("author").agg(quiet.alias("quiet"))
     repeats = (F.col("texts") - F.col("wordings")) / F.col("texts")
     reasons = F.array_compact(F.array(
         F.when(F.col("repeated_share") >= REPEATED, "repeats itself"),
-        F.when((F.col("hours_of_day") >= SLEEPLESS_HOURS) & (F.col("texts") >= SLEEPLESS_TEXTS * F.col("active_days")), "never rests")))
-    return worded.where(F.col("texts") >= FEWEST_TEXTS).join(days, "author").withColumn("repeated_share", repeats) \
+        F.when((F.col("night_share") >= SLEEPLESS) & (F.col("texts") >= SLEEPLESS_TEXTS), "never rests")))
+    return worded.where(F.col("texts") >= FEWEST_TEXTS).join(nights, "author").withColumns({"repeated_share": repeats, "night_share": F.col("quiet") / F.col("texts")}) \
         .withColumn("reasons", reasons).where(F.size("reasons") > 0) \
-        .select("author", "texts", "repeated_share", "most_repeated", "hours_of_day", "active_days", "reasons")
+        .select("author", "texts", "repeated_share", "most_repeated", "night_share", "reasons")
