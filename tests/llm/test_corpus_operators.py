@@ -243,6 +243,13 @@ def test_largest_products_match_brute_force(spark):
     assert {tuple(r) for r in largest_products(df, df.where("vec_id % 50 = 0")).collect()} == want
 
 
+def test_products_are_found_without_broadcasting_the_queries_of_every_block(spark):
+    vectors = spark.range(6000).select(F.col("id").alias("vec_id"), F.array(F.sin("id"), F.cos("id")).alias("embedding"))
+    found = largest_products(vectors, vectors.where("vec_id % 50 = 0"))
+    assert len(found.collect()) == 600
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_surrogates_keep_type_distinctness_and_coreference(spark):
     # Invented people and addresses.
     texts = ["Anna Huber wrote to bob.x1@mail.example.com from 10.20.30.40.", "ANNA HUBER and Peter Huber called +1 (212) 555-0199.",

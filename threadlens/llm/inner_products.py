@@ -122,7 +122,8 @@ def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Data
                     [pa.array(np.repeat(query_ids, k)[real.ravel()]), pa.array(found[real]), pa.array(scores[real])],
                     ["query_id", "vec_id", "score"])
 
-    best = spread.join(blocks, ["dim", "block"]).select("asked", "rows") \
+    # A merge join: Spark measures the queries before they are repeated for each block, and would broadcast them all.
+    best = spread.join(blocks.hint("merge"), ["dim", "block"]).select("asked", "rows") \
         .mapInArrow(search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k) \
