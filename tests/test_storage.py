@@ -117,6 +117,17 @@ def test_comment_activity_stream_counts_every_late_row_once(spark, data_root):
     _same(got, expected.select(*got.columns))
 
 
+def test_comment_stream_takes_small_files_together(spark, data_root):
+    work = _scratch()
+    source, provider = os.path.join(work, "comments"), "spark.sql.streaming.stateStore.providerClass"
+    read_table(spark, f"{data_root}/odd", "comment_snapshots").repartition(5).write.parquet(source)
+    before = spark.conf.get(provider)
+    query = activity.start_comment_activity(spark, source, os.path.join(work, "keys"), os.path.join(work, "ckpt"))
+    query.awaitTermination()
+    assert sum(p["numInputRows"] > 0 for p in query.recentProgress) == 1
+    assert spark.conf.get(provider) == before
+
+
 def test_written_datasets_equal_their_source(spark, data_root):
     from threadlens.plans import sentiment as sentiment_plans
     from threadlens.plans.inputs import Inputs
