@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from threadlens.operators.joins import broadcast_if_small
 from threadlens.operators.ranking import top_k
+from threadlens.sources.datasets import stored
 
 SATURATION = 1.2  # how soon further occurrences of a word stop counting
 LENGTH_WEIGHT = 0.75  # how much long texts are held back
@@ -26,8 +27,9 @@ class SearchIndex:
         """Index ``texts(kind, id, words)``.
 
         Entries are sorted by word across files, so that a search reads only the parts
-        of the index that hold its words.
+        of the index that hold its words.  The texts are stored first, because several steps read their words.
         """
+        texts = stored(texts.select("kind", "id", "words"), "search-texts")
         entries = texts.select("kind", "id", F.size("words").alias("length"), F.explode("words").alias("word")) \
             .groupBy("word", "kind", "id", "length").agg(F.count("*").alias("times"))
         # The id spreads words of very many texts over files.
