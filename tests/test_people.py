@@ -6,12 +6,15 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from threadlens.operators.influence import author_influence, reply_links
 from threadlens.operators.keywords import distinctive_terms
 from threadlens.operators.overlap import community_overlap, memberships
 from threadlens.operators.pseudonyms import pseudonym, without_mentions
+from threadlens.operators.search import SearchIndex
 from threadlens.operators.topics import learn_topics, topic_shares
+from threadlens.session import new_work_dir
 
 
 def test_influence_is_close_to_the_exact_solution(spark):
@@ -98,3 +101,16 @@ def test_topics_are_recovered(spark):
     shares = {(r.community, min(found[r.topic])): r.share for r in topic_shares(mixed, "community").collect()}
     assert all(shares[place, name] > 0.8 for place, name in (("c0", "cat"), ("c1", "tax"), ("c2", "sea")))
     assert sum(s for (place, _), s in shares.items() if place == "c0") == pytest.approx(1)
+
+
+@pytest.mark.parametrize("use", [learn_topics, lambda texts: SearchIndex(texts.sparkSession, new_work_dir(texts.sparkSession, "index")).build(texts)])
+def test_words_of_a_text_are_worked_out_once(spark, use):
+    done = spark.sparkContext.accumulator(0)
+
+    def split(text):
+        done.add(1)
+        return text.split()
+
+    texts = spark.createDataFrame([("post", str(i), f"sun moon{i % 7} star{i % 5}") for i in range(60)], "kind string, id string, text string")
+    use(texts.select("kind", "id", F.udf(split, "array<string>")("text").alias("words")))
+    assert done.value == 60

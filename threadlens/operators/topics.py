@@ -21,7 +21,8 @@ def learn_topics(texts: DataFrame, topics: int = 8, words: int = 10, passes: int
     left out, as are texts without any other word.  Learning steps work on samples
     of the texts, every text gets its mixture.  An empty collection has no topics.
     """
-    texts = stored(texts.where(F.size("words") > 0), "topic-texts")
+    # Stored before it is filtered: a filter would make Spark work the words out twice.
+    texts = stored(texts, "topic-texts").where(F.size("words") > 0)
     total = texts.count()
     spark = texts.sparkSession
     common = texts.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count().where(F.col("count").between(2, max(2, total // 2)))
@@ -33,8 +34,9 @@ def learn_topics(texts: DataFrame, topics: int = 8, words: int = 10, passes: int
     model = LDA(k=topics, maxIter=passes, seed=seed, featuresCol="counts", topicDistributionCol="topic_shares",
                 subsamplingRate=min(1.0, max(BATCH / total, 1e-6)), docConcentration=[0.1], topicConcentration=0.05).fit(told)
     terms = [(row.topic, [counted.vocabulary[i] for i in row.termIndices]) for row in model.describeTopics(words).collect()]  # a row for each topic
-    return (spark.createDataFrame(terms, "topic int, terms array<string>"),
-            model.transform(told).withColumn("mixture", vector_to_array("topic_shares")).drop("counts", "topic_shares"))
+    mixed = model.transform(told).withColumn("mixture", vector_to_array("topic_shares")).drop("counts", "topic_shares")
+    # Stored, because each use of a mixture would infer it anew.
+    return spark.createDataFrame(terms, "topic int, terms array<string>"), stored(mixed, "topic-mixtures")
 
 
 def topic_shares(mixed: DataFrame, by: str) -> DataFrame:
