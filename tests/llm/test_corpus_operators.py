@@ -276,6 +276,17 @@ def test_forest_removes_false_findings(spark):
     assert rows == {0: True, 1: False}
 
 
+def test_every_dictionary_word_counts_in_a_secret_scan(spark):
+    # Made-up findings that differ only in whether a dictionary word is in them; none is a credential.
+    kinds = {"zebrafishes": 0, "zqxwvkjhgfd": 1}
+    made = spark.createDataFrame([(f"{word}{10000 + i}", "", "", None, label) for i in range(100) for word, label in kinds.items()],
+                                 "candidate string, before string, after string, path string, label int")
+    filler = spark.range(21_000).select(F.translate(F.format_string("a%05d", "id"), "0123456789", "bcdefghijk").alias("word"))
+    docs = documents(spark, [f"{word}99999" for word in kinds]).withColumn("path", F.lit(None).cast("string"))
+    found = scan_secrets(docs, made, filler.union(spark.createDataFrame([("zebrafishes",)], "word string")))
+    assert {r.doc_id: r.is_secret for r in found.collect()} == {0: False, 1: True}
+
+
 @pytest.mark.parametrize("rows", [[], [None, ""], [t for t in ODD_TEXTS for _ in range(2)]])
 def test_pipeline_stages_take_empty_and_odd_tables(spark, rows):
     docs = documents(spark, rows)

@@ -15,6 +15,8 @@ from pyspark.ml.pipeline import Pipeline
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.llm.storage import stored
+
 # Runs of at least 16 characters that keys are made of, with a digit among them.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}"
 # Changes from letter to digit and back, from small to capital letter, and next to a sign.
@@ -22,8 +24,7 @@ CHANGES = {
     "to_digit": "(?<=[A-Za-z])(?=[0-9])", "to_letter": "(?<=[0-9])(?=[A-Za-z])", "to_capital": "(?<=[a-z])(?=[A-Z])",
     "to_sign": "(?<=[A-Za-z0-9])(?=[+/_=-])",
 }
-SAMPLE = 20_000  # labelled findings that a forest is trained on, at most
-MOST_WORDS = 20_000  # dictionary words, at most
+LISTED_WORDS = 20_000  # dictionary words up to which they are written into the plan; more are joined, with the same result
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
@@ -39,27 +40,35 @@ def find_candidates(docs: DataFrame) -> DataFrame:
         .select("doc_id", "path", "number", "x.candidate", "x.before", "x.after")
 
 
-def _features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
+def _with_covered(findings: DataFrame, dictionary: list[str] | DataFrame) -> DataFrame:
+    """Add ``covered``: how many characters of each candidate belong to words of the dictionary."""
+    words = F.regexp_extract_all(F.lower("candidate"), F.lit("[a-z]{3,}"), F.lit(0))
+    if isinstance(dictionary, list):
+        known = F.filter(words, lambda w: w.isin(dictionary or [""]))
+        return findings.withColumn("covered", F.aggregate(known, F.lit(0), lambda total, w: total + F.length(w)))
+    covered = findings.select("candidate").distinct().select(F.col("candidate").alias("of"), F.explode(words).alias("word")) \
+        .join(dictionary, "word").groupBy("of").agg(F.sum(F.length("word")).cast("int").alias("covered"))
+    return findings.join(covered, F.col("candidate") == F.col("of"), "left").drop("of").fillna(0, ["covered"])
+
+
+def _features(findings: DataFrame, dictionary: list[str] | DataFrame) -> DataFrame:
     found, size = F.col("candidate"), F.greatest(F.length("candidate"), F.lit(1))
-    words = F.filter(F.regexp_extract_all(F.lower(found), F.lit("[a-z]{3,}"), F.lit(0)), lambda w: w.isin(dictionary or [""]))
-    covered = F.aggregate(words, F.lit(0), lambda total, w: total + F.length(w))
     names = lambda text, mark: F.transform(F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit("[a-z]+|[=:\"']"), F.lit(0)),
                                            lambda w: F.concat(F.lit(mark), w))
-    return findings.select(
-        "*", F.length(found).cast("double").alias("length"), (covered / size).alias("covered"),
+    return _with_covered(findings, dictionary).select(
+        *findings.columns, F.length(found).cast("double").alias("length"), (F.col("covered") / size).alias("covered"),
         (F.regexp_count(found, F.lit("[0-9]")) / size).alias("digits"),
         *[(F.regexp_count(found, F.lit(rule)) / size).alias(name) for name, rule in CHANGES.items()],
         F.concat(F.slice(F.reverse(names(F.col("before"), "<")), 1, 4), F.slice(names(F.col("after"), ">"), 1, 2),
                  names(F.col("path"), "/")).alias("words"))
 
 
-def train_forest(findings: DataFrame, dictionary: list[str], seed: int = 3) -> PipelineModel | None:
-    """Fit on ``findings(candidate, before, after, path, label)``, label 1 for a true secret; None unless both labels occur.
-
-    A fixed random choice of ``SAMPLE`` findings is used if there are more.
-    """
-    rows = _features(findings.where("candidate is not null and label in (0, 1)"), dictionary) \
-        .orderBy(F.xxhash64("candidate", "before"), "label").limit(SAMPLE)
+def train_forest(findings: DataFrame, dictionary: list[str] | DataFrame, seed: int = 3) -> PipelineModel | None:
+    """Fit on all ``findings(candidate, before, after, path, label)``, label 1 for a true secret; None unless both labels occur."""
+    usable = findings.where("candidate is not null and label in (0, 1)").select("candidate", "before", "after", "path", "label")
+    # In a fixed order, since the forest draws its samples by the rows' places.
+    ordered = _features(usable, dictionary).orderBy(F.xxhash64("candidate", "before"), "label")
+    rows = stored(ordered.drop("candidate", "before", "after", "path"), "labelled-findings")
     if rows.select("label").distinct().count() < 2:
         return None
     numbers = ["length", "covered", "digits", *CHANGES]
@@ -73,12 +82,14 @@ def train_forest(findings: DataFrame, dictionary: list[str], seed: int = 3) -> P
 def scan_secrets(docs: DataFrame, findings: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``(doc_id, number, candidate, score, is_secret)`` per candidate of ``docs(doc_id, text, path)``.
 
-    ``findings`` are labelled earlier ones, ``dictionary(word)`` holds ordinary words, of which
-    ``MOST_WORDS`` are used.  Null and empty texts have no candidates; a null path or
+    ``findings`` are labelled earlier ones, ``dictionary(word)`` holds ordinary words.  Null and empty texts have no candidates; a null path or
     context adds no feature.  Repeated rows give their findings each.  Without
     findings of both labels every candidate counts as a secret, with score 1.
     """
-    words = [row[0] for row in dictionary.select(F.lower("word")).where("length(word) > 2").distinct().orderBy("lower(word)").limit(MOST_WORDS).collect()]
+    words = dictionary.select(F.lower("word").alias("word")).where("length(word) > 2").distinct()
+    listed = [row.word for row in words.limit(LISTED_WORDS + 1).collect()]
+    if len(listed) <= LISTED_WORDS:
+        words = sorted(listed)
     model = train_forest(findings, words)
     found = find_candidates(docs)
     if model is None:
