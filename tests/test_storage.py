@@ -117,10 +117,11 @@ def test_comment_activity_stream_counts_every_late_row_once(spark, data_root):
     _same(got, expected.select(*got.columns))
 
 
-def test_comment_stream_takes_small_files_together(spark, data_root):
+def test_comment_stream_takes_small_files_together(spark):
     work = _scratch()
     source, provider = os.path.join(work, "comments"), "spark.sql.streaming.stateStore.providerClass"
-    read_table(spark, f"{data_root}/odd", "comment_snapshots").repartition(5).write.parquet(source)
+    spark.range(50).selectExpr("string(id) AS id", "'ann' AS author", "'cats' AS subreddit", "1.7e9D AS created_utc") \
+        .repartition(5).write.parquet(source)
     before = spark.conf.get(provider)
     query = activity.start_comment_activity(spark, source, os.path.join(work, "keys"), os.path.join(work, "ckpt"))
     query.awaitTermination()
